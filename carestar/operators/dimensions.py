@@ -283,3 +283,40 @@ def build_dim_procedure(procedure_codes: DataFrame, code_ranges: DataFrame,
                                     "cpt_description": "Unknown Procedure", "procedure_category": "Unknown",
                                     "requires_anesthesia": False}, rows)
     return insert_missing(rows, unknown, ["procedure_key"])
+
+
+UNKNOWN_MEMBERS = {
+    "dim_date": {"date_key": UNKNOWN_KEY, "calendar_date": UNKNOWN_DAY, "year": 1900, "quarter": 1, "month": 1,
+                 "month_name": "Unknown", "month_abbr": "Unk", "week_of_year": 1, "day_of_month": 1,
+                 "day_of_week": 1, "day_name": "Unknown", "day_abbr": "Unk", "is_weekend": False,
+                 "is_holiday": False, "is_weekday": True, "fiscal_year": 1900, "fiscal_quarter": 1,
+                 "fiscal_month": 1, "fiscal_week": 1, "day_of_year": 1, "week_of_month": 1},
+    "dim_patient": UNKNOWN_PATIENT,
+    "dim_specialty": {"specialty_key": UNKNOWN_KEY, "specialty_id": UNKNOWN_KEY,
+                      "specialty_name": "Unknown Specialty", "specialty_code": "UNK",
+                      "specialty_category": "Unknown", "is_surgical": False, "is_primary_care": False,
+                      "requires_referral": False},
+    "dim_department": {"department_key": UNKNOWN_KEY, "department_id": UNKNOWN_KEY,
+                       "department_name": "Unknown Department", "department_code": "UNK",
+                       "department_type": "Unknown"},
+    "dim_provider": UNKNOWN_PROVIDER,
+    "dim_encounter_type": {"encounter_type_key": UNKNOWN_KEY, "encounter_type": "Unknown",
+                           "encounter_type_code": "UNK", "encounter_type_category": "Unknown",
+                           "is_admission": False, "is_same_day": False},
+    "dim_diagnosis": {"diagnosis_key": UNKNOWN_KEY, "diagnosis_id": UNKNOWN_KEY, "icd10_code": "UNK",
+                      "icd10_code_short": "UNK", "icd10_description": "Unknown Diagnosis",
+                      "diagnosis_category": "Unknown", "is_chronic": False, "is_acute": False},
+    "dim_procedure": {"procedure_key": UNKNOWN_KEY, "procedure_id": UNKNOWN_KEY, "cpt_code": "UNK",
+                      "cpt_code_short": "UNK", "cpt_description": "Unknown Procedure",
+                      "procedure_category": "Unknown", "requires_anesthesia": False},
+}
+SURROGATE_KEYS = {"dim_date": "date_key", "dim_patient": "patient_key", "dim_specialty": "specialty_key",
+                  "dim_department": "department_key", "dim_provider": "provider_key",
+                  "dim_encounter_type": "encounter_type_key", "dim_diagnosis": "diagnosis_key",
+                  "dim_procedure": "procedure_key"}
+
+
+def seed_unknown(dim: DataFrame, table: str) -> DataFrame:
+    """``dim`` with its unknown member (key -1) inserted when absent; repeatable."""
+    row = _unknown_rows(dim.sparkSession, UNKNOWN_MEMBERS[table], dim)
+    return insert_missing(dim, row, [SURROGATE_KEYS[table]])

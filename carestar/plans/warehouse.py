@@ -96,6 +96,7 @@ def build_facts(staged: dict[str, DataFrame], dims: dict[str, DataFrame]) -> dic
 
 
 FACT_LAYOUT = {"fact_encounters": (["month_key"], ["date_key", "specialty_key"])}
+SUMMARY_LAYOUT = {"fact_encounters_monthly_summary": (["date_key"], ["specialty_id"])}
 
 
 def write_warehouse(spark: SparkSession, src: dict[str, DataFrame], target: str, as_of: str = DEFAULT_AS_OF,
@@ -112,7 +113,8 @@ def write_warehouse(spark: SparkSession, src: dict[str, DataFrame], target: str,
     facts = build_facts(staged, dims)
     facts["fact_encounters"] = with_audit(facts["fact_encounters"], batch_id, load_time)
     facts = store(spark, facts, target, FACT_LAYOUT)
-    summary = store(spark, {"fact_encounters_monthly_summary": monthly_summary(facts["fact_encounters"])}, target)
+    summary = store(spark, {"fact_encounters_monthly_summary": monthly_summary(facts["fact_encounters"])}, target,
+                    SUMMARY_LAYOUT)
     wh = {**dims, **facts, **summary}
     register_views(wh)
     return wh
@@ -142,23 +144,101 @@ def full_warehouse_build(spark: SparkSession, root: str, target: str, as_of: str
     return table_stats(wh)
 
 
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple[str, str], tuple[str, dict[str, DataFrame]]] = {}
 
 
 def stored_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The warehouse built from ``root`` in this application, built on first use.
 
     Reports run on stored tables, as they would in production; the build is
-    done once per application and source folder.
+    done once per application and source folder, and the opened tables are
+    reused so their file listings are not repeated by every report.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(root))
     if key not in _BUILT:
         target = new_work_dir(spark, "warehouse")
         write_warehouse(spark, read_sources(spark, root), target)
-        _BUILT[key] = target
-    return open_warehouse(spark, _BUILT[key])
+        _BUILT[key] = (target, open_warehouse(spark, target))
+    return dict(_BUILT[key][1])
 
 
 def warehouse_location(spark: SparkSession, root: str) -> str:
     stored_warehouse(spark, root)
-    return _BUILT[(spark.sparkContext.applicationId, os.path.abspath(root))]
+    return _BUILT[(spark.sparkContext.applicationId, os.path.abspath(root))][0]
+
+
+def seed_dimensions(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every dimension with exactly one unknown member, other rows untouched."""
+    from carestar.operators.dimensions import seed_unknown
+    return {name: seed_unknown(df, name) for name, df in dims.items()}
+
+
+def write_month_partitions(df: DataFrame, path: str, column: str = "month_key") -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
+def clear_partition(spark: SparkSession, path: str, column: str, value, schema) -> None:
+    """Leave the partition ``column=value`` of ``path`` without rows (a static overwrite)."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def write_partitioned_fact(spark: SparkSession, fact: DataFrame, path: str) -> None:
+    """Store the fact partitioned by admission month, sorted inside each month."""
+    write_table(fact, path, ["month_key"], ["date_key", "specialty_key"])
+
+
+def rewrite_fact_month(spark: SparkSession, fact: DataFrame, path: str, month: int) -> None:
+    """Replace one month partition of the stored fact with that month's rows of ``fact``."""
+    rows = fact.where(F.col("month_key") == month).drop("month_key")
+    rows.write.mode("overwrite").parquet(f"{path}/month_key={month}")
+
+
+def archive_months(spark: SparkSession, active_path: str, archive_path: str, cutoff: int) -> list[int]:
+    """Move the months before ``cutoff`` (``yyyyMM``) from the active fact to the archive.
+
+    The months are first written to the archive (replacing those partitions
+    there, so a repeat is harmless), then their active partitions are
+    overwritten empty. Returns the months moved; a second run moves none.
+    """
+    active = spark.read.parquet(active_path)
+    old = active.where(F.col("month_key") < cutoff)
+    months = sorted(r[0] for r in old.select("month_key").distinct().collect())
+    if not months:
+        return []
+    write_month_partitions(old.checkpoint(), archive_path)
+    schema = active.drop("month_key").schema
+    for m in months:
+        clear_partition(spark, active_path, "month_key", m, schema)
+    return months
+
+
+def store_report(spark: SparkSession, active_path: str, archive_path: str) -> DataFrame:
+    """Rows per month in each store: ``month_key, store, row_count``."""
+    parts = []
+    for store_name, path in (("archive", archive_path), ("active", active_path)):
+        try:
+            df = spark.read.parquet(path)
+        except Exception:
+            continue
+        parts.append(df.groupBy("month_key").agg(F.count(F.lit(1)).alias("row_count"))
+                     .select("month_key", F.lit(store_name).alias("store"), "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def refresh_month(spark: SparkSession, fact: DataFrame, summary_path: str, year: int, month: int) -> DataFrame:
+    """Replace one month of the stored monthly summary from the fact.
+
+    The month's rows are computed from that month's fact partition only and
+    written over the summary's partition for the month; a month without
+    facts ends empty. Other months are untouched, and a repeat gives the same
+    table.
+    """
+    key = year * 10000 + month * 100 + 1
+    rows = monthly_summary(fact.where(F.col("month_key") == year * 100 + month)).drop("date_key")
+    rows.checkpoint().write.mode("overwrite").parquet(f"{summary_path}/date_key={key}")
+    return spark.read.parquet(summary_path).where(F.col("date_key") == key)
