@@ -1,8 +1,323 @@
-"""DuckDB SQL stating what some queries return, over the raw extracts.
+"""DuckDB SQL stating what queries return, over the raw extracts.
 
 Each statement reads the source tables as views under their own names and is
-written independently of the Spark plans, so a test can compare the two.
-Statements share the staging rules as common table expressions.
+written independently of the Spark plans (windows and ``EXISTS`` where the
+Spark side uses aggregations, carries and band joins), so a test can compare
+the two. Statements share the staging rules as common table expressions.
+Rounded values are computed in integers: for ``n >= 0`` and ``d > 0`` the
+hundredths of ``n / d`` are ``(200 * n + d) // (2 * d)``.
 """
 
-CHECK_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+
+def _round_ratio(num: str, den: str, factor: int = 1) -> str:
+    """``factor * num / den`` to two places, half away from zero; NULL when ``den`` is 0.
+
+    ``num`` and ``den`` must be exact integers (counts, or money in cents).
+    """
+    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
+    return (f"(CASE WHEN {d} = 0 OR {d} IS NULL OR {n} IS NULL THEN NULL ELSE "
+            f"sign({n}) * sign({d}) * ((200 * {factor} * abs({n}) + abs({d})) // (2 * abs({d}))) / 100.0 END)")
+
+
+def _cents(expr: str) -> str:
+    return f"CAST(round({expr} * 100) AS HUGEINT)"
+
+
+STAGING = """
+enc_ranked AS (
+    SELECT e.*, row_number() OVER (PARTITION BY encounter_id ORDER BY updated_at DESC) AS rn
+    FROM encounters e
+),
+enc_versions AS (
+    SELECT encounter_id, count(DISTINCT updated_at) AS version_count FROM encounters GROUP BY encounter_id
+),
+staged_encounters AS (
+    SELECT r.encounter_id, r.patient_id, r.provider_id, r.department_id,
+           CASE upper(trim(r.encounter_type)) WHEN 'INPATIENT' THEN 'Inpatient' WHEN 'OUTPATIENT' THEN 'Outpatient'
+                WHEN 'ER' THEN 'ER' WHEN 'TELEHEALTH' THEN 'Telehealth' ELSE 'Unknown' END AS encounter_type,
+           r.encounter_date,
+           CASE WHEN r.discharge_date < r.encounter_date THEN NULL ELSE r.discharge_date END AS discharge_date,
+           coalesce(r.discharge_date < r.encounter_date, false) AS discharge_invalid,
+           r.wait_time_minutes, r.is_planned_readmission, r.had_complication, r.source_system, r.batch_id,
+           r.updated_at, CAST(v.version_count AS INTEGER) AS version_count
+    FROM enc_ranked r JOIN enc_versions v USING (encounter_id) WHERE r.rn = 1
+),
+staged_patients AS (
+    SELECT patient_id, trim(mrn) AS mrn, trim(first_name) AS first_name, trim(last_name) AS last_name,
+           date_of_birth,
+           CASE WHEN upper(trim(gender)) IN ('M', 'F', 'O') THEN upper(trim(gender)) ELSE 'U' END AS gender,
+           coalesce(is_test_patient, false) AS is_test_patient, updated_at
+    FROM (SELECT p.*, row_number() OVER (PARTITION BY patient_id ORDER BY updated_at DESC) AS rn FROM patients p)
+    WHERE rn = 1
+),
+staged_providers AS (
+    SELECT provider_id, npi, trim(first_name) AS first_name, trim(last_name) AS last_name,
+           upper(trim(replace(credential, '.', ''))) AS credential, specialty_id, department_id, provider_type,
+           is_active, hire_date, email, phone, updated_at
+    FROM (SELECT p.*, row_number() OVER (PARTITION BY provider_id ORDER BY updated_at DESC) AS rn FROM providers p)
+    WHERE rn = 1
+),
+staged_claims AS (
+    SELECT encounter_id, claim_id, claim_amount, allowed_amount, patient_responsibility, insurance_payment,
+           CASE upper(trim(claim_status)) WHEN 'PAID' THEN 'Paid' WHEN 'PENDING' THEN 'Pending'
+                WHEN 'DENIED' THEN 'Denied' WHEN 'PROCESSING' THEN 'Processing' ELSE trim(claim_status) END AS claim_status,
+           claim_date, payment_date, submitted_at, CAST(claim_count AS INTEGER) AS claim_count
+    FROM (SELECT b.*, row_number() OVER (PARTITION BY encounter_id ORDER BY submitted_at DESC, claim_id DESC) AS rn,
+                 count(*) OVER (PARTITION BY encounter_id) AS claim_count
+          FROM billing b WHERE encounter_id IN (SELECT encounter_id FROM encounters))
+    WHERE rn = 1
+),
+dx_distinct AS (
+    SELECT DISTINCT * FROM encounter_diagnoses WHERE encounter_id IN (SELECT encounter_id FROM encounters)
+),
+dx_numbered AS (
+    SELECT encounter_id, diagnosis_id, recorded_at, present_on_admission,
+           coalesce(diagnosis_sequence,
+                    coalesce(max(diagnosis_sequence) OVER (PARTITION BY encounter_id), 0)
+                    + CAST(row_number() OVER (PARTITION BY encounter_id, diagnosis_sequence IS NULL
+                                              ORDER BY diagnosis_id, recorded_at) AS INTEGER)) AS diagnosis_sequence
+    FROM dx_distinct
+),
+staged_dx AS (
+    SELECT encounter_id, diagnosis_id, CAST(diagnosis_sequence AS INTEGER) AS diagnosis_sequence,
+           CASE WHEN upper(trim(present_on_admission)) IN ('Y', 'N', 'U', 'W') THEN upper(trim(present_on_admission)) END
+               AS present_on_admission,
+           recorded_at
+    FROM (SELECT d.*, row_number() OVER (PARTITION BY encounter_id, diagnosis_id, diagnosis_sequence
+                                         ORDER BY recorded_at DESC,
+                                                  CASE WHEN upper(trim(present_on_admission)) IN ('Y', 'N', 'U', 'W')
+                                                       THEN upper(trim(present_on_admission)) END DESC NULLS LAST) AS rn
+          FROM dx_numbered d)
+    WHERE rn = 1
+),
+px_distinct AS (
+    SELECT DISTINCT p.* FROM encounter_procedures p WHERE encounter_id IN (SELECT encounter_id FROM encounters)
+),
+px_numbered AS (
+    SELECT p.*,
+           coalesce(procedure_sequence,
+                    coalesce(max(procedure_sequence) OVER (PARTITION BY encounter_id), 0)
+                    + CAST(row_number() OVER (PARTITION BY encounter_id, procedure_sequence IS NULL
+                                              ORDER BY procedure_id, procedure_charge NULLS FIRST,
+                                                       performing_provider_id NULLS FIRST) AS INTEGER)) AS seq
+    FROM px_distinct p
+),
+staged_px AS (
+    SELECT p.encounter_id, p.procedure_id, CAST(p.seq AS INTEGER) AS procedure_sequence,
+           coalesce(p.procedure_date, CAST(e.encounter_date AS DATE)) AS procedure_date,
+           coalesce(p.procedure_quantity, 1) AS procedure_quantity,
+           upper(trim(p.procedure_modifier)) AS procedure_modifier,
+           p.procedure_charge, p.procedure_payment, p.performing_provider_id
+    FROM (SELECT x.*, row_number() OVER (PARTITION BY encounter_id, procedure_id, seq
+                                         ORDER BY procedure_charge DESC NULLS LAST, procedure_date DESC NULLS LAST,
+                                                  procedure_quantity DESC NULLS LAST, procedure_modifier DESC NULLS LAST,
+                                                  procedure_payment DESC NULLS LAST,
+                                                  performing_provider_id DESC NULLS LAST) AS rn FROM px_numbered x) p
+    JOIN staged_encounters e USING (encounter_id)
+    WHERE p.rn = 1
+),
+known_encounters AS (
+    SELECT * FROM staged_encounters WHERE patient_id IN (SELECT patient_id FROM staged_patients)
+),
+fact_specialty AS (
+    SELECT e.encounter_id,
+           coalesce(trim(s.specialty_name), 'Unknown Specialty') AS specialty_name,
+           coalesce(s.specialty_id, -1) AS specialty_id
+    FROM staged_encounters e
+    LEFT JOIN staged_providers p ON p.provider_id = e.provider_id
+    LEFT JOIN specialties s ON s.specialty_id = p.specialty_id
+),
+readmit_flags AS (
+    SELECT e.encounter_id,
+           e.encounter_type = 'Inpatient' AND e.patient_id IN (SELECT patient_id FROM staged_patients) AND EXISTS (
+               SELECT 1 FROM staged_encounters o
+               WHERE o.patient_id = e.patient_id AND o.encounter_type = 'Inpatient' AND o.discharge_date IS NOT NULL
+                 AND o.discharge_date < e.encounter_date AND e.encounter_date <= o.discharge_date + INTERVAL 7 DAY
+                 AND o.encounter_id <> e.encounter_id) AS r7,
+           e.encounter_type = 'Inpatient' AND e.patient_id IN (SELECT patient_id FROM staged_patients) AND EXISTS (
+               SELECT 1 FROM staged_encounters o
+               WHERE o.patient_id = e.patient_id AND o.encounter_type = 'Inpatient' AND o.discharge_date IS NOT NULL
+                 AND o.discharge_date < e.encounter_date AND e.encounter_date <= o.discharge_date + INTERVAL 30 DAY
+                 AND o.encounter_id <> e.encounter_id) AS r30,
+           e.encounter_type = 'Inpatient' AND e.patient_id IN (SELECT patient_id FROM staged_patients) AND EXISTS (
+               SELECT 1 FROM staged_encounters o
+               WHERE o.patient_id = e.patient_id AND o.encounter_type = 'Inpatient' AND o.discharge_date IS NOT NULL
+                 AND o.discharge_date < e.encounter_date AND e.encounter_date <= o.discharge_date + INTERVAL 90 DAY
+                 AND o.encounter_id <> e.encounter_id) AS r90
+    FROM staged_encounters e
+)
+"""
+
+
+def _with(body: str) -> str:
+    return "WITH " + STAGING.strip() + "\n" + body.strip()
+
+
+def _pairs(dx: str, px: str) -> str:
+    return f"""
+SELECT icd10_code, icd10_description, cpt_code, cpt_description,
+       CAST(count(DISTINCT d.encounter_id) AS BIGINT) AS encounter_count
+FROM ({dx}) d JOIN ({px}) p ON p.encounter_id = d.encounter_id
+GROUP BY icd10_code, icd10_description, cpt_code, cpt_description
+ORDER BY encounter_count DESC, icd10_code NULLS LAST, icd10_description NULLS LAST, cpt_code NULLS LAST,
+         cpt_description NULLS LAST
+LIMIT 20"""
+
+
+CHECK_SQL: dict[str, str] = {
+    "stage_encounters": _with("SELECT * FROM staged_encounters"),
+    "stage_patients": _with("SELECT * FROM staged_patients"),
+    "stage_providers": _with("SELECT * FROM staged_providers"),
+    "stage_billing": _with("SELECT * FROM staged_claims"),
+    "stage_encounter_diagnoses": _with("SELECT * FROM staged_dx"),
+    "stage_encounter_procedures": _with("SELECT * FROM staged_px"),
+    "fact_clinical_counts": _with("""
+SELECT e.encounter_id,
+       CAST((SELECT count(*) FROM staged_dx d WHERE d.encounter_id = e.encounter_id) AS INTEGER) AS diagnosis_count,
+       CAST((SELECT count(*) FROM staged_px p WHERE p.encounter_id = e.encounter_id) AS INTEGER) AS procedure_count
+FROM staged_encounters e"""),
+    "fact_primary_diagnosis": _with("""
+SELECT e.encounter_id,
+       CASE WHEN m.dx IS NULL THEN NULL WHEN m.dx IN (SELECT diagnosis_id FROM diagnosis_codes) THEN m.dx ELSE -1 END
+           AS primary_diagnosis_id
+FROM staged_encounters e
+LEFT JOIN (SELECT encounter_id, min(diagnosis_id) AS dx FROM staged_dx WHERE diagnosis_sequence = 1
+           GROUP BY encounter_id) m USING (encounter_id)"""),
+    "fact_secondary_diagnosis": _with("""
+SELECT e.encounter_id,
+       CASE WHEN m.dx IS NULL THEN NULL WHEN m.dx IN (SELECT diagnosis_id FROM diagnosis_codes) THEN m.dx ELSE -1 END
+           AS secondary_diagnosis_id
+FROM staged_encounters e
+LEFT JOIN (SELECT encounter_id, min(diagnosis_id) AS dx FROM staged_dx WHERE diagnosis_sequence = 2
+           GROUP BY encounter_id) m USING (encounter_id)"""),
+    "fact_billing": _with("""
+SELECT e.encounter_id,
+       coalesce(c.claim_amount, 0.00) AS claim_amount, coalesce(c.allowed_amount, 0.00) AS allowed_amount,
+       coalesce(c.patient_responsibility, 0.00) AS patient_responsibility,
+       coalesce(c.insurance_payment, 0.00) AS insurance_payment,
+       c.claim_status, c.claim_date, c.payment_date
+FROM staged_encounters e LEFT JOIN staged_claims c USING (encounter_id)"""),
+    "fact_length_of_stay": _with(f"""
+SELECT encounter_id,
+       CAST(floor(epoch(discharge_date - encounter_date) / 3600) AS INTEGER) AS length_of_stay_hours,
+       {_round_ratio("CAST(epoch(discharge_date - encounter_date) AS BIGINT)", "86400")} AS length_of_stay_days
+FROM staged_encounters"""),
+    "visit_sequence": _with("""
+SELECT e.encounter_id, e.patient_id,
+       CASE WHEN k.encounter_id IS NULL THEN NULL ELSE CAST(k.n AS INTEGER) END AS encounter_sequence_number,
+       coalesce(k.n = 1, false) AS is_first_visit
+FROM staged_encounters e
+LEFT JOIN (SELECT encounter_id, row_number() OVER (PARTITION BY patient_id ORDER BY encounter_date, encounter_id) AS n
+           FROM known_encounters) k USING (encounter_id)"""),
+    "previous_encounter": _with("""
+SELECT e.encounter_id, k.prev_id AS previous_encounter_key,
+       CAST(date_diff('day', CAST(k.prev_date AS DATE), CAST(e.encounter_date AS DATE)) AS INTEGER)
+           AS days_since_last_encounter
+FROM staged_encounters e
+LEFT JOIN (SELECT encounter_id,
+                  lag(encounter_id) OVER (PARTITION BY patient_id ORDER BY encounter_date, encounter_id) AS prev_id,
+                  lag(encounter_date) OVER (PARTITION BY patient_id ORDER BY encounter_date, encounter_id) AS prev_date
+           FROM known_encounters) k USING (encounter_id)"""),
+    "readmission_flags": _with("""
+SELECT encounter_id, r7 AS is_readmission_7day, r30 AS is_readmission_30day, r90 AS is_readmission_90day
+FROM readmit_flags"""),
+    "readmission_pairs": _with("""
+SELECT i.encounter_id AS index_encounter_id, r.encounter_id AS readmit_encounter_id, i.patient_id,
+       i.discharge_date AS index_discharge_date, r.encounter_date AS readmit_date,
+       CAST(date_diff('day', CAST(i.discharge_date AS DATE), CAST(r.encounter_date AS DATE)) AS INTEGER) AS days_to_readmit
+FROM staged_encounters i JOIN staged_encounters r
+  ON r.patient_id = i.patient_id AND r.encounter_id <> i.encounter_id
+ AND r.encounter_date > i.discharge_date AND r.encounter_date <= i.discharge_date + INTERVAL 30 DAY
+WHERE i.encounter_type = 'Inpatient' AND r.encounter_type = 'Inpatient' AND i.discharge_date IS NOT NULL"""),
+    "oltp_monthly_encounters": _with("""
+SELECT trim(s.specialty_name) AS specialty_name, strftime(e.encounter_date, '%Y-%m') AS month, e.encounter_type,
+       CAST(count(DISTINCT e.encounter_id) AS BIGINT) AS total_encounters,
+       CAST(count(DISTINCT e.patient_id) AS BIGINT) AS unique_patients
+FROM staged_encounters e
+JOIN staged_providers p ON p.provider_id = e.provider_id
+JOIN specialties s ON s.specialty_id = p.specialty_id
+WHERE e.encounter_date >= TIMESTAMP '2020-01-01' AND e.encounter_date < TIMESTAMP '2021-01-01'
+GROUP BY 1, 2, 3
+ORDER BY month DESC, specialty_name, encounter_type"""),
+    "oltp_diagnosis_procedure_pairs": _with(_pairs(
+        "SELECT x.encounter_id, c.icd10_code, c.icd10_description FROM staged_dx x "
+        "JOIN diagnosis_codes c USING (diagnosis_id) WHERE x.diagnosis_sequence = 1",
+        "SELECT x.encounter_id, c.cpt_code, c.cpt_description FROM staged_px x JOIN procedure_codes c USING (procedure_id)")),
+    "oltp_readmission_rate": _with(f"""
+SELECT specialty_name, CAST(count(*) AS BIGINT) AS total_discharges,
+       CAST(count(*) FILTER (WHERE readmitted) AS BIGINT) AS readmissions,
+       {_round_ratio("count(*) FILTER (WHERE readmitted)", "count(*)", 100)} AS readmission_rate_pct
+FROM (
+    SELECT trim(s.specialty_name) AS specialty_name,
+           EXISTS (SELECT 1 FROM staged_encounters r
+                   WHERE r.patient_id = i.patient_id AND r.encounter_type = 'Inpatient'
+                     AND r.encounter_id <> i.encounter_id AND r.encounter_date > i.discharge_date
+                     AND r.encounter_date <= i.discharge_date + INTERVAL 30 DAY) AS readmitted
+    FROM staged_encounters i
+    JOIN staged_providers p ON p.provider_id = i.provider_id
+    JOIN specialties s ON s.specialty_id = p.specialty_id
+    WHERE i.encounter_type = 'Inpatient' AND i.discharge_date IS NOT NULL)
+GROUP BY specialty_name
+ORDER BY readmission_rate_pct DESC, specialty_name"""),
+    "oltp_revenue": _with(f"""
+SELECT specialty_name, month, CAST(count(DISTINCT encounter_id) AS BIGINT) AS encounter_count,
+       sum(claim_amount) AS total_claimed, sum(allowed_amount) AS total_allowed,
+       {_round_ratio(_cents("sum(allowed_amount)"), "count(allowed_amount) * 100")} AS avg_allowed_per_encounter,
+       {_round_ratio(_cents("sum(allowed_amount)"), _cents("sum(claim_amount)"), 100)} AS allowed_rate_pct
+FROM (
+    SELECT trim(s.specialty_name) AS specialty_name, strftime(e.encounter_date, '%Y-%m') AS month, e.encounter_id,
+           c.claim_amount, c.allowed_amount
+    FROM staged_encounters e
+    JOIN staged_providers p ON p.provider_id = e.provider_id
+    JOIN specialties s ON s.specialty_id = p.specialty_id
+    JOIN staged_claims c ON c.encounter_id = e.encounter_id
+    WHERE e.encounter_date >= TIMESTAMP '2020-01-01' AND e.encounter_date < TIMESTAMP '2021-01-01'
+      AND c.claim_status IN ('Paid', 'Processing'))
+GROUP BY specialty_name, month
+ORDER BY month DESC, total_allowed DESC, specialty_name"""),
+    "star_monthly_encounters": _with("""
+SELECT f.specialty_name, CAST(year(e.encounter_date) AS INTEGER) AS year, CAST(month(e.encounter_date) AS INTEGER) AS month,
+       monthname(e.encounter_date) AS month_name, e.encounter_type,
+       CAST(count(*) AS BIGINT) AS total_encounters,
+       CAST(count(DISTINCT CASE WHEN e.patient_id IN (SELECT patient_id FROM staged_patients) THEN e.patient_id ELSE -1 END)
+            AS BIGINT) AS unique_patients
+FROM staged_encounters e JOIN fact_specialty f USING (encounter_id)
+WHERE e.encounter_date >= TIMESTAMP '2020-01-01' AND e.encounter_date < TIMESTAMP '2021-01-01'
+GROUP BY 1, 2, 3, 4, 5
+ORDER BY month, specialty_name, encounter_type"""),
+    "star_readmission_rate": _with(f"""
+SELECT f.specialty_name, CAST(count(*) AS BIGINT) AS total_inpatient_discharges,
+       CAST(count(*) FILTER (WHERE r.r30) AS BIGINT) AS readmissions_30day,
+       {_round_ratio("count(*) FILTER (WHERE r.r30)", "count(*)", 100)} AS readmission_rate_pct
+FROM staged_encounters e JOIN fact_specialty f USING (encounter_id) JOIN readmit_flags r USING (encounter_id)
+WHERE e.encounter_type = 'Inpatient' AND e.discharge_date IS NOT NULL
+GROUP BY f.specialty_name
+ORDER BY readmission_rate_pct DESC, specialty_name"""),
+    "star_revenue": _with(f"""
+SELECT f.specialty_name, CAST(year(e.encounter_date) AS INTEGER) AS year, CAST(month(e.encounter_date) AS INTEGER) AS month,
+       monthname(e.encounter_date) AS month_name, CAST(count(*) AS BIGINT) AS encounter_count,
+       sum(c.claim_amount) AS total_claimed, sum(coalesce(c.allowed_amount, 0)) AS total_allowed,
+       {_round_ratio(_cents("sum(coalesce(c.allowed_amount, 0))"), "count(*) * 100")} AS avg_allowed_per_encounter,
+       {_round_ratio(_cents("sum(coalesce(c.allowed_amount, 0))"), _cents("sum(c.claim_amount)"), 100)} AS allowed_rate_pct
+FROM staged_encounters e JOIN fact_specialty f USING (encounter_id) JOIN staged_claims c USING (encounter_id)
+WHERE e.encounter_date >= TIMESTAMP '2020-01-01' AND e.encounter_date < TIMESTAMP '2021-01-01'
+  AND c.claim_status IN ('Paid', 'Processing')
+GROUP BY 1, 2, 3, 4
+ORDER BY month, total_allowed DESC, specialty_name"""),
+    "monthly_avg_diagnoses": _with(f"""
+SELECT f.specialty_name, CAST(year(e.encounter_date) AS INTEGER) AS year, CAST(month(e.encounter_date) AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS encounter_count,
+       {_round_ratio("sum(coalesce(d.n, 0))", "count(*)")} AS avg_diagnoses
+FROM staged_encounters e JOIN fact_specialty f USING (encounter_id)
+LEFT JOIN (SELECT encounter_id, count(*) AS n FROM staged_dx GROUP BY encounter_id) d USING (encounter_id)
+GROUP BY 1, 2, 3"""),
+    "star_diagnosis_procedure_pairs": _with(_pairs(
+        "SELECT x.encounter_id, coalesce(upper(trim(c.icd10_code)), 'UNK') AS icd10_code, "
+        "CASE WHEN c.diagnosis_id IS NULL THEN 'Unknown Diagnosis' ELSE c.icd10_description END AS icd10_description "
+        "FROM staged_dx x LEFT JOIN diagnosis_codes c USING (diagnosis_id) WHERE x.diagnosis_sequence = 1",
+        "SELECT x.encounter_id, coalesce(upper(trim(c.cpt_code)), 'UNK') AS cpt_code, "
+        "CASE WHEN c.procedure_id IS NULL THEN 'Unknown Procedure' ELSE c.cpt_description END AS cpt_description "
+        "FROM staged_px x LEFT JOIN procedure_codes c USING (procedure_id)")),
+}
