@@ -245,20 +245,26 @@ def _first_range(codes: DataFrame, ranges: DataFrame, system: str, probe, id_col
     return codes.join(best, id_col, "left")
 
 
-def build_dim_diagnosis(diagnosis_codes: DataFrame, code_ranges: DataFrame,
-                        existing_keys: DataFrame | None = None) -> DataFrame:
-    """Diagnosis dimension with normalized ICD-10 codes and chapter categories."""
-    spark = diagnosis_codes.sparkSession
+def diagnosis_rows(diagnosis_codes: DataFrame, code_ranges: DataFrame) -> DataFrame:
+    """Diagnosis dimension rows without keys: normalized codes and chapter categories."""
     codes = diagnosis_codes.withColumn("icd10_code", F.upper(trimmed("icd10_code")))
     codes = _first_range(codes, code_ranges, "ICD10", F.substring("icd10_code", 1, 3), "diagnosis_id",
                          ["category", "body_system"]).withColumnRenamed("category", "diagnosis_category")
-    keys = assign_keys(diagnosis_codes, "diagnosis_id", "diagnosis_key", existing_keys)
-    rows = codes.join(F.broadcast(keys), "diagnosis_id").select(
-        "diagnosis_key", "diagnosis_id", "icd10_code",
-        F.regexp_replace("icd10_code", r"\.", "").alias("icd10_code_short"),
+    return codes.select(
+        "diagnosis_id", "icd10_code", F.regexp_replace("icd10_code", r"\.", "").alias("icd10_code_short"),
         "icd10_description", "diagnosis_category", "body_system",
         F.coalesce("is_chronic", F.lit(False)).alias("is_chronic"),
         F.coalesce("is_acute", F.lit(False)).alias("is_acute"), "severity_level")
+
+
+def build_dim_diagnosis(diagnosis_codes: DataFrame, code_ranges: DataFrame,
+                        existing_keys: DataFrame | None = None) -> DataFrame:
+    """Diagnosis dimension with normalized ICD-10 codes and chapter categories."""
+    spark = diagnosis_codes.sparkSession
+    keys = assign_keys(diagnosis_codes, "diagnosis_id", "diagnosis_key", existing_keys)
+    rows = diagnosis_rows(diagnosis_codes, code_ranges).join(F.broadcast(keys), "diagnosis_id").select(
+        "diagnosis_key", "diagnosis_id", "icd10_code", "icd10_code_short", "icd10_description",
+        "diagnosis_category", "body_system", "is_chronic", "is_acute", "severity_level")
     unknown = _unknown_rows(spark, {"diagnosis_key": UNKNOWN_KEY, "diagnosis_id": UNKNOWN_KEY,
                                     "icd10_code": "UNK", "icd10_code_short": "UNK",
                                     "icd10_description": "Unknown Diagnosis", "diagnosis_category": "Unknown",

@@ -22,15 +22,18 @@ def _partitions(spark: SparkSession) -> int:
 
 
 def assign_keys(members: DataFrame, id_col: str, key_col: str,
-                existing: DataFrame | None = None) -> DataFrame:
+                existing: DataFrame | None = None, with_unknown: bool = True) -> DataFrame:
     """(id, key) for every distinct non-NULL id of ``members`` and of ``existing``.
 
     Ids already in ``existing`` (columns ``id_col``, ``key_col``) keep their
     key. The others get distinct keys above the largest existing key, in
-    ascending id order. The unknown id -1 always has key -1.
+    ascending id order. The unknown id -1 always has key -1 (left out when
+    ``with_unknown`` is false).
     """
     spark = members.sparkSession
-    ids = members.select(id_col).where(F.col(id_col).isNotNull() & (F.col(id_col) != UNKNOWN_KEY)).distinct()
+    id_type = members.schema[id_col].dataType
+    unknown_id = F.lit(UNKNOWN_KEY).cast(id_type)
+    ids = members.select(id_col).where(F.col(id_col).isNotNull() & (F.col(id_col) != unknown_id)).distinct()
     if existing is None:
         existing = spark.createDataFrame([], T.StructType([
             T.StructField(id_col, members.schema[id_col].dataType), T.StructField(key_col, T.IntegerType())]))
@@ -53,10 +56,10 @@ def assign_keys(members: DataFrame, id_col: str, key_col: str,
     offset_df = spark.createDataFrame(offsets or [(0, base)], "_part int, _offset long")
     numbered = (ranged.join(F.broadcast(offset_df), "_part")
                 .select(id_col, (F.col("_offset") + F.col("_pos") + 1).cast("int").alias(key_col)))
-    unknown = spark.createDataFrame([(UNKNOWN_KEY, UNKNOWN_KEY)], f"{id_col} long, {key_col} int") \
-        .select(F.col(id_col).cast(members.schema[id_col].dataType), key_col)
-    return (existing.where(F.col(id_col) != UNKNOWN_KEY)
-            .unionByName(numbered).unionByName(unknown))
+    out = existing.where(F.col(id_col) != unknown_id).unionByName(numbered)
+    if with_unknown:
+        out = out.unionByName(spark.range(1).select(unknown_id.alias(id_col), F.lit(UNKNOWN_KEY).alias(key_col)))
+    return out
 
 
 def lookup_key(df: DataFrame, dim: DataFrame, on: str, key_col: str, out: str | None = None,

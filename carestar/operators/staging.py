@@ -49,21 +49,31 @@ def latest_version(df: DataFrame, key: str | list[str], order: list[str],
     return out.select(*cols)
 
 
-def stage_encounters(encounters: DataFrame) -> DataFrame:
-    """Current version of every encounter with normalized type and checked discharge."""
-    cur = latest_version(encounters, "encounter_id", ["updated_at"], count_versions="version_count")
+def normalize_encounters(rows: DataFrame) -> DataFrame:
+    """Per-row encounter rules: canonical type text and a checked discharge.
+
+    A discharge before admission is flagged and treated as missing. The rules
+    look at one row only, so they can run before or after choosing versions.
+    """
     invalid = F.coalesce(F.col("discharge_date") < F.col("encounter_date"), F.lit(False))
-    return cur.select(
+    extra = [c for c in rows.columns if c == "version_count"]
+    return rows.select(
         "encounter_id", "patient_id", "provider_id", "department_id",
         encounter_type_text("encounter_type").alias("encounter_type"),
         "encounter_date",
         F.when(invalid, F.lit(None).cast(T.TimestampNTZType())).otherwise(F.col("discharge_date")).alias("discharge_date"),
         invalid.alias("discharge_invalid"),
         "wait_time_minutes", "is_planned_readmission", "had_complication", "source_system",
-        "batch_id", "updated_at", "version_count",
+        "batch_id", "updated_at", *extra,
     )
 
 
+def stage_encounters(encounters: DataFrame) -> DataFrame:
+    """Current version of every encounter with normalized type and checked discharge."""
+    return normalize_encounters(
+        latest_version(encounters, "encounter_id", ["updated_at"], count_versions="version_count"))
+
+
 def stage_patients(patients: DataFrame) -> DataFrame:
     """Current version of every patient with trimmed names and normalized gender."""
     cur = latest_version(patients, "patient_id", ["updated_at"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.functions.expressions import gender_code, trimmed
 from carestar.operators import facts as fx
 from carestar.operators import quality as q
 from carestar.operators import staging as st
@@ -339,3 +340,36 @@ def refresh_monthly_summary(spark: SparkSession, root: str, year: int = 2020, mo
     write_table(wh["fact_encounters_monthly_summary"], path, ["date_key"])
     whs.refresh_month(spark, wh["fact_encounters"], path, year, month)
     return whs.refresh_month(spark, wh["fact_encounters"], path, year, month).select(*agg.SUMMARY_COLUMNS)
+
+
+# Slowly changing dimensions -------------------------------------------------
+
+PATIENT_TRACKED = ["mrn", "first_name", "last_name", "date_of_birth", "gender", "is_test_patient"]
+PROVIDER_TRACKED = ["npi", "first_name", "last_name", "credential", "specialty_id", "department_id",
+                    "provider_type", "is_active", "hire_date", "email", "phone"]
+
+
+def scd2_patient_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 patient history: one row per distinct version, normalized as in staging."""
+    from carestar.operators.scd import scd2_history
+    raw = read_source(spark, root, "patients")
+    versions = raw.select(
+        "patient_id", trimmed("mrn").alias("mrn"), trimmed("first_name").alias("first_name"),
+        trimmed("last_name").alias("last_name"), "date_of_birth", gender_code("gender").alias("gender"),
+        F.coalesce("is_test_patient", F.lit(False)).alias("is_test_patient"), "updated_at")
+    hist = scd2_history(versions, "patient_id", PATIENT_TRACKED, "updated_at", "patient_key")
+    return hist.select("patient_id", "effective_date", "end_date", "is_current", "patient_key", "last_name",
+                       "gender", "date_of_birth")
+
+
+def scd2_provider_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type 2 provider history; specialty -1 when NULL or missing from the catalog."""
+    from carestar.operators.scd import scd2_history
+    src = read_sources(spark, root, ["providers", "specialties"])
+    versions = st.normalize_provider(src["providers"])
+    hist = scd2_history(versions, "provider_id", PROVIDER_TRACKED, "updated_at", "provider_key")
+    known = F.broadcast(src["specialties"].select(F.col("specialty_id").alias("_sid")).distinct())
+    return (hist.join(known, F.col("specialty_id") == F.col("_sid"), "left")
+            .select("provider_id", "effective_date", "end_date", "is_current", "provider_key",
+                    F.when(F.col("_sid").isNull(), F.lit(-1)).otherwise(F.col("specialty_id")).cast("int").alias("specialty_id"),
+                    "department_id", "credential", "is_active"))
