@@ -151,7 +151,8 @@ def stage_encounter_diagnoses(links: DataFrame, encounters: DataFrame) -> DataFr
     """Deduplicated diagnosis links of known encounters, every link with a sequence."""
     known = encounters.select("encounter_id").distinct()
     rows = links.join(known, "encounter_id", "left_semi").dropDuplicates()
-    rows = _fill_sequence(rows, "diagnosis_sequence", [F.col("diagnosis_id"), F.col("recorded_at")])
+    rows = _fill_sequence(rows, "diagnosis_sequence", [
+        F.col("diagnosis_id"), F.col("recorded_at"), F.col("present_on_admission").asc_nulls_first()])
     rows = rows.withColumn("present_on_admission", poa_code("present_on_admission"))
     return (rows.groupBy("encounter_id", "diagnosis_id", "diagnosis_sequence")
             .agg(F.max(F.struct("recorded_at", "present_on_admission")).alias("r"))
@@ -165,7 +166,10 @@ def stage_encounter_procedures(lines: DataFrame, staged_encounters: DataFrame) -
     rows = lines.dropDuplicates().join(enc, "encounter_id", "inner")
     rows = _fill_sequence(rows, "procedure_sequence", [
         F.col("procedure_id"), F.col("procedure_charge").asc_nulls_first(),
-        F.col("performing_provider_id").asc_nulls_first()])
+        F.col("performing_provider_id").asc_nulls_first(),
+        # Further columns only break ties among otherwise equal lines, so numbering is repeatable.
+        *[F.col(c).asc_nulls_first() for c in ("procedure_date", "procedure_quantity", "procedure_modifier",
+                                               "procedure_payment")]])
     packed = F.struct("procedure_charge", "procedure_date", "procedure_quantity", "procedure_modifier",
                       "procedure_payment", "performing_provider_id", "_admit_day")
     return (rows.groupBy("encounter_id", "procedure_id", "procedure_sequence")

@@ -77,7 +77,8 @@ dx_numbered AS (
            coalesce(diagnosis_sequence,
                     coalesce(max(diagnosis_sequence) OVER (PARTITION BY encounter_id), 0)
                     + CAST(row_number() OVER (PARTITION BY encounter_id, diagnosis_sequence IS NULL
-                                              ORDER BY diagnosis_id, recorded_at) AS INTEGER)) AS diagnosis_sequence
+                                              ORDER BY diagnosis_id, recorded_at,
+                                                       present_on_admission NULLS FIRST) AS INTEGER)) AS diagnosis_sequence
     FROM dx_distinct
 ),
 staged_dx AS (
@@ -101,7 +102,9 @@ px_numbered AS (
                     coalesce(max(procedure_sequence) OVER (PARTITION BY encounter_id), 0)
                     + CAST(row_number() OVER (PARTITION BY encounter_id, procedure_sequence IS NULL
                                               ORDER BY procedure_id, procedure_charge NULLS FIRST,
-                                                       performing_provider_id NULLS FIRST) AS INTEGER)) AS seq
+                                                       performing_provider_id NULLS FIRST, procedure_date NULLS FIRST,
+                                                       procedure_quantity NULLS FIRST, procedure_modifier NULLS FIRST,
+                                                       procedure_payment NULLS FIRST) AS INTEGER)) AS seq
     FROM px_distinct p
 ),
 staged_px AS (
