@@ -37,10 +37,11 @@ def assign_keys(members: DataFrame, id_col: str, key_col: str,
     if existing is None:
         existing = spark.createDataFrame([], T.StructType([
             T.StructField(id_col, members.schema[id_col].dataType), T.StructField(key_col, T.IntegerType())]))
-    existing = existing.select(id_col, F.col(key_col).cast("int").alias(key_col))
-    fresh = ids.join(existing.select(id_col), id_col, "left_anti")
-    top = existing.agg(F.max(key_col)).first()[0]
-    base = max(int(top or 0), 0)
+        fresh, base = ids, 0
+    else:
+        existing = existing.select(id_col, F.col(key_col).cast("int").alias(key_col))
+        fresh = ids.join(existing.select(id_col), id_col, "left_anti")
+        base = max(int(existing.agg(F.max(key_col)).first()[0] or 0), 0)
 
     shared_dir(spark)
     ranged = (fresh.repartitionByRange(_partitions(spark), id_col)

@@ -8,6 +8,7 @@ the stages after it) and makes a rerun after a stop start from stored inputs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,33 +47,49 @@ def stage_sources(src: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+CONCURRENT_JOBS = 8
+
+
+def run_concurrently(tasks: dict[str, callable]) -> dict:
+    """Run independent Spark actions from a few driver threads.
+
+    Small tables leave most executor cores idle while one of them is written;
+    submitting several independent jobs at once keeps the cluster busy.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def store(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
           partitioned: dict[str, tuple[list[str], list[str]]] | None = None) -> dict[str, DataFrame]:
-    """Write each table to ``folder/name`` and return the tables read back."""
+    """Write each table to ``folder/name`` (independent tables at once) and return them read back."""
     partitioned = partitioned or {}
-    out = {}
-    for name, df in tables.items():
-        path = f"{folder}/{name}"
-        parts, order = partitioned.get(name, (None, None))
-        write_table(df, path, parts, order)
-        out[name] = spark.read.parquet(path)
-    return out
+
+    def writer(name: str, df: DataFrame):
+        def run():
+            parts, order = partitioned.get(name, (None, None))
+            write_table(df, f"{folder}/{name}", parts, order)
+            return spark.read.parquet(f"{folder}/{name}")
+        return run
+
+    return run_concurrently({name: writer(name, df) for name, df in tables.items()})
 
 
 def build_dimensions(spark: SparkSession, src: dict[str, DataFrame], staged: dict[str, DataFrame],
                      as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    spec = build_dim_specialty(src["specialties"])
-    dept = build_dim_department(src["departments"])
-    return {
-        "dim_date": build_dim_date(spark, src["holiday_calendar"]),
-        "dim_patient": build_dim_patient(staged["patients"], as_of),
-        "dim_specialty": spec,
-        "dim_department": dept,
-        "dim_provider": build_dim_provider(staged["providers"], spec, dept),
-        "dim_encounter_type": build_dim_encounter_type(spark),
-        "dim_diagnosis": build_dim_diagnosis(src["diagnosis_codes"], src["code_ranges"]),
-        "dim_procedure": build_dim_procedure(src["procedure_codes"], src["code_ranges"]),
-    }
+    """The eight dimensions; their keys are numbered concurrently."""
+    dims = run_concurrently({
+        "dim_date": lambda: build_dim_date(spark, src["holiday_calendar"]),
+        "dim_patient": lambda: build_dim_patient(staged["patients"], as_of),
+        "dim_specialty": lambda: build_dim_specialty(src["specialties"]),
+        "dim_department": lambda: build_dim_department(src["departments"]),
+        "dim_encounter_type": lambda: build_dim_encounter_type(spark),
+        "dim_diagnosis": lambda: build_dim_diagnosis(src["diagnosis_codes"], src["code_ranges"]),
+        "dim_procedure": lambda: build_dim_procedure(src["procedure_codes"], src["code_ranges"]),
+    })
+    dims["dim_provider"] = build_dim_provider(staged["providers"], dims["dim_specialty"], dims["dim_department"])
+    return {name: dims[name] for name in DIMENSIONS}
 
 
 def with_audit(fact: DataFrame, batch_id: int | None, load_time=None) -> DataFrame:
