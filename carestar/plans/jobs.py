@@ -373,3 +373,7 @@ def scd2_provider_history(spark: SparkSession, root: str) -> DataFrame:
             .select("provider_id", "effective_date", "end_date", "is_current", "provider_key",
                     F.when(F.col("_sid").isNull(), F.lit(-1)).otherwise(F.col("specialty_id")).cast("int").alias("specialty_id"),
                     "department_id", "credential", "is_active"))
+
+
+def vw_encounter_summary(spark: SparkSession, root: str) -> DataFrame:
+    return vw.vw_encounter_summary(_wh(spark, root))

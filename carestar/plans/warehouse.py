@@ -147,9 +147,10 @@ def open_warehouse(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 
 def register_views(wh: dict[str, DataFrame]) -> None:
     """Expose the warehouse tables and report views to SQL by name."""
-    from carestar.plans.views import vw_financial_summary, vw_readmission_analysis
+    from carestar.plans.views import vw_encounter_summary, vw_financial_summary, vw_readmission_analysis
     for name in WAREHOUSE_TABLES:
         wh[name].createOrReplaceTempView(name)
+    vw_encounter_summary(wh).createOrReplaceTempView("vw_encounter_summary")
     vw_readmission_analysis(wh).createOrReplaceTempView("vw_readmission_analysis")
     vw_financial_summary(wh).createOrReplaceTempView("vw_financial_summary")
 

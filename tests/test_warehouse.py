@@ -172,3 +172,11 @@ def test_plans_prune_and_avoid_python(spark, wh):
                tl.readmission_pairs(staged["encounters"], 30)):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_encounter_summary_keeps_every_fact_row(wh):
+    from carestar.plans.views import vw_encounter_summary
+    view = vw_encounter_summary(wh)
+    assert len(view.columns) == 57
+    assert view.count() == wh["fact_encounters"].count()
+    assert view.where("claim_amount = 0 and allowed_rate_pct is not null").count() == 0
