@@ -38,9 +38,9 @@ def latest_version(df: DataFrame, key: str | list[str], order: list[str],
     packed = F.struct(*[F.col(c) for c in order + rest]).alias("_row")
     aggs = [F.max(packed).alias("_row")]
     if count_versions:
-        # A distinct count would shuffle twice (by key and version, then by
-        # key); partitioning on the key first serves both aggregation steps.
-        df = df.repartition(*keys)
+        # The distinct count aggregates by (key, version) first, so copies of a
+        # version collapse on the map side before any shuffle, however many
+        # copies one key has; a second, small shuffle then groups by key.
         aggs.append(F.count_distinct(order[0]).cast("int").alias(count_versions))
     out = df.groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys] + [F.col(f"_row.{c}").alias(c) for c in df.columns if c not in keys]
