@@ -94,13 +94,15 @@ def build_fact(staged_encounters: DataFrame, staged_patients: DataFrame, staged_
     encounters when they are not.
     """
     enc = staged_encounters
-    counts = clinical_counts(enc, staged_dx, staged_px)
+    dx_counts = staged_dx.groupBy("encounter_id").agg(F.count(F.lit(1)).cast("int").alias("diagnosis_count"))
+    px_counts = staged_px.groupBy("encounter_id").agg(F.count(F.lit(1)).cast("int").alias("procedure_count"))
     primary = (staged_dx.where(F.col("diagnosis_sequence") == 1)
                .groupBy("encounter_id").agg(F.min("diagnosis_id").alias("_primary_raw")))
     bill = staged_claims.select("encounter_id", *AMOUNTS, "claim_status", "claim_date", "payment_date")
     timeline = patient_timeline(enc, staged_patients)
     s = seconds_between("encounter_date", "discharge_date")
-    f = (enc.join(counts, "encounter_id", "left").join(primary, "encounter_id", "left")
+    f = (enc.join(dx_counts, "encounter_id", "left").join(px_counts, "encounter_id", "left")
+         .join(primary, "encounter_id", "left")
          .join(bill, "encounter_id", "left").join(timeline, "encounter_id", "left"))
 
     dim_patient = dims["dim_patient"].select("patient_id", "patient_key").where(F.col("patient_key") != UNKNOWN_KEY)

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carestar.session import shared_dir
+
 READMISSION_WINDOWS = (7, 30, 90)
 INPATIENT = "Inpatient"
 
@@ -43,8 +45,14 @@ def patient_timeline(staged_encounters: DataFrame, known_patients: DataFrame,
     their sequence and previous encounter are NULL and their flags false.
     """
     enc = staged_encounters.select("encounter_id", "patient_id", "encounter_type", "encounter_date", "discharge_date")
-    ids = known_patients.select("patient_id").distinct()
-    known = enc.join(ids, "patient_id", "left_semi")
+    # One left join marks known patients. The marked rows are checkpointed to
+    # the shared folder, so the branches below (admissions, discharges, the
+    # per-day carry, unknown patients) read them once instead of each
+    # repeating the scan and the join.
+    ids = known_patients.select("patient_id").distinct().withColumn("_known", F.lit(True))
+    shared_dir(enc.sparkSession)
+    marked = enc.join(ids, "patient_id", "left").checkpoint()
+    known = marked.where(F.col("_known")).drop("_known")
     no_ts = F.lit(None).cast(T.TimestampNTZType())
     admissions = known.select(
         "patient_id", F.to_date("encounter_date").alias("day"), F.col("encounter_date").alias("t"),
@@ -86,7 +94,7 @@ def patient_timeline(staged_encounters: DataFrame, known_patients: DataFrame,
         prev["id"].alias("previous_encounter_key"),
         F.datediff(F.to_date("t"), F.to_date(prev["t"])).alias("days_since_last_encounter"),
         *flags)
-    unknown = enc.join(ids, "patient_id", "left_anti").select(
+    unknown = marked.where(F.col("_known").isNull()).select(
         "encounter_id", F.lit(None).cast("int").alias("encounter_sequence_number"),
         F.lit(False).alias("is_first_visit"), F.lit(None).cast("long").alias("previous_encounter_key"),
         F.lit(None).cast("int").alias("days_since_last_encounter"),
