@@ -132,6 +132,18 @@ fact_specialty AS (
     LEFT JOIN staged_providers p ON p.provider_id = e.provider_id
     LEFT JOIN specialties s ON s.specialty_id = p.specialty_id
 ),
+dx_known AS (
+    SELECT x.*, CASE WHEN c.diagnosis_id IS NULL THEN -1 ELSE x.diagnosis_id END AS dx_id
+    FROM staged_dx x LEFT JOIN (SELECT DISTINCT diagnosis_id FROM diagnosis_codes) c USING (diagnosis_id)
+),
+bridge_dx AS (
+    SELECT encounter_id AS encounter_key, dx_id AS diagnosis_id, diagnosis_sequence,
+           encounter_id AS diagnosis_group_key, present_on_admission
+    FROM (SELECT d.*, row_number() OVER (PARTITION BY encounter_id, dx_id, diagnosis_sequence
+                                         ORDER BY recorded_at DESC, present_on_admission DESC NULLS LAST) AS rn
+          FROM dx_known d)
+    WHERE rn = 1
+),
 readmit_flags AS (
     SELECT e.encounter_id,
            e.encounter_type = 'Inpatient' AND e.patient_id IN (SELECT patient_id FROM staged_patients) AND EXISTS (
@@ -154,10 +166,40 @@ readmit_flags AS (
 """
 
 
+FACT_CTE = """,
+fact AS (
+    SELECT e.encounter_id, CAST(strftime(e.encounter_date, '%Y%m%d') AS INTEGER) AS date_key,
+           f.specialty_id,
+           CASE WHEN dp.department_id IS NULL THEN -1 ELSE e.department_id END AS department_id,
+           e.encounter_type,
+           CASE WHEN e.patient_id IN (SELECT patient_id FROM staged_patients) THEN e.patient_id ELSE -1 END AS patient_id,
+           CASE WHEN e.provider_id IN (SELECT provider_id FROM staged_providers) THEN e.provider_id ELSE -1 END
+               AS provider_id,
+           coalesce(c.claim_amount, 0) AS claim_amount, coalesce(c.allowed_amount, 0) AS allowed_amount,
+           c.claim_status,
+           coalesce((SELECT count(*) FROM staged_dx d WHERE d.encounter_id = e.encounter_id), 0) AS diagnosis_count,
+           coalesce((SELECT count(*) FROM staged_px p WHERE p.encounter_id = e.encounter_id), 0) AS procedure_count,
+           r.r30 AS is_readmission_30day, r.r7 AS is_readmission_7day, r.r90 AS is_readmission_90day,
+           CASE WHEN e.discharge_date IS NULL THEN NULL
+                ELSE CAST(epoch(e.discharge_date - e.encounter_date) AS BIGINT) END AS los_seconds,
+           e.discharge_date
+    FROM staged_encounters e
+    JOIN fact_specialty f USING (encounter_id)
+    JOIN readmit_flags r USING (encounter_id)
+    LEFT JOIN staged_claims c USING (encounter_id)
+    LEFT JOIN departments dp ON dp.department_id = e.department_id
+)
+"""
+
+
 def _with(body: str) -> str:
     return "WITH " + STAGING.strip() + "\n" + body.strip()
 
 
+def _with_fact(body: str) -> str:
+    return "WITH " + STAGING.strip() + FACT_CTE.rstrip() + "\n" + body.strip()
+
+
 def _pairs(dx: str, px: str) -> str:
     return f"""
 SELECT icd10_code, icd10_description, cpt_code, cpt_description,
@@ -169,6 +211,25 @@ ORDER BY encounter_count DESC, icd10_code NULLS LAST, icd10_description NULLS LA
 LIMIT 20"""
 
 
+_SUMMARY = f"""
+SELECT CAST(date_key // 100 * 100 + 1 AS INTEGER) AS date_key, specialty_id, department_id, encounter_type,
+       CAST(count(*) AS INTEGER) AS encounter_count,
+       CAST(count(DISTINCT patient_id) AS INTEGER) AS unique_patients,
+       CAST(count(DISTINCT provider_id) AS INTEGER) AS unique_providers,
+       sum(claim_amount) AS total_claim_amount, sum(allowed_amount) AS total_allowed_amount,
+       {_round_ratio(_cents("sum(claim_amount)"), "count(*) * 100")} AS avg_claim_amount,
+       {_round_ratio(_cents("sum(allowed_amount)"), "count(*) * 100")} AS avg_allowed_amount,
+       CAST(sum(diagnosis_count) AS INTEGER) AS total_diagnoses, CAST(sum(procedure_count) AS INTEGER) AS total_procedures,
+       {_round_ratio("sum(diagnosis_count)", "count(*)")} AS avg_diagnoses_per_encounter,
+       {_round_ratio("sum(procedure_count)", "count(*)")} AS avg_procedures_per_encounter,
+       CAST(count(*) FILTER (WHERE is_readmission_30day) AS INTEGER) AS readmission_count,
+       {_round_ratio("count(*) FILTER (WHERE is_readmission_30day)", "count(*)", 100)} AS readmission_rate,
+       {_round_ratio("sum(los_days_cents)", "count(los_days_cents) * 100")} AS avg_length_of_stay_days,
+       CAST((2 * coalesce(sum(los_days_cents), 0) + 100) // 200 AS INTEGER) AS total_patient_days
+FROM (SELECT *, (200 * los_seconds + 86400) // 172800 AS los_days_cents FROM fact)
+GROUP BY 1, 2, 3, 4
+"""
+
 CHECK_SQL: dict[str, str] = {
     "stage_encounters": _with("SELECT * FROM staged_encounters"),
     "stage_patients": _with("SELECT * FROM staged_patients"),
@@ -323,4 +384,97 @@ GROUP BY 1, 2, 3"""),
         "SELECT x.encounter_id, coalesce(upper(trim(c.cpt_code)), 'UNK') AS cpt_code, "
         "CASE WHEN c.procedure_id IS NULL THEN 'Unknown Procedure' ELSE c.cpt_description END AS cpt_description "
         "FROM staged_px x LEFT JOIN procedure_codes c USING (procedure_id)")),
+    "bridge_diagnoses": _with("SELECT * FROM bridge_dx"),
+    "bridge_procedures": _with("""
+SELECT encounter_key, procedure_id, procedure_sequence, procedure_date, procedure_group_key, procedure_quantity,
+       procedure_modifier, procedure_charge, procedure_payment, performing_provider_id
+FROM (SELECT x.encounter_id AS encounter_key,
+             CASE WHEN c.procedure_id IS NULL THEN -1 ELSE x.procedure_id END AS procedure_id,
+             x.procedure_sequence, x.procedure_date, x.encounter_id AS procedure_group_key, x.procedure_quantity,
+             x.procedure_modifier, x.procedure_charge, x.procedure_payment,
+             CASE WHEN x.performing_provider_id IS NULL THEN NULL
+                  WHEN x.performing_provider_id IN (SELECT provider_id FROM providers) THEN x.performing_provider_id
+                  ELSE -1 END AS performing_provider_id,
+             row_number() OVER (PARTITION BY x.encounter_id,
+                                             CASE WHEN c.procedure_id IS NULL THEN -1 ELSE x.procedure_id END,
+                                             x.procedure_sequence
+                                ORDER BY x.procedure_charge DESC NULLS LAST, x.procedure_date DESC NULLS LAST,
+                                         x.procedure_quantity DESC NULLS LAST, x.procedure_modifier DESC NULLS LAST,
+                                         x.procedure_payment DESC NULLS LAST) AS rn
+      FROM staged_px x LEFT JOIN (SELECT DISTINCT procedure_id FROM procedure_codes) c USING (procedure_id))
+WHERE rn = 1"""),
+    "dim_date_flags": """
+WITH days AS (SELECT CAST(d AS DATE) AS calendar_date
+              FROM generate_series(DATE '2018-01-01', DATE '2025-12-31', INTERVAL 1 DAY) t(d))
+SELECT CAST(strftime(calendar_date, '%Y%m%d') AS INTEGER) AS date_key, calendar_date,
+       dayofweek(calendar_date) IN (0, 6) AS is_weekend, dayofweek(calendar_date) NOT IN (0, 6) AS is_weekday,
+       calendar_date IN (SELECT holiday_date FROM holiday_calendar WHERE coalesce(is_observed, true)) AS is_holiday
+FROM days
+UNION ALL SELECT -1, DATE '1900-01-01', false, true, false""",
+    "dim_encounter_type": """
+SELECT * FROM (VALUES (1, 'Inpatient', 'IP', 'Acute', true, false), (2, 'Outpatient', 'OP', 'Ambulatory', false, true),
+                      (3, 'ER', 'ER', 'Emergency', false, true), (4, 'Telehealth', 'TH', 'Virtual', false, true),
+                      (-1, 'Unknown', 'UNK', 'Unknown', false, false))
+    t(encounter_type_key, encounter_type, encounter_type_code, encounter_type_category, is_admission, is_same_day)""",
+    "check_column_rules": """
+SELECT 'patients.gender' AS rule, count(*) FILTER (WHERE gender IS NULL OR gender NOT IN ('M', 'F', 'O', 'U'))
+       AS violations FROM patients
+UNION ALL SELECT 'patients.last_name', count(*) FILTER (WHERE last_name IS NULL) FROM patients
+UNION ALL SELECT 'billing.claim_status',
+       count(*) FILTER (WHERE claim_status IS NULL OR claim_status NOT IN ('Paid', 'Pending', 'Denied', 'Processing'))
+       FROM billing
+UNION ALL SELECT 'encounter_diagnoses.present_on_admission',
+       count(*) FILTER (WHERE present_on_admission NOT IN ('Y', 'N', 'U', 'W')) FROM encounter_diagnoses
+UNION ALL SELECT 'encounters.encounter_type',
+       count(*) FILTER (WHERE encounter_type IS NULL OR encounter_type NOT IN ('Inpatient', 'Outpatient', 'ER', 'Telehealth'))
+       FROM encounters
+UNION ALL SELECT 'encounters.discharge_date', count(*) FILTER (WHERE discharge_date < encounter_date) FROM encounters
+UNION ALL SELECT 'diagnosis_codes.icd10_description', count(*) FILTER (WHERE length(icd10_description) > 200)
+       FROM diagnosis_codes
+UNION ALL SELECT 'providers.specialty_id',
+       count(*) FILTER (WHERE specialty_id IS NULL OR specialty_id NOT IN (SELECT specialty_id FROM specialties))
+       FROM providers""",
+    "monthly_summary": _with_fact(_SUMMARY),
+    "summary_rollup": _with_fact(f"""
+SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST((date_key // 100 % 100 - 1) // 3 + 1 AS INTEGER) AS quarter,
+       specialty_id, CAST(sum(encounter_count) AS BIGINT) AS encounter_count,
+       sum(total_claim_amount) AS total_claim_amount, sum(total_allowed_amount) AS total_allowed_amount,
+       CAST(sum(total_diagnoses) AS BIGINT) AS total_diagnoses, CAST(sum(total_procedures) AS BIGINT) AS total_procedures,
+       CAST(sum(readmission_count) AS BIGINT) AS readmission_count,
+       CAST(sum(total_patient_days) AS BIGINT) AS total_patient_days,
+       {_round_ratio("sum(readmission_count)", "sum(encounter_count)", 100)} AS readmission_rate,
+       {_round_ratio(_cents("sum(total_allowed_amount)"), _cents("sum(total_claim_amount)"), 100)} AS allowed_rate_pct
+FROM ({_SUMMARY}) s
+GROUP BY 1, 2, 3"""),
+    "diagnosis_trend": _with_fact("""
+SELECT CAST(f.date_key // 100 * 100 + 1 AS INTEGER) AS period_key, b.diagnosis_id,
+       CAST(count(DISTINCT b.encounter_key) AS BIGINT) AS encounter_count
+FROM bridge_dx b JOIN fact f ON f.encounter_id = b.encounter_key
+GROUP BY 1, 2"""),
+    "weighted_allocation": _with_fact("""
+SELECT b.encounter_key AS encounter_id, b.diagnosis_id, b.diagnosis_sequence,
+       1.0 / count(*) OVER (PARTITION BY b.diagnosis_group_key) AS weight,
+       CAST(f.allowed_amount AS DOUBLE) / count(*) OVER (PARTITION BY b.diagnosis_group_key) AS allocated_allowed
+FROM bridge_dx b JOIN fact f ON f.encounter_id = b.encounter_key"""),
+    "vw_readmission_analysis": _with_fact(f"""
+SELECT CAST(year(e.encounter_date) AS INTEGER) AS year, CAST(quarter(e.encounter_date) AS INTEGER) AS quarter,
+       CAST(month(e.encounter_date) AS INTEGER) AS month, monthname(e.encounter_date) AS month_name,
+       sp.specialty_name,
+       coalesce(trim(d.department_name), 'Unknown Department') AS department_name, e.encounter_type,
+       CAST(count(*) AS BIGINT) AS total_discharges,
+       CAST(count(*) FILTER (WHERE f.is_readmission_7day) AS BIGINT) AS readmissions_7day,
+       CAST(count(*) FILTER (WHERE f.is_readmission_30day) AS BIGINT) AS readmissions_30day,
+       CAST(count(*) FILTER (WHERE f.is_readmission_90day) AS BIGINT) AS readmissions_90day,
+       {_round_ratio("count(*) FILTER (WHERE f.is_readmission_7day)", "count(*)", 100)} AS readmission_rate_7day_pct,
+       {_round_ratio("count(*) FILTER (WHERE f.is_readmission_30day)", "count(*)", 100)} AS readmission_rate_30day_pct,
+       {_round_ratio("count(*) FILTER (WHERE f.is_readmission_90day)", "count(*)", 100)} AS readmission_rate_90day_pct,
+       avg(CAST(k.days AS DOUBLE)) AS avg_days_between_encounters
+FROM staged_encounters e JOIN fact f USING (encounter_id) JOIN fact_specialty sp USING (encounter_id)
+LEFT JOIN departments d ON d.department_id = e.department_id
+LEFT JOIN (SELECT encounter_id,
+                  date_diff('day', CAST(lag(encounter_date) OVER w AS DATE), CAST(encounter_date AS DATE)) AS days
+           FROM known_encounters WINDOW w AS (PARTITION BY patient_id ORDER BY encounter_date, encounter_id)) k
+       USING (encounter_id)
+WHERE e.encounter_type = 'Inpatient' AND e.discharge_date IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5, 6, 7"""),
 }
