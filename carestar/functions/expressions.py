@@ -98,22 +98,28 @@ def poa_code(c) -> Column:
     return F.when(t.isin(*POA_CODES), t)
 
 
-def ratio(num, den, scale: int = 2, precision: int = 12) -> Column:
-    """``num / den`` rounded half away from zero, as ``decimal(precision, scale)``.
+def _exact(c) -> Column:
+    # decimal(24,4) holds every count and money total here; dividing two of them
+    # keeps 14 decimal places, so rounding the quotient to 2 places is exact.
+    return col_or(c).cast(T.DecimalType(24, 4))
 
-    Both sides are taken as decimals so the quotient is exact before rounding;
-    a zero or NULL divisor gives NULL instead of an error.
+
+def ratio(num, den, scale: int = 2, precision: int = 12, factor: int = 1) -> Column:
+    """``factor * num / den`` rounded half away from zero, as ``decimal(precision, scale)``.
+
+    The quotient is computed in decimals with 14 places before the single
+    rounding step, so halves are rounded exactly; a zero or NULL divisor gives
+    NULL instead of an error.
     """
-    n = col_or(num).cast(T.DecimalType(38, 6))
-    d = col_or(den).cast(T.DecimalType(38, 6))
-    return F.round(F.try_divide(n, d), scale).cast(T.DecimalType(precision, scale))
+    q = F.try_divide(_exact(num), _exact(den))
+    if factor != 1:
+        q = q * F.lit(factor).cast(T.DecimalType(len(str(abs(factor))), 0))
+    return F.round(q, scale).cast(T.DecimalType(precision, scale))
 
 
 def percent(num, den, scale: int = 2, precision: int = 5) -> Column:
     """``100 * num / den`` rounded half away from zero; NULL on a zero divisor."""
-    n = col_or(num).cast(T.DecimalType(38, 6)) * F.lit(100)
-    d = col_or(den).cast(T.DecimalType(38, 6))
-    return F.round(F.try_divide(n, d), scale).cast(T.DecimalType(precision, scale))
+    return ratio(num, den, scale, precision, factor=100)
 
 
 def decimal_mean(total, count, scale: int = 2, precision: int = 12) -> Column:

@@ -477,4 +477,66 @@ LEFT JOIN (SELECT encounter_id,
        USING (encounter_id)
 WHERE e.encounter_type = 'Inpatient' AND e.discharge_date IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5, 6, 7"""),
+    "fact_encounters": _with_fact(f"""
+SELECT e.encounter_id AS encounter_key, e.encounter_id, f.date_key,
+       CAST(strftime(e.discharge_date, '%Y%m%d') AS INTEGER) AS discharge_date_key,
+       f.patient_id, f.provider_id, CAST(f.specialty_id AS INTEGER) AS specialty_id,
+       CAST(f.department_id AS INTEGER) AS department_id, e.encounter_type, e.encounter_date, e.discharge_date,
+       CAST(f.diagnosis_count AS INTEGER) AS diagnosis_count, CAST(f.procedure_count AS INTEGER) AS procedure_count,
+       CASE WHEN m.dx IS NULL THEN NULL WHEN m.dx IN (SELECT diagnosis_id FROM diagnosis_codes) THEN m.dx ELSE -1 END
+           AS primary_diagnosis_id,
+       f.claim_amount, f.allowed_amount, coalesce(c.patient_responsibility, 0) AS patient_responsibility,
+       coalesce(c.insurance_payment, 0) AS insurance_payment, c.claim_status, c.claim_date, c.payment_date,
+       CAST(f.los_seconds // 3600 AS INTEGER) AS length_of_stay_hours,
+       {_round_ratio("f.los_seconds", "86400")} AS length_of_stay_days,
+       e.wait_time_minutes, f.is_readmission_7day, f.is_readmission_30day, f.is_readmission_90day,
+       CAST(date_diff('day', CAST(k.prev_date AS DATE), CAST(e.encounter_date AS DATE)) AS INTEGER)
+           AS days_since_last_encounter,
+       k.prev_id AS previous_encounter_key, CAST(k.n AS INTEGER) AS encounter_sequence_number,
+       coalesce(k.n = 1, false) AS is_first_visit, coalesce(e.is_planned_readmission, false) AS is_planned_readmission,
+       coalesce(e.had_complication, false) AS had_complication, coalesce(e.source_system, 'OLTP') AS source_system
+FROM staged_encounters e JOIN fact f USING (encounter_id)
+LEFT JOIN staged_claims c USING (encounter_id)
+LEFT JOIN (SELECT encounter_id, min(diagnosis_id) AS dx FROM staged_dx WHERE diagnosis_sequence = 1
+           GROUP BY encounter_id) m USING (encounter_id)
+LEFT JOIN (SELECT encounter_id, row_number() OVER w AS n, lag(encounter_id) OVER w AS prev_id,
+                  lag(encounter_date) OVER w AS prev_date
+           FROM known_encounters WINDOW w AS (PARTITION BY patient_id ORDER BY encounter_date, encounter_id)) k
+       USING (encounter_id)"""),
+    "diagnosis_procedure_pairs": _with("""
+SELECT d.encounter_key, d.diagnosis_id, d.diagnosis_sequence,
+       CASE WHEN c.procedure_id IS NULL THEN -1 ELSE p.procedure_id END AS procedure_id, p.procedure_sequence
+FROM bridge_dx d
+JOIN (SELECT DISTINCT encounter_id, procedure_id, procedure_sequence FROM staged_px) p ON p.encounter_id = d.encounter_key
+LEFT JOIN (SELECT DISTINCT procedure_id FROM procedure_codes) c ON c.procedure_id = p.procedure_id"""),
+    "vw_financial_summary": _with_fact(f"""
+SELECT CAST(year(e.encounter_date) AS INTEGER) AS year, CAST(quarter(e.encounter_date) AS INTEGER) AS quarter,
+       CAST(month(e.encounter_date) AS INTEGER) AS month, monthname(e.encounter_date) AS month_name,
+       sp.specialty_name, coalesce(trim(d.department_name), 'Unknown Department') AS department_name,
+       e.encounter_type, f.claim_status,
+       CAST(count(*) AS BIGINT) AS encounter_count, CAST(count(DISTINCT f.patient_id) AS BIGINT) AS unique_patients,
+       sum(f.claim_amount) AS total_claimed, sum(f.allowed_amount) AS total_allowed,
+       sum(coalesce(c.patient_responsibility, 0)) AS total_patient_responsibility,
+       sum(coalesce(c.insurance_payment, 0)) AS total_insurance_payment,
+       avg(CAST(f.claim_amount AS DOUBLE)) AS avg_claim_amount, avg(CAST(f.allowed_amount AS DOUBLE)) AS avg_allowed_amount,
+       {_round_ratio(_cents("sum(f.allowed_amount)"), _cents("sum(f.claim_amount)"), 100)} AS allowed_rate_pct,
+       {_round_ratio(_cents("sum(f.allowed_amount)"), "count(*) * 100")} AS revenue_per_encounter,
+       {_round_ratio(_cents("sum(f.allowed_amount)"), "count(DISTINCT f.patient_id) * 100")} AS revenue_per_patient
+FROM staged_encounters e JOIN fact f USING (encounter_id) JOIN fact_specialty sp USING (encounter_id)
+LEFT JOIN staged_claims c USING (encounter_id)
+LEFT JOIN departments d ON d.department_id = e.department_id
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8"""),
+    "diagnosis_cohort": _with_fact("""
+, top_codes AS (
+    SELECT upper(trim(c.icd10_code)) AS code
+    FROM (SELECT diagnosis_id, count(*) AS n FROM bridge_dx WHERE diagnosis_id <> -1 GROUP BY diagnosis_id
+          ORDER BY n DESC, diagnosis_id LIMIT 2) t
+    JOIN diagnosis_codes c USING (diagnosis_id)
+)
+SELECT f.encounter_id, f.patient_id, f.date_key
+FROM fact f
+WHERE (SELECT count(DISTINCT upper(trim(c.icd10_code)))
+       FROM bridge_dx b JOIN diagnosis_codes c USING (diagnosis_id)
+       WHERE b.encounter_key = f.encounter_id AND upper(trim(c.icd10_code)) IN (SELECT code FROM top_codes))
+      = (SELECT count(DISTINCT code) FROM top_codes)"""),
 }
