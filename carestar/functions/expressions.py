@@ -127,6 +127,16 @@ def decimal_mean(total, count, scale: int = 2, precision: int = 12) -> Column:
     return ratio(total, count, scale, precision)
 
 
+def _second_of_day(c: Column) -> Column:
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
 def seconds_between(start, end) -> Column:
-    """Whole seconds from ``start`` to ``end`` on wall-clock timestamps."""
-    return F.timestamp_diff("SECOND", col_or(start), col_or(end))
+    """Whole seconds from ``start`` to ``end`` on wall-clock timestamps.
+
+    Counted as whole calendar days plus the difference in seconds of the day,
+    so no time zone (and no daylight-saving shift) enters the result.
+    """
+    s, e = col_or(start), col_or(end)
+    return (F.datediff(F.to_date(e), F.to_date(s)).cast("long") * 86400
+            + _second_of_day(e) - _second_of_day(s)).cast("long")

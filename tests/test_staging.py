@@ -65,3 +65,18 @@ def test_credentials_and_gender(spark):
                            "cast(updated_at as timestamp) as updated_at")
     got = {r["provider_id"]: (r["credential"], r["first_name"]) for r in st.stage_providers(prov).collect()}
     assert got == {1: ("MD", "Ann"), 2: ("DO", "Ann")}
+
+
+def test_stay_length_ignores_the_session_time_zone(spark):
+    from carestar.operators.facts import length_of_stay
+    # A made-up stay across the United States' spring clock change (02:00 -> 03:00 on 10 March 2024).
+    enc = spark.createDataFrame([(1, dt.datetime(2024, 3, 10, 1, 0), dt.datetime(2024, 3, 10, 4, 30))],
+                                "encounter_id long, encounter_date timestamp_ntz, discharge_date timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            r = length_of_stay(enc).first()
+            assert (r["length_of_stay_hours"], str(r["length_of_stay_days"])) == (3, "0.15")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
