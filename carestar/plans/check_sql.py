@@ -540,3 +540,64 @@ WHERE (SELECT count(DISTINCT upper(trim(c.icd10_code)))
        WHERE b.encounter_key = f.encounter_id AND upper(trim(c.icd10_code)) IN (SELECT code FROM top_codes))
       = (SELECT count(DISTINCT code) FROM top_codes)"""),
 }
+
+
+def _codes_in_range(system: str, probe: str, columns: str) -> str:
+    return f"""(SELECT {columns} FROM code_ranges r
+        WHERE r.code_system = '{system}' AND r.range_start <= {probe} AND {probe} <= r.range_end
+        ORDER BY r.range_id LIMIT 1)"""
+
+
+# Dimension rows without their surrogate keys, whose values are open: every other
+# column is stated. Each statement returns the dimension's columns minus the key.
+ATTRIBUTE_SQL: dict[str, str] = {
+    "dim_patient": _with("""
+SELECT patient_id, mrn, full_name, date_of_birth, age,
+       CASE WHEN age IS NULL THEN 'Unknown' WHEN age <= 17 THEN '0-17' WHEN age <= 35 THEN '18-35'
+            WHEN age <= 50 THEN '36-50' WHEN age <= 65 THEN '51-65' ELSE '66+' END AS age_group,
+       CASE WHEN age IS NULL THEN 'Unknown' ELSE CAST(age // 10 * 10 AS VARCHAR) || '-' || CAST(age // 10 * 10 + 9 AS VARCHAR)
+            END AS age_decade,
+       gender, CASE gender WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' WHEN 'O' THEN 'Other' ELSE 'Unknown' END
+           AS gender_description,
+       is_test_patient, effective_date
+FROM (SELECT p.*, trim(coalesce(first_name, '') || ' ' || coalesce(last_name, '')) AS full_name,
+             CASE WHEN date_of_birth IS NULL OR date_of_birth > DATE '2025-01-01' THEN NULL
+                  ELSE CAST(2025 - year(date_of_birth)
+                            - CASE WHEN 101 < month(date_of_birth) * 100 + day(date_of_birth) THEN 1 ELSE 0 END AS INTEGER)
+                  END AS age,
+             CAST(timezone('UTC', updated_at) AS DATE) AS effective_date
+      FROM staged_patients p)
+UNION ALL SELECT -1, 'UNKNOWN', 'Unknown Patient', DATE '1900-01-01', 0, 'Unknown', 'Unknown', 'U', 'Unknown', false,
+                 DATE '1900-01-01'"""),
+    "dim_provider": _with("""
+SELECT p.provider_id, trim(coalesce(p.first_name, '') || ' ' || coalesce(p.last_name, '')) AS full_name, p.credential,
+       p.npi, coalesce(s.specialty_id, -1) AS specialty_id, coalesce(trim(s.specialty_name), 'Unknown Specialty'),
+       coalesce(s.specialty_code, 'UNK'), coalesce(d.department_id, -1) AS department_id,
+       coalesce(trim(d.department_name), 'Unknown Department'), p.is_active, p.hire_date,
+       CAST(timezone('UTC', p.updated_at) AS DATE) AS effective_date
+FROM staged_providers p
+LEFT JOIN specialties s ON s.specialty_id = p.specialty_id
+LEFT JOIN departments d ON d.department_id = p.department_id
+UNION ALL SELECT -1, 'Unknown Provider', 'UNK', NULL, -1, 'Unknown Specialty', 'UNK', -1, 'Unknown Department', false,
+                 NULL, DATE '1900-01-01'"""),
+    "dim_specialty": """
+SELECT specialty_id, trim(specialty_name), specialty_code, specialty_category, coalesce(is_surgical, false),
+       coalesce(is_primary_care, false), coalesce(requires_referral, false)
+FROM specialties
+UNION ALL SELECT -1, 'Unknown Specialty', 'UNK', 'Unknown', false, false, false""",
+    "dim_department": """
+SELECT department_id, trim(department_name), department_code, floor, building, capacity, department_type, service_line
+FROM departments
+UNION ALL SELECT -1, 'Unknown Department', 'UNK', NULL, NULL, NULL, 'Unknown', NULL""",
+    "dim_diagnosis": f"""
+SELECT diagnosis_id, code, replace(code, '.', ''), icd10_description,
+       {_codes_in_range("ICD10", "substr(code, 1, 3)", "category")}, {_codes_in_range("ICD10", "substr(code, 1, 3)", "body_system")},
+       coalesce(is_chronic, false), coalesce(is_acute, false), severity_level
+FROM (SELECT *, upper(trim(icd10_code)) AS code FROM diagnosis_codes)
+UNION ALL SELECT -1, 'UNK', 'UNK', 'Unknown Diagnosis', 'Unknown', NULL, false, false, NULL""",
+    "dim_procedure": f"""
+SELECT procedure_id, code, substr(code, 1, 5), cpt_description, {_codes_in_range("CPT", "code", "category")},
+       relative_value_units, typical_duration_minutes, coalesce(requires_anesthesia, false)
+FROM (SELECT *, upper(trim(cpt_code)) AS code FROM procedure_codes)
+UNION ALL SELECT -1, 'UNK', 'UNK', 'Unknown Procedure', 'Unknown', NULL, NULL, false""",
+}
