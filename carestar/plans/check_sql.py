@@ -601,3 +601,34 @@ SELECT procedure_id, code, substr(code, 1, 5), cpt_description, {_codes_in_range
 FROM (SELECT *, upper(trim(cpt_code)) AS code FROM procedure_codes)
 UNION ALL SELECT -1, 'UNK', 'UNK', 'Unknown Procedure', 'Unknown', NULL, NULL, false""",
 }
+
+
+def _history(versions: str, id_col: str, tracked: list[str], output: str) -> str:
+    same = " AND ".join(f"{c} IS NOT DISTINCT FROM prev_{c}" for c in tracked)
+    lags = ", ".join(f"lag({c}) OVER (PARTITION BY {id_col} ORDER BY updated_at) AS prev_{c}" for c in tracked)
+    return f"""
+WITH v AS (SELECT DISTINCT ON ({id_col}, updated_at) * FROM ({versions}) x),
+changes AS (SELECT *, {lags}, row_number() OVER (PARTITION BY {id_col} ORDER BY updated_at) AS n FROM v),
+kept AS (SELECT *, CAST(timezone('UTC', updated_at) AS DATE) AS effective_date FROM changes WHERE n = 1 OR NOT ({same})),
+daily AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {id_col}, effective_date ORDER BY updated_at DESC) AS m
+                         FROM kept) WHERE m = 1),
+dated AS (SELECT *, lead(effective_date) OVER (PARTITION BY {id_col} ORDER BY effective_date) AS next_date FROM daily)
+SELECT {id_col}, effective_date, coalesce(CAST(next_date - INTERVAL 1 DAY AS DATE), DATE '9999-12-31') AS end_date,
+       next_date IS NULL AS is_current, {output}
+FROM dated"""
+
+
+ATTRIBUTE_SQL["scd2_patient_history"] = _history(
+    "SELECT patient_id, trim(mrn) AS mrn, trim(first_name) AS first_name, trim(last_name) AS last_name, date_of_birth, "
+    "CASE WHEN upper(trim(gender)) IN ('M', 'F', 'O') THEN upper(trim(gender)) ELSE 'U' END AS gender, "
+    "coalesce(is_test_patient, false) AS is_test_patient, updated_at FROM patients",
+    "patient_id", ["mrn", "first_name", "last_name", "date_of_birth", "gender", "is_test_patient"],
+    "last_name, gender, date_of_birth")
+ATTRIBUTE_SQL["scd2_provider_history"] = _history(
+    "SELECT provider_id, npi, trim(first_name) AS first_name, trim(last_name) AS last_name, "
+    "upper(trim(replace(credential, '.', ''))) AS credential, specialty_id, department_id, provider_type, is_active, "
+    "hire_date, email, phone, updated_at FROM providers",
+    "provider_id", ["npi", "first_name", "last_name", "credential", "specialty_id", "department_id", "provider_type",
+                    "is_active", "hire_date", "email", "phone"],
+    "CASE WHEN specialty_id IN (SELECT specialty_id FROM specialties) THEN specialty_id ELSE -1 END AS specialty_id, "
+    "department_id, credential, is_active")
