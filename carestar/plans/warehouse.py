@@ -51,7 +51,7 @@ CONCURRENT_JOBS = 8
 
 
 def run_concurrently(tasks: dict[str, callable]) -> dict:
-    """Run independent Spark actions from a few driver threads.
+    """Run independent Spark actions from a few threads of the Spark driver.
 
     Small tables leave most executor cores idle while one of them is written;
     submitting several independent jobs at once keeps the cluster busy.

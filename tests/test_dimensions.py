@@ -29,6 +29,7 @@ def test_calendar_attributes(spark):
 
 def test_age_bands_at_edges(spark):
     as_of = dt.date(2025, 1, 1)
+    # Patients, record numbers and names below are made up for the test.
     rows = [(i, f"M{i}", "A", "B", dt.date(as_of.year - age, 1, 1), "m", None,
              dt.datetime(2024, 5, 1, 23, 30, tzinfo=dt.timezone.utc))
             for i, age in enumerate([17, 18, 35, 36, 50, 51, 65, 66])]

@@ -15,6 +15,7 @@ def t(day, hour=0):
 
 
 def test_latest_version_wins_whatever_the_arrival(spark):
+    # Encounter versions made up for the test, including a late older one and a copy.
     rows = [
         (1, 10, 5, 10, " inpatient", t(1), None, 3, None, None, "EHR", 1, t(1)),
         (1, 10, 5, 10, "Inpatient", t(1), t(3), 3, None, None, "EHR", 3, t(3)),
@@ -40,6 +41,7 @@ def test_links_get_sequences_after_the_largest_given(spark):
 
 
 def test_claim_choice_and_status_text(spark):
+    # Claims made up for the test; claim 5 belongs to no encounter.
     bills = spark.createDataFrame([
         (1, 1, "100.00", " paid ", t(1)), (2, 1, "90.00", "Rejected", t(2)), (3, 1, "80.00", "PENDING", t(2)),
         (4, 2, "0.00", None, t(1)), (5, 9, "5.00", "Paid", t(1)),
@@ -57,6 +59,7 @@ def test_claim_choice_and_status_text(spark):
 
 
 def test_credentials_and_gender(spark):
+    # Provider rows and names made up for the test.
     prov = spark.createDataFrame([(1, "M.D.", t(1)), (1, "md ", t(2)), (2, " Do", t(1))],
                                  "provider_id long, credential string, updated_at timestamp_ntz")
     prov = prov.selectExpr("provider_id", "null as npi", "' Ann ' as first_name", "'Lee' as last_name", "credential",
