@@ -84,3 +84,30 @@ def insert_missing(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataF
     """``target`` plus those ``rows`` whose key is absent from it (insert-ignore)."""
     fresh = rows.join(target.select(*keys), keys, "left_anti")
     return target.unionByName(fresh.select(*target.columns))
+
+
+HOT_KEY_ROWS = 5_000_000
+MAX_HOT_KEYS = 32
+
+
+def lookup_split_hot(df: DataFrame, dim: DataFrame, on: str, dim_on: str, counts_from: DataFrame | None = None,
+                     hot_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+    """Left join ``df`` to ``dim`` (unique on ``dim_on``), splitting off hot keys.
+
+    Keys holding at least ``hot_rows`` rows of ``df`` (at most ``max_hot`` of
+    them, so the broadcast side is bounded) are joined against a broadcast of
+    just their dimension rows; every other row takes the ordinary shuffled
+    join. A key carrying a large share of the rows therefore never lands in
+    one task. ``counts_from`` may name a narrower source of the same keys to
+    count.
+    """
+    source = (counts_from if counts_from is not None else df).select(F.col(on).alias("_hk"))
+    hot = [r[0] for r in source.where(F.col("_hk").isNotNull()).groupBy("_hk").count()
+           .where(F.col("count") >= hot_rows).orderBy(F.col("count").desc()).limit(max_hot).collect()]
+    cond = df[on] == dim[dim_on]
+    if not hot:
+        return df.join(dim, cond, "left")
+    is_hot = F.col(on).isin(hot)
+    hot_part = df.where(is_hot).join(F.broadcast(dim.where(F.col(dim_on).isin(hot))), cond, "left")
+    cold_part = df.where(~is_hot | F.col(on).isNull()).join(dim, cond, "left")
+    return hot_part.unionByName(cold_part)

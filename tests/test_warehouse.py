@@ -180,3 +180,15 @@ def test_encounter_summary_keeps_every_fact_row(wh):
     assert len(view.columns) == 57
     assert view.count() == wh["fact_encounters"].count()
     assert view.where("claim_amount = 0 and allowed_rate_pct is not null").count() == 0
+
+
+def test_hot_provider_split_gives_the_same_fact(wh):
+    from carestar.operators.facts import FACT_COLUMNS, build_fact
+    staged = {name: wh[f"staged_{name}"] for name in whs.STAGED_TABLES}
+    dims = {name: wh[name] for name in whs.DIMENSIONS}
+    args = (staged["encounters"], staged["patients"], staged["diagnoses"], staged["procedures"], staged["claims"], dims)
+    plain = build_fact(*args).select(*FACT_COLUMNS, "provider_key", "specialty_key")
+    split = build_fact(*args, hot_provider_rows=20).select(*FACT_COLUMNS, "provider_key", "specialty_key")
+    assert diff_rows(split.collect(), plain.collect()) == []
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan
