@@ -192,3 +192,42 @@ def test_hot_provider_split_gives_the_same_fact(wh):
     assert diff_rows(split.collect(), plain.collect()) == []
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert "Union" in plan
+
+
+def test_approximate_patients_within_bounds(spark, wh):
+    approx = rp.approx_monthly_unique_patients(wh)
+    exact = (wh["fact_encounters"].join(F.broadcast(wh["dim_date"].select("date_key", "year", "month")), "date_key")
+             .join(F.broadcast(wh["dim_specialty"].select("specialty_key", "specialty_name")), "specialty_key")
+             .groupBy("year", "month", "specialty_name").agg(F.count_distinct("patient_key").alias("exact")))
+    both = approx.join(exact, ["year", "month", "specialty_name"], "full").collect()
+    assert all(r["exact"] is not None and r["approx_unique_patients"] is not None for r in both)
+    errors = [abs(r["approx_unique_patients"] - r["exact"]) / r["exact"] for r in both]
+    assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.99 * len(errors)
+
+
+def test_partitioned_fact_round_trip_and_month_rewrite(spark, wh):
+    fact = wh["fact_encounters"]
+    path = f"{new_work_dir(spark, 'partition-test')}/fact"
+    whs.write_partitioned_fact(spark, fact, path)
+    before = {r[0]: r[1] for r in spark.read.parquet(path).groupBy("month_key").count().collect()}
+    month = sorted(before)[len(before) // 2]
+    whs.rewrite_fact_month(spark, fact.where(F.col("encounter_id") % 2 == 0), path, month)
+    after = {r[0]: r[1] for r in spark.read.parquet(path).groupBy("month_key").count().collect()}
+    assert {m: c for m, c in after.items() if m != month} == {m: c for m, c in before.items() if m != month}
+    assert after[month] == fact.where((F.col("month_key") == month) & (F.col("encounter_id") % 2 == 0)).count()
+    whs.rewrite_fact_month(spark, fact, path, month)
+    back = spark.read.parquet(path).select("encounter_id", "date_key", "month_key")
+    assert diff_rows(back.collect(), fact.select("encounter_id", "date_key", "month_key").collect()) == []
+    assert back.where(F.col("month_key") != (F.col("date_key") / 100).cast("int")).count() == 0
+
+
+def test_seeding_job_and_rerun_of_the_build(spark, small):
+    assert {r[1] for r in jobs.seed_unknown_members(spark, small).collect()} == {1}
+    src = read_sources(spark, small)
+    target = new_work_dir(spark, "rebuild-test")
+    first = whs.write_warehouse(spark, src, target)
+    snapshot = {name: sorted(map(tuple, first[name].drop(*whs.AUDIT_COLUMNS).collect()), key=str)
+                for name in q.WAREHOUSE_TABLES if name != "fact_encounters_monthly_summary"}
+    again = whs.write_warehouse(spark, src, target)
+    for name, rows in snapshot.items():
+        assert sorted(map(tuple, again[name].drop(*whs.AUDIT_COLUMNS).collect()), key=str) == rows, name
