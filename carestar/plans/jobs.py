@@ -46,8 +46,16 @@ def _write_back(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 # Staging ---------------------------------------------------------------
 
 def stage_encounters(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every encounter, written as the staged encounters table."""
-    staged = _write_back(spark, st.stage_encounters(read_source(spark, root, "encounters")), "staged_encounters")
+    """Current version of every encounter, written as the staged encounters table.
+
+    Beside it a one-row load report records how many encounters had a
+    discharge before admission (kept with the discharge treated as missing).
+    """
+    folder = new_work_dir(spark, "staged_encounters")
+    st.stage_encounters(read_source(spark, root, "encounters")).write.mode("overwrite").parquet(f"{folder}/encounters")
+    staged = spark.read.parquet(f"{folder}/encounters")
+    (staged.agg(F.count(F.lit(1)).alias("encounters"), F.count_if("discharge_invalid").alias("invalid_discharges"))
+     .write.mode("overwrite").parquet(f"{folder}/load_report"))
     return staged.select(*st.ENCOUNTER_COLUMNS)
 
 
