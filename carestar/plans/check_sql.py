@@ -632,3 +632,30 @@ ATTRIBUTE_SQL["scd2_provider_history"] = _history(
                     "is_active", "hire_date", "email", "phone"],
     "CASE WHEN specialty_id IN (SELECT specialty_id FROM specialties) THEN specialty_id ELSE -1 END AS specialty_id, "
     "department_id, credential, is_active")
+
+CHECK_SQL["provider_monthly_productivity"] = _with_fact(f"""
+SELECT provider_id, CAST(date_key // 10000 AS INTEGER) AS year, CAST(date_key // 100 % 100 AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS encounter_count, CAST(count(DISTINCT patient_id) AS BIGINT) AS unique_patients,
+       coalesce(sum((200 * los_seconds + 86400) // 172800), 0) / 100.0 AS total_stay_days,
+       sum(allowed_amount) AS total_allowed,
+       {_round_ratio(_cents("sum(allowed_amount)"), "count(*) * 100")} AS allowed_per_encounter
+FROM fact
+GROUP BY 1, 2, 3""")
+
+CHECK_SQL["readmission_by_primary_diagnosis"] = _with_fact(f"""
+SELECT diagnosis_category, CAST(count(*) AS BIGINT) AS total_discharges,
+       CAST(count(*) FILTER (WHERE r30) AS BIGINT) AS readmissions,
+       {_round_ratio("count(*) FILTER (WHERE r30)", "count(*)", 100)} AS readmission_rate_pct
+FROM (
+    SELECT f.is_readmission_30day AS r30,
+           CASE WHEN m.dx IS NULL THEN 'No primary diagnosis'
+                WHEN c.diagnosis_id IS NULL THEN 'Unknown'
+                ELSE coalesce({_codes_in_range("ICD10", "substr(upper(trim(c.icd10_code)), 1, 3)", "category")},
+                              'Uncategorized') END AS diagnosis_category
+    FROM fact f
+    LEFT JOIN (SELECT encounter_id, min(diagnosis_id) AS dx FROM staged_dx WHERE diagnosis_sequence = 1
+               GROUP BY encounter_id) m USING (encounter_id)
+    LEFT JOIN diagnosis_codes c ON c.diagnosis_id = m.dx
+    WHERE f.encounter_type = 'Inpatient' AND f.discharge_date IS NOT NULL)
+GROUP BY diagnosis_category
+ORDER BY readmission_rate_pct DESC, diagnosis_category""")

@@ -385,3 +385,11 @@ def scd2_provider_history(spark: SparkSession, root: str) -> DataFrame:
 
 def vw_encounter_summary(spark: SparkSession, root: str) -> DataFrame:
     return vw.vw_encounter_summary(_wh(spark, root))
+
+
+def provider_monthly_productivity(spark: SparkSession, root: str) -> DataFrame:
+    return rp.provider_monthly_productivity(_wh(spark, root))
+
+
+def readmission_by_primary_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    return rp.readmission_by_primary_diagnosis(_wh(spark, root))

@@ -219,3 +219,39 @@ def most_linked_diagnosis_codes(wh, n: int = 2) -> list[str]:
            .orderBy(F.col("count").desc(), "diagnosis_id").limit(n)
            .join(F.broadcast(wh["dim_diagnosis"].select("diagnosis_key", "icd10_code")), "diagnosis_key"))
     return [r["icd10_code"] for r in top.collect()]
+
+
+def provider_monthly_productivity(wh) -> DataFrame:
+    """Encounters, distinct patients, stay days and allowed amount per provider and admission month.
+
+    Grouped on the fact's own provider id (no provider dimension join), with
+    map-side partial aggregation; the unknown provider (-1) is its own group.
+    """
+    f = wh["fact_encounters"].select("provider_id", "date_key", "patient_key", "length_of_stay_days", "allowed_amount")
+    g = (f.join(_dates(wh), "date_key").groupBy("provider_id", "year", "month")
+         .agg(F.count(F.lit(1)).alias("encounter_count"), F.count_distinct("patient_key").alias("unique_patients"),
+              F.sum(F.coalesce("length_of_stay_days", F.lit(0))).cast(T.DecimalType(18, 2)).alias("total_stay_days"),
+              F.sum("allowed_amount").cast(T.DecimalType(22, 2)).alias("total_allowed")))
+    return g.select("provider_id", "year", "month", "encounter_count", "unique_patients", "total_stay_days",
+                    "total_allowed", decimal_mean("total_allowed", "encounter_count", 2, 12).alias("allowed_per_encounter"))
+
+
+def readmission_by_primary_diagnosis(wh, days: int = 30) -> DataFrame:
+    """Share of discharged inpatient stays that are readmissions, by primary diagnosis category.
+
+    Stays whose primary diagnosis has no chapter form 'Uncategorized'; stays
+    without a primary diagnosis form 'No primary diagnosis'.
+    """
+    flag = f"is_readmission_{days}day"
+    f = wh["fact_encounters"].where(F.col("discharge_date").isNotNull()).select(
+        "encounter_type_key", "primary_diagnosis_key", flag)
+    dx = F.broadcast(wh["dim_diagnosis"].select(F.col("diagnosis_key").alias("primary_diagnosis_key"),
+                                                "diagnosis_category"))
+    category = (F.when(F.col("primary_diagnosis_key").isNull(), F.lit("No primary diagnosis"))
+                .otherwise(F.coalesce("diagnosis_category", F.lit("Uncategorized"))))
+    g = (f.join(_types(wh).where(F.col("type_name") == INPATIENT), "encounter_type_key")
+         .join(dx, "primary_diagnosis_key", "left")
+         .groupBy(category.alias("diagnosis_category"))
+         .agg(F.count(F.lit(1)).alias("total_discharges"), F.count_if(F.col(flag)).alias("readmissions")))
+    return (g.select("*", percent("readmissions", "total_discharges", 2, 5).alias("readmission_rate_pct"))
+            .orderBy(F.col("readmission_rate_pct").desc(), "diagnosis_category"))
