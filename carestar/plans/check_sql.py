@@ -659,3 +659,14 @@ FROM (
     WHERE f.encounter_type = 'Inpatient' AND f.discharge_date IS NOT NULL)
 GROUP BY diagnosis_category
 ORDER BY readmission_rate_pct DESC, diagnosis_category""")
+
+CHECK_SQL["length_of_stay_bands"] = _with_fact(f"""
+SELECT sp.specialty_name, CAST(f.date_key // 10000 AS INTEGER) AS year, CAST(f.date_key // 100 % 100 AS INTEGER) AS month,
+       CASE WHEN f.cents < 200 THEN '0-1' WHEN f.cents < 400 THEN '2-3' WHEN f.cents < 800 THEN '4-7'
+            WHEN f.cents < 1500 THEN '8-14' ELSE '15+' END AS stay_band,
+       CAST(count(*) AS BIGINT) AS stays,
+       {_round_ratio("sum(f.cents)", "count(*) * 100")} AS avg_stay_days
+FROM (SELECT *, (200 * los_seconds + 86400) // 172800 AS cents FROM fact) f
+JOIN fact_specialty sp USING (encounter_id)
+WHERE f.encounter_type = 'Inpatient' AND f.discharge_date IS NOT NULL
+GROUP BY 1, 2, 3, 4""")

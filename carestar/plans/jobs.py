@@ -393,3 +393,7 @@ def provider_monthly_productivity(spark: SparkSession, root: str) -> DataFrame:
 
 def readmission_by_primary_diagnosis(spark: SparkSession, root: str) -> DataFrame:
     return rp.readmission_by_primary_diagnosis(_wh(spark, root))
+
+
+def length_of_stay_bands(spark: SparkSession, root: str) -> DataFrame:
+    return rp.length_of_stay_bands(_wh(spark, root))

@@ -255,3 +255,24 @@ def readmission_by_primary_diagnosis(wh, days: int = 30) -> DataFrame:
          .agg(F.count(F.lit(1)).alias("total_discharges"), F.count_if(F.col(flag)).alias("readmissions")))
     return (g.select("*", percent("readmissions", "total_discharges", 2, 5).alias("readmission_rate_pct"))
             .orderBy(F.col("readmission_rate_pct").desc(), "diagnosis_category"))
+
+
+# Stay bands in days, lower bound inclusive: (label, lower, upper exclusive).
+STAY_BANDS = [("0-1", 0, 2), ("2-3", 2, 4), ("4-7", 4, 8), ("8-14", 8, 15), ("15+", 15, None)]
+
+
+def length_of_stay_bands(wh) -> DataFrame:
+    """Discharged inpatient stays by specialty, admission month and length-of-stay band."""
+    days = F.col("length_of_stay_days")
+    band = None
+    for label, lo, hi in STAY_BANDS:
+        cond = days >= lo if hi is None else (days >= lo) & (days < hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    f = wh["fact_encounters"].where(F.col("discharge_date").isNotNull()).select(
+        "date_key", "specialty_key", "encounter_type_key", "length_of_stay_days")
+    g = (f.join(_types(wh).where(F.col("type_name") == INPATIENT), "encounter_type_key")
+         .join(_dates(wh), "date_key").join(_specialties(wh), "specialty_key")
+         .groupBy("specialty_name", "year", "month", band.alias("stay_band"))
+         .agg(F.count(F.lit(1)).alias("stays"), F.sum("length_of_stay_days").alias("_days")))
+    return g.select("specialty_name", "year", "month", "stay_band", "stays",
+                    decimal_mean("_days", "stays", 2, 10).alias("avg_stay_days"))
