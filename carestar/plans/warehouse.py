@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -238,8 +239,10 @@ def store_report(spark: SparkSession, active_path: str, archive_path: str) -> Da
     for store_name, path in (("archive", archive_path), ("active", active_path)):
         try:
             df = spark.read.parquet(path)
-        except Exception:
-            continue
+        except AnalysisException as err:
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                continue
+            raise
         parts.append(df.groupBy("month_key").agg(F.count(F.lit(1)).alias("row_count"))
                      .select("month_key", F.lit(store_name).alias("store"), "row_count"))
     out = parts[0]

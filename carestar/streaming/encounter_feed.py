@@ -18,6 +18,7 @@ computes the same buckets again, so nothing is applied twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +33,11 @@ def _bucket(buckets: int):
 
 
 def _read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """The given buckets of a stored table, or None before its first write."""
     try:
         return spark.read.parquet(path).where(F.col("bucket").isin(buckets))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
