@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.functions.expressions import month_key
 from carestar.operators import staging as st
 from carestar.operators.bridges import build_diagnosis_bridge, build_procedure_bridge
 from carestar.operators.facts import STORED_FACT_COLUMNS, build_fact
@@ -97,15 +98,20 @@ def apply_batches(spark: SparkSession, src: dict[str, DataFrame], target: str, r
     touched = touched_ids()
     landed = spark.read.parquet(landing).select(*src["encounters"].columns)
     touched_rows = landed.join(touched, "encounter_id", "left_semi")
-    staged_touched = st.stage_encounters(touched_rows).checkpoint()
+    staged_touched = (st.stage_encounters(touched_rows)
+                      .withColumn("month_key", month_key("encounter_date")).checkpoint())
 
     stage_dir = f"{target}/staging"
     old_staged = spark.read.parquet(f"{stage_dir}/encounters")
-    patients_touched = frozen(staged_touched.select("patient_id")
-                              .union(old_staged.join(touched, "encounter_id", "left_semi").select("patient_id"))
+    old_touched = old_staged.join(touched, "encounter_id", "left_semi")
+    patients_touched = frozen(staged_touched.select("patient_id").union(old_touched.select("patient_id"))
                               .distinct(), "patients")()
-    staged_enc = _replace(old_staged.join(touched, "encounter_id", "left_anti").unionByName(staged_touched),
-                          f"{stage_dir}/encounters")
+    stage_months = sorted({r[0] for r in staged_touched.select("month_key")
+                           .union(old_touched.select("month_key")).distinct().collect()})
+    kept = old_staged.where(F.col("month_key").isin(stage_months)).join(touched, "encounter_id", "left_anti")
+    _replace_partitions(spark, kept.select(*staged_touched.columns).unionByName(staged_touched),
+                        f"{stage_dir}/encounters", "month_key", stage_months)
+    staged_enc = spark.read.parquet(f"{stage_dir}/encounters")
 
     # Links and claims are staged against the set of known encounters, which may have grown.
     new_dx = st.stage_encounter_diagnoses(src["encounter_diagnoses"].join(touched, "encounter_id", "left_semi"),

@@ -22,6 +22,7 @@ from carestar.operators.dimensions import (
     build_dim_procedure, build_dim_provider, build_dim_specialty,
 )
 from carestar.operators.facts import STORED_FACT_COLUMNS, build_fact
+from carestar.functions.expressions import month_key
 from carestar.operators.quality import WAREHOUSE_TABLES, table_stats
 from carestar.plans.aggregates import monthly_summary
 from carestar.session import new_work_dir
@@ -115,6 +116,8 @@ def build_facts(staged: dict[str, DataFrame], dims: dict[str, DataFrame]) -> dic
 
 FACT_LAYOUT = {"fact_encounters": (["month_key"], ["date_key", "specialty_key"])}
 SUMMARY_LAYOUT = {"fact_encounters_monthly_summary": (["date_key"], ["specialty_id"])}
+# Staged encounters are stored by admission month, so a daily load rewrites only the months it touches.
+STAGED_LAYOUT = {"encounters": (["month_key"], ["encounter_id"])}
 
 
 def write_warehouse(spark: SparkSession, src: dict[str, DataFrame], target: str, as_of: str = DEFAULT_AS_OF,
@@ -126,7 +129,9 @@ def write_warehouse(spark: SparkSession, src: dict[str, DataFrame], target: str,
     summary from the stored fact. Every table is replaced, so a rerun (also
     after a stop part way) rewrites the same tables.
     """
-    staged = store(spark, stage_sources(src), f"{target}/staging")
+    tables = stage_sources(src)
+    tables["encounters"] = tables["encounters"].withColumn("month_key", month_key("encounter_date"))
+    staged = store(spark, tables, f"{target}/staging", STAGED_LAYOUT)
     dims = store(spark, build_dimensions(spark, src, staged, as_of), target)
     facts = build_facts(staged, dims)
     facts["fact_encounters"] = with_audit(facts["fact_encounters"], batch_id, load_time)
