@@ -139,9 +139,12 @@ def test_incremental_equals_rebuild(spark, small):
     enc = src["encounters"]
     target = new_work_dir(spark, "incremental-test")
     incremental.start_warehouse(spark, {**src, "encounters": enc.where("batch_id <= 1800")}, target)
-    for lo, hi in ((1801, 2100), (2101, 2600), (2101, 2600)):
-        incremental.apply_batches(spark, src, target, enc.where(F.col("batch_id").between(lo, hi)),
-                                  list(range(lo, hi + 1)))
+    for n, (lo, hi) in enumerate(((1801, 2100), (2101, 2600), (2101, 2600))):
+        rows = enc.where(F.col("batch_id").between(lo, hi))
+        if n == 1:
+            # As if an earlier attempt stopped right after landing these rows.
+            whs.write_month_partitions(rows, f"{target}/{incremental.LANDING}", "batch_id")
+        incremental.apply_batches(spark, src, target, rows, list(range(lo, hi + 1)))
     got = spark.read.parquet(f"{target}/fact_encounters").select(*jobs.fx.FACT_COLUMNS)
     rebuilt = target + "-rebuilt"
     whs.write_warehouse(spark, {**src, "encounters": enc.where("batch_id <= 2600")}, rebuilt)
