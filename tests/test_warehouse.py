@@ -234,3 +234,20 @@ def test_seeding_job_and_rerun_of_the_build(spark, small):
     again = whs.write_warehouse(spark, src, target)
     for name, rows in snapshot.items():
         assert sorted(map(tuple, again[name].drop(*whs.AUDIT_COLUMNS).collect()), key=str) == rows, name
+
+
+def test_cohort_rules_on_built_rows(spark):
+    # Made-up diagnosis catalog, bridge and fact rows.
+    wh = {
+        "dim_diagnosis": spark.createDataFrame([(1, " a01.1 "), (2, "B02"), (3, "A01.1")], "diagnosis_key int, icd10_code string"),
+        "bridge_encounter_diagnoses": spark.createDataFrame(
+            [(10, 1), (10, 2), (11, 3), (11, 2), (12, 2), (13, 1)], "encounter_key long, diagnosis_key int"),
+        "fact_encounters": spark.createDataFrame(
+            [(10, 10, 5, 20240101), (11, 11, -1, 20240102), (12, 12, 6, 20240103), (13, 13, 7, 20240104)],
+            "encounter_key long, encounter_id long, patient_id long, date_key int"),
+    }
+    got = sorted(r[0] for r in rp.diagnosis_cohort(wh, ["A01.1 ", "b02", "B02"]).collect())
+    assert got == [10, 11]
+    assert rp.diagnosis_cohort(wh, ["A01.1", "Z99"]).count() == 0
+    with pytest.raises(ValueError):
+        rp.diagnosis_cohort(wh, [])
