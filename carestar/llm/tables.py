@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestar.session import new_work_dir
 
@@ -21,3 +22,11 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_text(documents: DataFrame, text: Column) -> DataFrame:
+    """The same columns with ``text`` replaced, and ``n_chars`` counted anew where the table has it."""
+    changed = documents.withColumn("text", text)
+    if "n_chars" in documents.columns:
+        changed = changed.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
+    return changed
