@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.llm.tables import read_table, store
@@ -168,6 +168,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
         F.when(F.col("found"), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """One document of each group of near-duplicates, in its columns: the one with the smallest ``doc_id``.
+
+    Rows that share an id but not their text are different documents; of repeated rows one stays.
+    """
+    own = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    found = near_duplicates(documents.select(own.alias("doc_id"), "text"), shingle_words, radius)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_own"))
+    rows = documents.withColumn("_own", own).join(kept, "_own", "left_semi")
+    place = F.row_number().over(Window.partitionBy("_own").orderBy("_own"))
+    return rows.withColumn("_place", place).where("_place = 1").select(*[F.col(f"`{c}`") for c in documents.columns])
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, folder, "documents"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ WORD = re.compile(r"\w+")
 MEMO_WORDS = 400_000
 #: Slope and middle of the curve before any document is seen, and how strongly they hold.
 PRIOR = (2.0, 4.0)
-PULL = 1e-4
+PULL = 0.01
 
 
 def grams(word: str, order: int = ORDER) -> Iterator[str]:
@@ -109,22 +109,29 @@ class Classifier:
 
 
 def fit_curve(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of the logistic curve from ratio to label, both classes weighing the same.
+    """Slope and middle of the logistic curve from ratio to label.
 
     A weak pull towards ``PRIOR`` keeps the curve finite where the classes don't overlap.
     """
     slope, middle = PRIOR
-    weights = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
+    weights = np.full(len(toxic), 1 / max(1, len(toxic)))
     start = np.array([slope, -slope * middle])
     inputs, found = np.stack([ratios, np.ones(len(ratios))], 1), start
+
+    def loss(at: np.ndarray) -> float:
+        margin = np.where(toxic, 1, -1) * (inputs @ at)
+        return weights @ np.logaddexp(0, -margin) + PULL / 2 * ((at - start) ** 2).sum()
+
     for _ in range(100):
         chance = 1 / (1 + np.exp(-np.clip(inputs @ found, -50, 50)))
         slant = inputs.T @ (weights * (chance - toxic)) + PULL * (found - start)
         bend = (inputs * (weights * chance * (1 - chance))[:, None]).T @ inputs + PULL * np.eye(2)
         step = np.linalg.solve(bend, slant)
-        found = found - step
-        if np.abs(step).max() < 1e-9:
+        while np.abs(step).max() > 1e-9 and loss(found - step) > loss(found):
+            step = step / 2
+        if np.abs(step).max() <= 1e-9:
             break
+        found = found - step
     return (float(found[0]), float(-found[1] / found[0])) if found[0] > 0 else PRIOR
 
 
@@ -148,19 +155,20 @@ def train(documents: DataFrame, labels: DataFrame, max_training: int = MAX_TRAIN
              .join(F.broadcast(chosen), "doc_id").select("toxic", (F.col("place") % 4 == 0).alias("tuning"), "text"))
     texts = store(texts, "toxicity-sample")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = {True: Counter(), False: Counter()}
         for batch in batches:
-            for toxic, text in zip(batch["toxic"], batch["text"], strict=True):
+            for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 words[toxic].update(WORD.findall((text or "").lower()))
         for toxic, found in words.items():
             counts = Counter()
             for word, n in found.items():
                 for gram in grams(word):
                     counts[gram] += n
-            yield pd.DataFrame({"toxic": toxic, "gram": list(counts), "n": list(counts.values())})
+            yield pa.RecordBatch.from_pydict({"toxic": pa.array([toxic] * len(counts), pa.bool_()), "gram": pa.array(counts, pa.string()),
+                                              "n": pa.array(counts.values(), pa.int64())})
 
-    counted = (texts.where("not tuning").mapInPandas(count, "toxic boolean, gram string, n long")
+    counted = (texts.where("not tuning").mapInArrow(count, "toxic boolean, gram string, n long")
                .groupBy("gram").agg(*[F.sum(F.when(F.col("toxic") == kind, F.col("n"))).alias(name)
                                       for kind, name in ((True, "toxic"), (False, "ordinary"))]).toPandas())
     toxic, ordinary = (Counter({g: int(n) for g, n in zip(counted["gram"], counted[name], strict=True) if n > 0})
