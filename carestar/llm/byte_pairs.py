@@ -16,7 +16,7 @@ import pyarrow as pa
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 NO_MERGE = np.int32(2**31 - 1)
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 TABLES = [(20, np.uint64(0x9E3779B97F4A7C15)), (18, np.uint64(0xC2B2AE3D27D4EB4F)), (16, np.uint64(0x165667B19E3779F9))]
 
 # Characters with Unicode's White_Space property.

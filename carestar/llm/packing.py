@@ -18,7 +18,7 @@ from carestar.llm.tables import read_table
 
 WINDOW = 2048
 END_ID = 1
-GROUP_TOKENS = 16_000_000
+GROUP_TOKENS = 4_000_000
 ROUNDS = 200
 
 

@@ -21,7 +21,7 @@ DISCOUNT = 0.75
 MAX_TRAINING = 10_000
 THRESHOLD = 0.7
 WORD = re.compile(r"\w+")
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 #: Slope and middle of the curve before any document is seen, and how strongly they hold.
 PRIOR = (2.0, 4.0)
 PULL = 0.01
