@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions.expressions import UNKNOWN_KEY
+from carestar.operators.keys import join_spread
 
 DIAGNOSIS_BRIDGE_COLUMNS = ["encounter_key", "diagnosis_id", "diagnosis_sequence", "diagnosis_group_key",
                             "present_on_admission"]
@@ -53,8 +54,8 @@ def build_procedure_bridge(staged_px: DataFrame, staged_encounters: DataFrame, d
     performers = dim_provider.where(F.col("provider_key") != UNKNOWN_KEY).select(
         F.col("provider_id").alias("_perf_id"), F.col("provider_key").alias("_perf_key"))
     lines = (staged_px.join(staged_encounters.select("encounter_id"), "encounter_id", "left_semi")
-             .join(procs, F.col("procedure_id") == F.col("_id"), "left")
-             .join(performers, F.col("performing_provider_id") == F.col("_perf_id"), "left"))
+             .join(procs, F.col("procedure_id") == F.col("_id"), "left"))
+    lines = join_spread(lines, performers, "performing_provider_id", "_perf_id", "encounter_id")
     lines = lines.select(
         F.col("encounter_id").alias("encounter_key"),
         F.coalesce("procedure_key", F.lit(UNKNOWN_KEY)).alias("procedure_key"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar.functions.expressions import UNKNOWN_KEY, date_key, month_key, seconds_between
-from carestar.operators.keys import HOT_KEY_ROWS, lookup_split_hot
+from carestar.operators.keys import join_spread
 from carestar.operators.timeline import TIMELINE_COLUMNS, patient_timeline
 
 MONEY = T.DecimalType(12, 2)
@@ -85,15 +85,13 @@ def length_of_stay(staged_encounters: DataFrame) -> DataFrame:
 
 
 def build_fact(staged_encounters: DataFrame, staged_patients: DataFrame, staged_dx: DataFrame,
-               staged_px: DataFrame, staged_claims: DataFrame, dims: dict[str, DataFrame],
-               hot_provider_rows: int = HOT_KEY_ROWS) -> DataFrame:
+               staged_px: DataFrame, staged_claims: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The stored encounter fact: natural ids, surrogate keys, measures and timeline.
 
     Catalog dimensions are broadcast. The patient and provider dimensions grow
     with the data and are joined by key (adaptive execution broadcasts them
-    when they are measured small). Providers with ``hot_provider_rows`` or more
-    encounters are split off and joined by a bounded broadcast, so one
-    provider with a large share of the encounters is not one task.
+    when they are measured small). The encounters of one provider, and those
+    without one, are spread over several tasks.
     """
     enc = staged_encounters
     dx_counts = staged_dx.groupBy("encounter_id").agg(F.count(F.lit(1)).cast("int").alias("diagnosis_count"))
@@ -120,7 +118,7 @@ def build_fact(staged_encounters: DataFrame, staged_patients: DataFrame, staged_
         F.col("diagnosis_id").alias("_dx_id"), F.col("diagnosis_key").alias("_dx_key")).where(F.col("_dx_key") != UNKNOWN_KEY))
 
     f = f.join(dim_patient.withColumnRenamed("patient_id", "_pat_id"), F.col("patient_id") == F.col("_pat_id"), "left")
-    f = lookup_split_hot(f, dim_provider, "provider_id", "_prov_id", counts_from=enc, hot_rows=hot_provider_rows)
+    f = join_spread(f, dim_provider, "provider_id", "_prov_id", "encounter_id")
     f = (f.join(dim_department, F.col("department_id") == F.col("_dept_id"), "left")
          .join(dim_type, F.col("encounter_type") == F.col("_type"), "left")
          .join(dim_dx, F.col("_primary_raw") == F.col("_dx_id"), "left"))

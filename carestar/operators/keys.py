@@ -63,51 +63,24 @@ def assign_keys(members: DataFrame, id_col: str, key_col: str,
     return out
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, on: str, key_col: str, out: str | None = None,
-               dim_on: str | None = None, small: bool = False) -> DataFrame:
-    """Swap a natural id for the dimension's surrogate key; NULL or unmatched gives -1.
-
-    ``small`` marks a dimension of fixed size (a catalog), which is broadcast;
-    growing dimensions are left to adaptive execution, which broadcasts them
-    only when their measured size is under the threshold.
-    """
-    dim_on = dim_on or on
-    out = out or key_col
-    keys = dim.select(F.col(dim_on).alias("_lk_id"), F.col(key_col).alias("_lk_key"))
-    if small:
-        keys = F.broadcast(keys)
-    joined = df.join(keys, df[on] == keys["_lk_id"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("_lk_key"), F.lit(UNKNOWN_KEY))).drop("_lk_id", "_lk_key")
-
-
 def insert_missing(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """``target`` plus those ``rows`` whose key is absent from it (insert-ignore)."""
     fresh = rows.join(target.select(*keys), keys, "left_anti")
     return target.unionByName(fresh.select(*target.columns))
 
 
-HOT_KEY_ROWS = 5_000_000
-MAX_HOT_KEYS = 32
+SALTS = 16
 
 
-def lookup_split_hot(df: DataFrame, dim: DataFrame, on: str, dim_on: str, counts_from: DataFrame | None = None,
-                     hot_rows: int = HOT_KEY_ROWS, max_hot: int = MAX_HOT_KEYS) -> DataFrame:
-    """Left join ``df`` to ``dim`` (unique on ``dim_on``), splitting off hot keys.
+def join_spread(df: DataFrame, members: DataFrame, on: str, members_on: str, spread_by: str,
+                how: str = "left") -> DataFrame:
+    """Join ``df`` to ``members`` (unique on ``members_on``) with every key spread over several tasks.
 
-    Keys holding at least ``hot_rows`` rows of ``df`` (at most ``max_hot`` of
-    them, so the broadcast side is bounded) are joined against a broadcast of
-    just their dimension rows; every other row takes the ordinary shuffled
-    join. A key carrying a large share of the rows therefore never lands in
-    one task. ``counts_from`` may name a narrower source of the same keys to
-    count.
+    The narrow member rows are repeated once for each salt, and each row of ``df`` gets a
+    salt from its own id ``spread_by``. So neither a key that holds a large share of the
+    rows nor the rows without a key end in one task, whatever the size of the tables.
     """
-    source = (counts_from if counts_from is not None else df).select(F.col(on).alias("_hk"))
-    hot = [r[0] for r in source.where(F.col("_hk").isNotNull()).groupBy("_hk").count()
-           .where(F.col("count") >= hot_rows).orderBy(F.col("count").desc()).limit(max_hot).collect()]
-    cond = df[on] == dim[dim_on]
-    if not hot:
-        return df.join(dim, cond, "left")
-    is_hot = F.col(on).isin(hot)
-    hot_part = df.where(is_hot).join(F.broadcast(dim.where(F.col(dim_on).isin(hot))), cond, "left")
-    cold_part = df.where(~is_hot | F.col(on).isNull()).join(dim, cond, "left")
-    return hot_part.unionByName(cold_part)
+    members = members.withColumn("_member_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
+    same = (salted[on] == members[members_on]) & (F.col("_salt") == F.col("_member_salt"))
+    return salted.join(members, same, how).drop("_salt", "_member_salt")

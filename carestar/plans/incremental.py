@@ -46,7 +46,7 @@ def start_warehouse(spark: SparkSession, src: dict[str, DataFrame], target: str,
     """Full build from ``src`` plus the landing table and the record of batches."""
     whs.write_warehouse(spark, src, target, batch_id=None, load_time=load_time)
     enc = src["encounters"]
-    enc.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(_path(target, LANDING))
+    enc.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(_path(target, LANDING))
     enc.select("batch_id").distinct().write.mode("overwrite").parquet(_path(target, APPLIED))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar.functions.expressions import UNKNOWN_KEY, decimal_mean, percent, trimmed
+from carestar.operators.keys import join_spread
 from carestar.operators.timeline import INPATIENT, readmission_pairs
 
 DEFAULT_STATUSES = ("Paid", "Processing")
@@ -25,10 +26,11 @@ def _year_bounds(year: int):
 
 def _with_specialty(staged_encounters: DataFrame, staged_providers: DataFrame, specialties: DataFrame) -> DataFrame:
     """Encounters whose provider's current specialty is in the catalog, with its trimmed name."""
-    prov = staged_providers.select("provider_id", F.col("specialty_id").alias("_sid"))
+    prov = staged_providers.select(F.col("provider_id").alias("_prov_id"), F.col("specialty_id").alias("_sid"))
     spec = F.broadcast(specialties.select(F.col("specialty_id").alias("_sid"),
                                           trimmed("specialty_name").alias("specialty_name")))
-    return staged_encounters.join(prov, "provider_id").join(spec, "_sid")
+    found = join_spread(staged_encounters, prov, "provider_id", "_prov_id", "encounter_id", "inner")
+    return found.drop("_prov_id").join(spec, "_sid")
 
 
 def oltp_monthly_encounters(staged_encounters, staged_providers, specialties, year: int = 2020) -> DataFrame:

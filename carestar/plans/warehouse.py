@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from carestar.operators import staging as st
 from carestar.operators.bridges import build_diagnosis_bridge, build_procedure_bridge
 from carestar.operators.dimensions import (
+    CALENDAR_END, CALENDAR_START,
     build_dim_date, build_dim_department, build_dim_diagnosis, build_dim_encounter_type, build_dim_patient,
     build_dim_procedure, build_dim_provider, build_dim_specialty,
 )
@@ -79,10 +80,11 @@ def store(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
 
 
 def build_dimensions(spark: SparkSession, src: dict[str, DataFrame], staged: dict[str, DataFrame],
-                     as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+                     as_of: str = DEFAULT_AS_OF,
+                     calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END)) -> dict[str, DataFrame]:
     """The eight dimensions; their keys are numbered concurrently."""
     dims = run_concurrently({
-        "dim_date": lambda: build_dim_date(spark, src["holiday_calendar"]),
+        "dim_date": lambda: build_dim_date(spark, src["holiday_calendar"], *calendar),
         "dim_patient": lambda: build_dim_patient(staged["patients"], as_of),
         "dim_specialty": lambda: build_dim_specialty(src["specialties"]),
         "dim_department": lambda: build_dim_department(src["departments"]),
@@ -120,19 +122,31 @@ SUMMARY_LAYOUT = {"fact_encounters_monthly_summary": (["date_key"], ["specialty_
 STAGED_LAYOUT = {"encounters": (["month_key"], ["encounter_id"])}
 
 
+def check_calendar(encounters: DataFrame, calendar: tuple[str, str]) -> None:
+    """Raise an error if admissions lie outside the calendar."""
+    first, last = encounters.agg(F.min("encounter_date"), F.max("encounter_date")).first()
+    if first and (first.date().isoformat() < calendar[0] or last.date().isoformat() > calendar[1]):
+        raise ValueError(f"admissions run from {first.date()} to {last.date()}, the calendar from {calendar[0]} to "
+                         f"{calendar[1]}; pass a calendar that covers them")
+
+
 def write_warehouse(spark: SparkSession, src: dict[str, DataFrame], target: str, as_of: str = DEFAULT_AS_OF,
-                    batch_id: int | None = 1, load_time=None) -> dict[str, DataFrame]:
+                    batch_id: int | None = 1, load_time=None,
+                    calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END)) -> dict[str, DataFrame]:
     """Stage the sources and write all twelve tables under ``target``.
 
     Order: staged extracts, then dimensions (unknown members seeded), then
     the fact partitioned by admission month and the bridges, then the monthly
     summary from the stored fact. Every table is replaced, so a rerun (also
-    after a stop part way) rewrites the same tables.
+    after a stop part way) rewrites the same tables. ``calendar`` names the
+    first and last day of the date dimension; admissions outside it are an error,
+    since reports would leave them out.
     """
     tables = stage_sources(src)
     tables["encounters"] = tables["encounters"].withColumn("month_key", month_key("encounter_date"))
     staged = store(spark, tables, f"{target}/staging", STAGED_LAYOUT)
-    dims = store(spark, build_dimensions(spark, src, staged, as_of), target)
+    check_calendar(staged["encounters"], calendar)
+    dims = store(spark, build_dimensions(spark, src, staged, as_of, calendar), target)
     facts = build_facts(staged, dims)
     facts["fact_encounters"] = with_audit(facts["fact_encounters"], batch_id, load_time)
     facts = store(spark, facts, target, FACT_LAYOUT)
@@ -199,7 +213,7 @@ def seed_dimensions(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def write_month_partitions(df: DataFrame, path: str, column: str = "month_key") -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (df.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 
@@ -219,20 +233,40 @@ def rewrite_fact_month(spark: SparkSession, fact: DataFrame, path: str, month: i
     rows.write.mode("overwrite").parquet(f"{path}/month_key={month}")
 
 
+def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def archive_months(spark: SparkSession, active_path: str, archive_path: str, cutoff: int) -> list[int]:
     """Move the months before ``cutoff`` (``yyyyMM``) from the active fact to the archive.
 
-    The months are first written to the archive (replacing those partitions
-    there, so a repeat is harmless), then their active partitions are
-    overwritten empty. Returns the months moved; a second run moves none.
+    The months are first merged into the archive by encounter: a row that comes late, or
+    anew after a correction, replaces the archived one, wherever that lies, and all others
+    stay. Then their active partitions are overwritten empty. Returns the months moved; a
+    second run moves none.
     """
     active = spark.read.parquet(active_path)
     old = active.where(F.col("month_key") < cutoff)
     months = sorted(r[0] for r in old.select("month_key").distinct().collect())
     if not months:
         return []
-    write_month_partitions(old.checkpoint(), archive_path)
-    schema = active.drop("month_key").schema
+    old, schema, emptied = old.checkpoint(), active.drop("month_key").schema, []
+    held = read_existing(spark, archive_path)
+    if held is not None:
+        moved = old.select("encounter_id")
+        again = {r[0] for r in held.join(moved, "encounter_id", "left_semi").select("month_key").distinct().collect()}
+        kept = held.where(F.col("month_key").isin([*again, *months])).join(moved, "encounter_id", "left_anti")
+        old = old.unionByName(kept.select(*old.columns)).checkpoint()
+        emptied = again - {r[0] for r in old.select("month_key").distinct().collect()}
+    write_month_partitions(old, archive_path)
+    for m in sorted(emptied):
+        clear_partition(spark, archive_path, "month_key", m, schema)
     for m in months:
         clear_partition(spark, active_path, "month_key", m, schema)
     return months
@@ -242,12 +276,9 @@ def store_report(spark: SparkSession, active_path: str, archive_path: str) -> Da
     """Rows per month in each store: ``month_key, store, row_count``."""
     parts = []
     for store_name, path in (("archive", archive_path), ("active", active_path)):
-        try:
-            df = spark.read.parquet(path)
-        except AnalysisException as err:
-            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                continue
-            raise
+        df = read_existing(spark, path)
+        if df is None:
+            continue
         parts.append(df.groupBy("month_key").agg(F.count(F.lit(1)).alias("row_count"))
                      .select("month_key", F.lit(store_name).alias("store"), "row_count"))
     out = parts[0]

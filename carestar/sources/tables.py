@@ -21,12 +21,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_within: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``.
 
-    With ``partition_by`` rows are first hash-partitioned on those columns so
-    each output folder is written by few tasks instead of every task writing a
-    small file into every folder.
+    With ``partition_by`` rows are first gathered by those columns, so that not every
+    task writes a small file into every folder. A folder of more than the advisory
+    partition size is shared out over several tasks, each with a file of its own.
     """
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
         if sort_within:
             df = df.sortWithinPartitions(*partition_by, *sort_within)
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)

@@ -65,7 +65,7 @@ def upsert_current(batch: DataFrame, table_path: str, versions_path: str, bucket
                .withColumn("bucket", _bucket(buckets))
                .select(*ENCOUNTER_COLUMNS, "bucket")).checkpoint()
     for df, path in ((versions, versions_path), (current, table_path)):
-        (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(path))
 
 

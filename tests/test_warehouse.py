@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar.operators import quality as q
+from carestar.operators.keys import join_spread
 from carestar.operators.scd import scd0_load, scd1_merge, scd2_history, stamp_audit
 from carestar.plans import aggregates as agg
 from carestar.plans import incremental, jobs
@@ -185,16 +186,57 @@ def test_encounter_summary_keeps_every_fact_row(wh):
     assert view.where("claim_amount = 0 and allowed_rate_pct is not null").count() == 0
 
 
-def test_hot_provider_split_gives_the_same_fact(wh):
-    from carestar.operators.facts import FACT_COLUMNS, build_fact
-    staged = {name: wh[f"staged_{name}"] for name in whs.STAGED_TABLES}
-    dims = {name: wh[name] for name in whs.DIMENSIONS}
-    args = (staged["encounters"], staged["patients"], staged["diagnoses"], staged["procedures"], staged["claims"], dims)
-    plain = build_fact(*args).select(*FACT_COLUMNS, "provider_key", "specialty_key")
-    split = build_fact(*args, hot_provider_rows=20).select(*FACT_COLUMNS, "provider_key", "specialty_key")
-    assert diff_rows(split.collect(), plain.collect()) == []
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "Union" in plan
+def test_join_spread_with_a_dominant_key_and_missing_ones(spark):
+    rows = spark.createDataFrame([(i, 7 if i % 2 else None if i % 4 else i) for i in range(400)], "row long, k int")
+    members = spark.createDataFrame([(7, "seven"), (8, "eight")], "member int, name string")
+    plain = rows.join(members, rows.k == members.member, "left")
+    spread = join_spread(rows, members, "k", "member", "row")
+    assert diff_rows(spread.select(plain.columns).collect(), plain.collect()) == []
+    inner = join_spread(rows, members, "k", "member", "row", "inner")
+    assert inner.count() == plain.where("name is not null").count()
+
+
+def test_large_months_are_written_by_several_tasks(spark):
+    path = f"{new_work_dir(spark, 'rebalance-test')}/months"
+    rows = spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit(202001).alias("month_key"))
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1MB")
+    try:
+        whs.write_table(rows.repartition(8), path, ["month_key"], ["id"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 200_000 and stored.select(F.input_file_name()).distinct().count() > 3
+
+
+def test_late_rows_join_the_archived_months(spark):
+    folder = new_work_dir(spark, "archive-merge-test")
+    active, archive = f"{folder}/active", f"{folder}/archive"
+    schema = "encounter_id long, v string, month_key int"
+    whs.write_month_partitions(spark.createDataFrame([(1, "a", 202001), (2, "b", 202001), (3, "c", 202002), (4, "d", 202101)], schema), active)
+    assert whs.archive_months(spark, active, archive, 202101) == [202001, 202002]
+    # Made-up late rows: one new, one corrected, and one that moved to another month.
+    whs.write_month_partitions(spark.createDataFrame([(9, "late", 202001), (2, "new", 202001), (3, "moved", 202001)], schema), active)
+    assert whs.archive_months(spark, active, archive, 202101) == [202001]
+    rows = sorted(tuple(r) for r in spark.read.parquet(archive).select("encounter_id", "v", "month_key").collect())
+    assert rows == [(1, "a", 202001), (2, "new", 202001), (3, "moved", 202001), (9, "late", 202001)]
+    assert [r[0] for r in spark.read.parquet(active).select("encounter_id").collect()] == [4]
+
+
+def test_admissions_outside_the_calendar_are_an_error(spark):
+    visits = spark.sql("select timestamp_ntz'2026-02-03 10:00' encounter_date")
+    with pytest.raises(ValueError, match="2026-02-03"):
+        whs.check_calendar(visits, ("2018-01-01", "2025-12-31"))
+    whs.check_calendar(visits, ("2018-01-01", "2026-12-31"))
+
+
+def test_financial_means_are_not_rounded(spark, wh):
+    from carestar.plans.views import vw_financial_summary
+    fact = wh["fact_encounters"].limit(1)
+    amounts = spark.sql("select cast(v as decimal(12,2)) claim_amount from values (411.50), (411.60), (411.60) t(v)")
+    rows = fact.drop("claim_amount").crossJoin(amounts)
+    mean = vw_financial_summary(wh | {"fact_encounters": rows}).first()["avg_claim_amount"]
+    assert mean == 1234.70 / 3
 
 
 def test_approximate_patients_within_bounds(spark, wh):
