@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 
 from carestar.llm.tables import read_table, store
 
-ORDER = 6
+ORDER = 8
 DISCOUNT = 0.75
 MAX_TRAINING = 10_000
 THRESHOLD = 0.7
 WORD = re.compile(r"\w+")
 MEMO_WORDS = 150_000
+#: Log-likelihood ratio up to which a word is no evidence: rare ordinary words reach it by chance.
+NOISE = 3.0
+#: Keeps the logarithm of a text's evidence finite where it has none.
+FLOOR = 0.1
 #: Slope and middle of the curve before any document is seen, and how strongly they hold.
-PRIOR = (2.0, 4.0)
+PRIOR = (3.0, -0.5)
 PULL = 0.01
 
 
@@ -54,7 +58,7 @@ class Side:
 
 
 class WordModel(dict):
-    """Length-normalised log-likelihood ratio, toxic to ordinary, of each word.
+    """Log-likelihood ratio, toxic to ordinary, of each word, as far as it exceeds ``NOISE``.
 
     Both classes discount their own n-gram counts and back off to one distribution of shorter
     n-grams that they share. For an n-gram that neither class has, the shared part cancels
@@ -81,31 +85,36 @@ class WordModel(dict):
             self.ratios[gram] = math.log(left.probability(gram, value) / right.probability(gram, value))
 
     def __missing__(self, word: str) -> float:
-        """Rates a new word; the evidence of its letters grows with the root of their number."""
+        """Rates a new word by its letters."""
         total = 0.0
         for gram in grams(word):
             found = self.ratios.get(gram)
             total += self.backoffs.get(gram[:-1], 0.0) if found is None else found
-        self[word] = value = total / math.sqrt(len(word) + 1)
+        self[word] = value = max(0.0, total - NOISE)
         return value
 
-    def worst(self, text: str | None) -> float:
-        """The ratio of the word that speaks most for a toxic text; 0 without words."""
+    def evidence(self, text: str | None) -> float:
+        """Logarithm of a text's ratio, normalised by the root of its number of words.
+
+        So one odd word in a long text says little, and the same share of toxic words says
+        more the longer the text is.
+        """
         if len(self) > MEMO_WORDS:
             self.clear()
-        return max(map(self.__getitem__, set(WORD.findall((text or "").lower()))), default=0.0)
+        words = WORD.findall((text or "").lower())
+        return math.log(FLOOR + sum(map(self.__getitem__, words)) / math.sqrt(max(1, len(words))))
 
 
 @dataclass
 class Classifier:
-    """A word model and the curve from its ratio to a probability."""
+    """A word model and the curve from a text's evidence to a probability."""
 
     words: WordModel
     slope: float
     middle: float
 
     def score(self, text: str | None) -> float:
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * (self.words.worst(text) - self.middle)))))
+        return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * (self.words.evidence(text) - self.middle)))))
 
 
 def fit_curve(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -177,7 +186,7 @@ def train(documents: DataFrame, labels: DataFrame, max_training: int = MAX_TRAIN
         return None
     words = WordModel(toxic, ordinary)
     shared = documents.sparkSession.sparkContext.broadcast(words)
-    rate = F.pandas_udf(lambda texts: texts.map(shared.value.worst).astype("float64"), "double")
+    rate = F.pandas_udf(lambda texts: texts.map(shared.value.evidence).astype("float64"), "double")
     tuning = texts.where("tuning").select("toxic", rate("text").alias("ratio")).toPandas()
     return Classifier(words, *fit_curve(tuning["ratio"].to_numpy(float), tuning["toxic"].to_numpy(bool)))
 
