@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carestar.llm.tables import read_table, store
 
-ORDER = 8
+ORDER = 6
 DISCOUNT = 0.75
 MAX_TRAINING = 10_000
 THRESHOLD = 0.7
@@ -68,7 +68,8 @@ class WordModel(dict):
     def __init__(self, toxic: Counter, ordinary: Counter):
         super().__init__()
         left, right = Side(toxic), Side(ordinary)
-        endings = Counter(gram[i:] for gram in toxic | ordinary for i in range(1, len(gram)))
+        known = {*toxic, *ordinary}
+        endings = Counter(gram[i:] for gram in known for i in range(1, len(gram)))
         shared = Side(endings)
 
         def lower(gram: str) -> float:
@@ -80,7 +81,7 @@ class WordModel(dict):
 
         self.backoffs = {h: math.log(left.backoff(h) / right.backoff(h)) for h in {*left.totals, *right.totals}}
         self.ratios = {}
-        for gram in toxic | ordinary:
+        for gram in known:
             value = lower(gram)
             self.ratios[gram] = math.log(left.probability(gram, value) / right.probability(gram, value))
 
