@@ -2,7 +2,8 @@
 
 A batch brings new encounter rows: new encounters, later versions (an open
 stay discharged, a corrected type or provider) and late rows that may be
-older than a version already loaded. The load
+older than a version already loaded. Patients and providers may be new or
+changed, and claims and links may come late. The load
 
 1. appends the rows to the landing table (partitioned by batch, so a repeat
    replaces the same partition instead of adding copies);
@@ -13,7 +14,9 @@ older than a version already loaded. The load
    flags of that patient's later visits;
 4. rewrites only the month partitions of the fact and the summary that
    gained or lost rows, and replaces the bridge rows of touched encounters;
-5. records the batch ids last, so a load stopped part way is simply applied
+5. merges new and changed patients and providers into their dimensions, where
+   members keep their keys, and treats encounters that depend on them as touched;
+6. records the batch ids last, so a load stopped part way is simply applied
    again and a batch already recorded is skipped.
 
 Results that overwrite a table they were computed from are checkpointed
@@ -22,14 +25,17 @@ first, which cuts the lineage to the old files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.functions.expressions import month_key
 from carestar.operators import staging as st
 from carestar.operators.bridges import build_diagnosis_bridge, build_procedure_bridge
-from carestar.operators.facts import STORED_FACT_COLUMNS, build_fact
-from carestar.operators.scd import stamp_audit
+from carestar.operators.dimensions import patient_attributes, provider_attributes
+from carestar.operators.facts import FACT_COLUMNS, STORED_FACT_COLUMNS, build_fact
+from carestar.operators.scd import scd1_merge, stamp_audit
 from carestar.plans import warehouse as whs
 from carestar.plans.aggregates import monthly_summary
 from carestar.session import shared_dir
@@ -72,12 +78,27 @@ def _replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column:
         whs.clear_partition(spark, path, column, v, schema)
 
 
+def merge_members(spark: SparkSession, target: str, patients: DataFrame, providers: DataFrame, as_of: str) -> None:
+    """Merge changed staged ``patients`` and ``providers`` into their dimensions; keys stay."""
+    dims = {name: spark.read.parquet(_path(target, name)) for name in whs.DIMENSIONS}
+    for changed, name, attributes in (
+            (patients, "patient", lambda df: patient_attributes(df, as_of)),
+            (providers, "provider", lambda df: provider_attributes(df, dims["dim_specialty"], dims["dim_department"]))):
+        dim, key = dims[f"dim_{name}"], f"{name}_key"
+        if not changed.isEmpty():
+            updates = attributes(changed).select(*[c for c in dim.columns if c != key])
+            _replace(scd1_merge(dim, updates, f"{name}_id", key), _path(target, f"dim_{name}"))
+
+
 def apply_batches(spark: SparkSession, src: dict[str, DataFrame], target: str, rows: DataFrame,
-                  batch_ids: list[int], load_time=None) -> list[int]:
+                  batch_ids: list[int], load_time=None, late: DataFrame | None = None,
+                  as_of: str = whs.DEFAULT_AS_OF) -> list[int]:
     """Apply the encounter ``rows`` of ``batch_ids`` to the warehouse at ``target``.
 
-    ``src`` holds the other extracts (whole). Batches already recorded are
-    skipped; returns the batch ids applied now.
+    ``src`` holds the other extracts (whole). ``late`` lists in ``encounter_id`` the
+    encounters that got claims, diagnosis links or procedure lines since the last load
+    without being in ``rows``. Ages in the patient dimension are those at ``as_of``. Batches
+    already recorded are skipped; returns the batch ids applied now.
     """
     shared_dir(spark)
     done = {r[0] for r in applied_batches(spark, target).collect()}
@@ -94,18 +115,30 @@ def apply_batches(spark: SparkSession, src: dict[str, DataFrame], target: str, r
         df.write.mode("overwrite").parquet(f"{work}/{name}")
         return lambda: spark.read.parquet(f"{work}/{name}")
 
-    touched_ids = frozen(rows.select("encounter_id").distinct(), "touched")
+    stage_dir = f"{target}/staging"
+    old_staged = spark.read.parquet(f"{stage_dir}/encounters")
+    # The staged members are replaced at the end, so a load that is repeated after a stop finds the same changes.
+    changed, members = {}, {}
+    for name, fresh in (("patients", st.stage_patients(src["patients"])), ("providers", st.stage_providers(src["providers"]))):
+        stored = spark.read.parquet(f"{stage_dir}/{name}")
+        changed[name] = frozen(fresh.select(*stored.columns).subtract(stored), f"changed_{name}")()
+        members[name] = stored.join(changed[name], name[:-1] + "_id", "left_anti").unionByName(changed[name])
+    merge_members(spark, target, changed["patients"], changed["providers"], as_of)
+
+    moved = changed["providers"].select("provider_id")
+    performed = spark.read.parquet(f"{stage_dir}/procedures").withColumnRenamed("performing_provider_id", "provider_id")
+    ids = [rows, old_staged.join(moved, "provider_id", "left_semi"), performed.join(moved, "provider_id", "left_semi")]
+    touched_ids = frozen(reduce(DataFrame.union, [df.select("encounter_id") for df in ids + ([late] if late is not None else [])])
+                         .distinct(), "touched")
     touched = touched_ids()
     landed = spark.read.parquet(landing).select(*src["encounters"].columns)
     touched_rows = landed.join(touched, "encounter_id", "left_semi")
     staged_touched = (st.stage_encounters(touched_rows)
                       .withColumn("month_key", month_key("encounter_date")).checkpoint())
 
-    stage_dir = f"{target}/staging"
-    old_staged = spark.read.parquet(f"{stage_dir}/encounters")
     old_touched = old_staged.join(touched, "encounter_id", "left_semi")
     patients_touched = frozen(staged_touched.select("patient_id").union(old_touched.select("patient_id"))
-                              .distinct(), "patients")()
+                              .union(changed["patients"].select("patient_id")).distinct(), "patients")()
     stage_months = sorted({r[0] for r in staged_touched.select("month_key")
                            .union(old_touched.select("month_key")).distinct().collect()})
     kept = old_staged.where(F.col("month_key").isin(stage_months)).join(touched, "encounter_id", "left_anti")
@@ -119,7 +152,7 @@ def apply_batches(spark: SparkSession, src: dict[str, DataFrame], target: str, r
     new_px = st.stage_encounter_procedures(src["encounter_procedures"].join(touched, "encounter_id", "left_semi"),
                                            staged_touched)
     new_claims, _ = st.split_billing(src["billing"].join(touched, "encounter_id", "left_semi"), touched_rows)
-    staged = {"encounters": staged_enc, "patients": spark.read.parquet(f"{stage_dir}/patients")}
+    staged = {"encounters": staged_enc, "patients": members["patients"]}
     for name, fresh in (("diagnoses", new_dx), ("procedures", new_px), ("claims", new_claims)):
         old = spark.read.parquet(f"{stage_dir}/{name}")
         staged[name] = _replace(old.join(touched, "encounter_id", "left_anti").unionByName(fresh.select(*old.columns)),
@@ -140,7 +173,6 @@ def apply_batches(spark: SparkSession, src: dict[str, DataFrame], target: str, r
     fact_path = _path(target, "fact_encounters")
     fact = wh["fact_encounters"]
     previous = fact.join(affected_keys(), "encounter_key", "left_semi")
-    from carestar.operators.facts import FACT_COLUMNS
     stamped = stamp_audit(previous, rebuilt, "encounter_id", FACT_COLUMNS, todo[-1], load_time or F.current_timestamp())
     stamped = stamped.select(*STORED_FACT_COLUMNS, *whs.AUDIT_COLUMNS).checkpoint()
     months = sorted({r[0] for r in previous.select("month_key").union(stamped.select("month_key")).distinct().collect()})
@@ -161,5 +193,8 @@ def apply_batches(spark: SparkSession, src: dict[str, DataFrame], target: str, r
     summary = monthly_summary(new_fact.where(F.col("month_key").isin(months)))
     _replace_partitions(spark, summary, _path(target, "fact_encounters_monthly_summary"), "date_key", summary_keys)
 
+    for name, current in members.items():
+        if not changed[name].isEmpty():
+            _replace(current, f"{stage_dir}/{name}")
     spark.createDataFrame([(b,) for b in todo], "batch_id int").write.mode("append").parquet(_path(target, APPLIED))
     return todo

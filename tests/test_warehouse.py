@@ -156,6 +156,28 @@ def test_incremental_equals_rebuild(spark, small):
     assert diff_rows(summary.collect(), want_summary.collect()) == []
 
 
+def test_daily_load_learns_members_and_late_claims(spark, small):
+    src = read_sources(spark, small)
+    enc, late = src["encounters"], F.col("encounter_id") % 11 == 0
+    moved = F.when(F.col("provider_id") % 5 == 1, F.lit(None)).otherwise(F.col("specialty_id")).cast("int")
+    before = {**src, "encounters": enc.where("batch_id <= 2000"), "patients": src["patients"].where("patient_id % 7 != 0"),
+              "providers": src["providers"].where("provider_id % 5 != 0").withColumn("specialty_id", moved),
+              **{name: src[name].where(~late) for name in ("billing", "encounter_diagnoses", "encounter_procedures")}}
+    target = new_work_dir(spark, "members-test")
+    incremental.start_warehouse(spark, before, target)
+    old_keys = spark.read.parquet(f"{target}/dim_patient").select("patient_id", "patient_key").collect()
+    incremental.apply_batches(spark, src, target, enc.where("batch_id between 2001 and 2100"), list(range(2001, 2101)),
+                              late=enc.where(late & (F.col("batch_id") <= 2000)).select("encounter_id"))
+    rebuilt = target + "-rebuilt"
+    whs.write_warehouse(spark, {**src, "encounters": enc.where("batch_id <= 2100")}, rebuilt)
+    assert set(old_keys) <= set(spark.read.parquet(f"{target}/dim_patient").select("patient_id", "patient_key").collect())
+    for name in ("fact_encounters", "dim_patient", "dim_provider", "bridge_encounter_diagnoses", "bridge_encounter_procedures"):
+        got, want = (spark.read.parquet(f"{root}/{name}") for root in (target, rebuilt))
+        # Keys of new members, and the times of a load, differ between a daily load and a rebuild.
+        columns = [c for c in want.columns if c not in ("patient_key", "provider_key", "performing_provider_key") and not c.startswith("etl_")]
+        assert diff_rows(got.select(*columns).collect(), want.select(*columns).collect()) == [], name
+
+
 def test_stream_equals_staging(spark, small):
     enc = read_sources(spark, small, ["encounters"])["encounters"]
     folder = new_work_dir(spark, "feed-test")
