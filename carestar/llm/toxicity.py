@@ -10,18 +10,21 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.llm.tables import read_table, store
 
-ORDER = 6
+ORDER = 8
 DISCOUNT = 0.75
 MAX_TRAINING = 10_000
 THRESHOLD = 0.7
 WORD = re.compile(r"\w+")
 MEMO_WORDS = 150_000
+#: Powers of an odd number, which tell the places of letters apart in an n-gram's code.
+FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 2**64)) for k in range(ORDER)]
 #: Log-likelihood ratio up to which a word is no evidence: rare ordinary words reach it by chance.
 NOISE = 3.0
 #: Keeps the logarithm of a text's evidence finite where it has none.
@@ -37,24 +40,76 @@ def grams(word: str, order: int = ORDER) -> Iterator[str]:
     return (marked[max(0, i - order + 1):i + 1] for i in range(1, len(marked)))
 
 
-class Side:
-    """Discounted n-gram counts of one class."""
+def letter_codes(words: list[str], *orders: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Where each word starts in all letters, and for each order a code of the n-gram that ends with each letter.
 
-    def __init__(self, counts: Counter):
-        self.counts, self.totals, self.kinds = counts, Counter(), Counter()
-        for gram, n in counts.items():
-            self.totals[gram[:-1]] += n
-            self.kinds[gram[:-1]] += 1
+    N-grams don't reach over a word's start. The codes are the same in every process.
+    """
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    starts = np.cumsum(sizes) - sizes
+    places = np.arange(len(letters)) - np.repeat(starts, sizes)
+    codes, found = letters.copy(), {1: letters}
+    for k in range(1, max(orders)):
+        codes[k:] += np.where(places[k:] >= k, letters[:-k] * FACTORS[k], np.uint64(0))
+        found[k + 1] = codes.copy() if k + 1 in orders else None
+    return starts, [found[order] for order in orders]
+
+
+class Table:
+    """Values of n-grams in two sorted arrays, which take 16 bytes for each n-gram."""
+
+    def __init__(self, rows: DataFrame):
+        """Collects ``value`` by ``gram``; only codes and values reach the driver."""
+        def code(found: pd.Series) -> pd.Series:
+            starts, (codes,) = letter_codes(found.tolist(), ORDER)
+            return pd.Series(codes[np.append(starts[1:], len(codes)) - 1].view(np.int64))
+
+        coded = F.pandas_udf(code, "long")
+        found = rows.select(coded("gram").alias("code"), "value").toArrow()
+        codes, values = found["code"].to_numpy().view(np.uint64), found["value"].to_numpy()
+        order = np.argsort(codes)
+        self.codes, self.values = codes[order], values[order]
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The values by code; NaN for n-grams that are not in the table."""
+        places = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[places] == codes, self.values[places], np.nan)
+
+
+def with_discounts(counts: DataFrame, *sides: str) -> DataFrame:
+    """For each count column: ``_own``, the last letter's discounted share after its context, and ``_backoff``.
+
+    The latter is the share of the context's mass that goes to shorter n-grams; all of it if
+    the context is new.
+    """
+    window = Window.partitionBy("context")
+    rows = counts.withColumn("context", F.expr("left(gram, char_length(gram) - 1)"))
+    rows = rows.select("*", *[column for side in sides for column in (
+        F.sum(side).over(window).alias(f"{side}_total"), F.count_if(F.col(side) > 0).over(window).alias(f"{side}_kinds"))])
+    return rows.select("*", *[column for side in sides for column in (
+        F.coalesce(F.try_divide(F.greatest(F.col(side) - F.lit(DISCOUNT), F.lit(0.0)), F.col(f"{side}_total")), F.lit(0.0)).alias(f"{side}_own"),
+        F.coalesce(F.try_divide(DISCOUNT * F.col(f"{side}_kinds"), F.col(f"{side}_total")), F.lit(1.0)).alias(f"{side}_backoff"))])
 
-    def backoff(self, history: str) -> float:
-        """Share of a context's mass that goes to shorter n-grams; all of it if the context is new."""
-        return DISCOUNT * self.kinds[history] / self.totals[history] if history in self.totals else 1.0
 
-    def probability(self, gram: str, lower: float) -> float:
-        """Probability of an n-gram's last letter, ``lower`` being that after shorter histories."""
-        history = gram[:-1]
-        own = max(self.counts[gram] - DISCOUNT, 0) / self.totals[history] if history in self.totals else 0.0
-        return own + self.backoff(history) * lower
+def shared_chances(counts: DataFrame) -> DataFrame:
+    """``lower``: how likely the last letter of each ``ending`` is by the kinds of n-grams that end like it.
+
+    The endings are all n-grams without their first letter. Each one's chance is folded from
+    those of its own endings, the shortest first.
+    """
+    endings = lambda start: F.expr(f"transform(sequence({start}, char_length(gram)), i -> substring(gram, i))")
+    kinds = (counts.select(F.posexplode(endings(2)).alias("place", "gram")).groupBy("gram")
+             .agg(F.count("*").alias("n"), F.bool_or(F.col("place") == 0).alias("whole")))
+    kinds = store(with_discounts(kinds, "n"), "toxicity-endings")
+    size = F.char_length("gram")
+    # Below the single letters all letters are equally likely.
+    steps = kinds.select(F.col("gram").alias("part"), F.struct(
+        size.alias("size"), (F.col("n_own") + F.when(size == 1, F.col("n_backoff") / F.col("n_kinds")).otherwise(0.0)).alias("own"),
+        F.col("n_backoff").alias("backoff")).alias("step"))
+    return (kinds.where("whole").select(F.col("gram").alias("ending"), F.explode(endings(1)).alias("part")).join(steps, "part")
+            .groupBy("ending").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+            .select("ending", F.aggregate("steps", F.lit(0.0), lambda lower, step: step["own"] + step["backoff"] * lower).alias("lower")))
 
 
 class WordModel(dict):
@@ -65,34 +120,24 @@ class WordModel(dict):
     out: only the weights of backing off remain.
     """
 
-    def __init__(self, toxic: Counter, ordinary: Counter):
+    def __init__(self, counts: DataFrame):
+        """Learns from the ``toxic`` and ``ordinary`` counts of every ``gram``."""
         super().__init__()
-        left, right = Side(toxic), Side(ordinary)
-        known = {*toxic, *ordinary}
-        endings = Counter(gram[i:] for gram in known for i in range(1, len(gram)))
-        shared = Side(endings)
-
-        def lower(gram: str) -> float:
-            """How likely the last letter is by the kinds of n-grams that end like this one."""
-            value = 1 / max(1, shared.kinds[""])
-            for i in range(len(gram) - 1, 0, -1):
-                value = shared.probability(gram[i:], value)
-            return value
-
-        self.backoffs = {h: math.log(left.backoff(h) / right.backoff(h)) for h in {*left.totals, *right.totals}}
-        self.ratios = {}
-        for gram in known:
-            value = lower(gram)
-            self.ratios[gram] = math.log(left.probability(gram, value) / right.probability(gram, value))
-
-    def __missing__(self, word: str) -> float:
-        """Rates a new word by its letters."""
-        total = 0.0
-        for gram in grams(word):
-            found = self.ratios.get(gram)
-            total += self.backoffs.get(gram[:-1], 0.0) if found is None else found
-        self[word] = value = max(0.0, total - NOISE)
-        return value
+        known = store(with_discounts(counts, "toxic", "ordinary"), "toxicity-discounts")
+        weight = F.log(F.col("toxic_backoff") / F.col("ordinary_backoff"))
+        self.backoffs = Table(known.groupBy(F.col("context").alias("gram")).agg(F.first(weight).alias("value")))
+        chance = lambda side: F.col(f"{side}_own") + F.col(f"{side}_backoff") * F.col("lower")
+        self.ratios = Table(known.withColumn("ending", F.expr("substring(gram, 2)")).join(shared_chances(counts), "ending")
+                            .select("gram", F.log(chance("toxic") / chance("ordinary")).alias("value")))
+
+    def learn(self, words: list[str]) -> None:
+        """Rates new words by their letters."""
+        starts, (contexts, whole) = letter_codes([f"^{word}$" for word in words], ORDER - 1, ORDER)
+        values = self.ratios.find(whole)
+        new = np.flatnonzero(np.isnan(values))
+        values[new] = np.nan_to_num(self.backoffs.find(contexts[new - 1]))
+        values[starts] = 0.0
+        self.update(zip(words, np.maximum(0.0, np.add.reduceat(values, starts) - NOISE).tolist(), strict=True))
 
     def evidence(self, text: str | None) -> float:
         """Logarithm of a text's ratio, normalised by the root of its number of words.
@@ -103,6 +148,8 @@ class WordModel(dict):
         if len(self) > MEMO_WORDS:
             self.clear()
         words = WORD.findall((text or "").lower())
+        if new := [word for word in {*words} if word not in self]:
+            self.learn(new)
         return math.log(FLOOR + sum(map(self.__getitem__, words)) / math.sqrt(max(1, len(words))))
 
 
@@ -178,14 +225,12 @@ def train(documents: DataFrame, labels: DataFrame, max_training: int = MAX_TRAIN
             yield pa.RecordBatch.from_pydict({"toxic": pa.array([toxic] * len(counts), pa.bool_()), "gram": pa.array(counts, pa.string()),
                                               "n": pa.array(counts.values(), pa.int64())})
 
-    counted = (texts.where("not tuning").mapInArrow(count, "toxic boolean, gram string, n long")
-               .groupBy("gram").agg(*[F.sum(F.when(F.col("toxic") == kind, F.col("n"))).alias(name)
-                                      for kind, name in ((True, "toxic"), (False, "ordinary"))]).toPandas())
-    toxic, ordinary = (Counter({g: int(n) for g, n in zip(counted["gram"], counted[name], strict=True) if n > 0})
-                       for name in ("toxic", "ordinary"))
-    if not toxic or not ordinary:
+    counted = store(texts.where("not tuning").mapInArrow(count, "toxic boolean, gram string, n long").groupBy("gram")
+                    .agg(*[F.sum(F.when(F.col("toxic") == kind, F.col("n")).otherwise(0)).alias(name)
+                           for kind, name in ((True, "toxic"), (False, "ordinary"))]), "toxicity-counts")
+    if not all(counted.agg(F.max("toxic"), F.max("ordinary")).first()):
         return None
-    words = WordModel(toxic, ordinary)
+    words = WordModel(counted)
     shared = documents.sparkSession.sparkContext.broadcast(words)
     rate = F.pandas_udf(lambda texts: texts.map(shared.value.evidence).astype("float64"), "double")
     tuning = texts.where("tuning").select("toxic", rate("text").alias("ratio")).toPandas()
