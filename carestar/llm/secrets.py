@@ -34,7 +34,12 @@ ESCAPES = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})
 RUN = r"[A-Za-z0-9+/_-]"
 ENCODED = re.compile(rf"(?<!{RUN})(?={RUN}{{22}})(?:(?:(?:{RUN}{{4}}){{15,19}}\r?\n)+{RUN}+|{RUN}+)")
 URL_SAFE = str.maketrans("-_", "+/", "\r\n")
-BLOCK = 1 << 20
+#: How gzip, zlib, bzip2 and xz data begin.
+PACKED = re.compile("\x1f\x8b\x08|x[\x01^\x9c\xda]|BZh[1-9]1AY&SY|\xfd7zXZ\0")
+#: One of these stands in every match; they are found faster.
+HEADS = ("\x1f\x8b\x08", "x\x01", "x^", "x\x9c", "x\xda", "BZh", "\xfd7zXZ")
+#: Most characters unpacked at once, and bytes read for them.
+BLOCK, PIECE = 1 << 20, 1 << 16
 
 Span = tuple[int, int]
 Layer = tuple[str, Callable[[int, int], Span]]
@@ -76,31 +81,71 @@ def _unescaped(text: str, locate: Callable[[int, int], Span]) -> Iterator[Layer]
     yield "".join([*parts, text[done:]]), lambda a, b: locate(place(a)[0], place(b - 1)[1])
 
 
-def _unpacked(data: bytes) -> Iterator[str]:
-    """Text of compressed data, in blocks that end with a line; no pattern runs over a line's end."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-        unpacker = zlib.decompressobj(47)
-        feed = lambda rest: (unpacker.decompress(rest, BLOCK), unpacker.unconsumed_tail)
-    elif data[:3] == b"BZh" or data[:6] == b"\xfd7zXZ\x00":
-        unpacker = bz2.BZ2Decompressor() if data[:3] == b"BZh" else lzma.LZMADecompressor()
-        feed = lambda rest: (unpacker.decompress(rest, BLOCK), b"")
-    else:
+def _stream(data: memoryview, start: int) -> Iterator[tuple[bytes, int]]:
+    """Blocks of the compressed data at ``start``, each with the place up to which it was read.
+
+    Ends with an empty block at the end of the compressed data, or without one where it is
+    cut off or broken.
+    """
+    head = bytes(data[start:start + 1])
+    unpacker = {b"B": bz2.BZ2Decompressor, b"\xfd": lzma.LZMADecompressor}.get(head, lambda: zlib.decompressobj(47))()
+    deflated, rest, at = head in b"\x1f\x78", b"", start
+    try:
+        while not unpacker.eof:
+            if not rest and (deflated or unpacker.needs_input):
+                rest = bytes(data[at:at + PIECE])
+                at += len(rest)
+                if not rest:
+                    return
+            block = unpacker.decompress(rest, BLOCK)
+            rest = unpacker.unconsumed_tail if deflated else b""
+            if block:
+                yield block, at
+        yield b"", at - len(unpacker.unused_data)
+    except (zlib.error, OSError, EOFError, lzma.LZMAError):
         return
-    rest, held = data, b""
-    while True:
-        try:
-            block, rest = feed(rest)
-        except (zlib.error, OSError, EOFError, lzma.LZMAError):
-            block = b""
-        if not block:
-            break
-        cut = block.rfind(b"\n") + 1
-        if cut:
-            yield (held + block[:cut]).decode("latin-1")
-            held = b""
-        held += block[cut:]
-    if held:
-        yield held.decode("latin-1")
+
+
+def _packed(text: str) -> int:
+    """Where the first compressed data begins that can be read; -1 if there is none."""
+    for match in PACKED.finditer(text) if any(head in text for head in HEADS) else ():
+        head = text[match.start():match.start() + PIECE].encode("latin-1", "replace")
+        if next(_stream(memoryview(head), 0), None):
+            return match.start()
+    return -1
+
+
+def _unpacked(text: str, locate: Callable[[int, int], Span]) -> Iterator[Layer]:
+    """Layers of compressed data anywhere in the layer, in blocks that end with a line.
+
+    No pattern runs over a line's end. Compressed data inside is kept whole, with all that
+    follows it.
+    """
+    match = PACKED.search(text) if any(head in text for head in HEADS) else None
+    data = memoryview(text.encode("latin-1", "replace")) if match else None
+    while match:
+        start = end = match.start()
+        whole = False
+        for block, end in _stream(data, start):
+            whole = not block
+        if end > start:
+            span = locate(start, end)
+            place = lambda a, b, span=span: span
+            held, inner = [], False
+            for block, _ in _stream(data, start):
+                block = block.decode("latin-1")
+                if not inner:
+                    block = "".join([*held, block])
+                    held, packed = [], _packed(block)
+                    inner = packed >= 0
+                    cut = block.rfind("\n", 0, packed if inner else len(block)) + 1
+                    if cut:
+                        yield block[:cut], place
+                    block = block[cut:]
+                held.append(block)
+            if any(held):
+                yield "".join(held), place
+        match = PACKED.search(text, end if whole else start + 1)
 
 
 def _decoded(text: str, locate: Callable[[int, int], Span]) -> Iterator[Layer]:
@@ -119,8 +164,6 @@ def _decoded(text: str, locate: Callable[[int, int], Span]) -> Iterator[Layer]:
                 return locate(start + places[shift + a * 4 // 3], start + places[last] + 1)
 
             yield data.decode("latin-1"), inside
-            for block in _unpacked(data):
-                yield block, lambda a, b, span=match.span(): locate(*span)
 
 
 def find_spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -137,7 +180,7 @@ def find_spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple
     work: list[Layer] = [(text, lambda a, b: (a, b))]
     while work:
         layer, locate = work.pop()
-        for unwrap in (_unescaped, _decoded):
+        for unwrap in (_unescaped, _decoded, _unpacked):
             for inner, place in unwrap(layer, locate):
                 key = (inner, place(0, len(inner))) if inner else None
                 if key and key not in seen:
