@@ -213,7 +213,7 @@ class Page:
         return best
 
     def text(self) -> str:
-        """The article's blocks, white space in each made single, joined by line feeds."""
+        """The article's blocks, white space in each made single, with a blank line between them."""
         top = self.article()
         inside = [False] * len(self.names)
         inside[top] = True
@@ -226,7 +226,7 @@ class Page:
             elif inside[node] and not self.hidden[node]:
                 blocks[-1].append(text)
         lines = (" ".join("".join(block).split()) for block in blocks if block)
-        return "\n".join(line for line in lines if line)
+        return "\n\n".join(line for line in lines if line)
 
 
 def extract(source: str | None) -> str:
