@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carestar.llm.tables import read_table
 
 SHINGLE_WORDS = 5
-SCALE = 8
+SCALE = 2
 WORD_BREAK = r"[\s\x0B]+"
 
 
@@ -83,11 +83,12 @@ def edit_stability(documents: DataFrame) -> DataFrame:
     documents; an empty table gives an empty result; other columns are left out.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = with_next(documents.select("doc_id", F.struct(text.alias("text"), sketch(text).alias("hashes")).alias("own")), "doc_id", "own")
-    size, quarter = F.char_length("own.text"), F.floor(F.char_length("own.text") / 4).cast("int")
-    edited = F.concat(F.left("own.text", size - quarter), F.left("next.text", quarter))
-    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), F.col("own.hashes").alias("hashes"),
-                       F.col("next.hashes").alias("next_hashes"), edited.alias("edited"))
+    # Only texts are moved: their sketches take more room than they do.
+    rows = with_next(documents.select("doc_id", text.alias("text")), "doc_id", "text")
+    size, quarter = F.char_length("text"), F.floor(F.char_length("text") / 4).cast("int")
+    edited = F.concat(F.left("text", size - quarter), F.left("next", quarter))
+    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), sketch(F.col("text")).alias("hashes"),
+                       sketch(F.col("next")).alias("next_hashes"), edited.alias("edited"))
     rows = rows.withColumn("edited_hashes", sketch(F.col("edited")))
     return rows.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("hashes")).alias("fingerprint"),

@@ -90,3 +90,11 @@ def test_search_equals_brute_force(spark):
             expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(others, 1)]
     assert sorted(map(tuple, search(table).collect())) == sorted(expected)
     assert search(table.limit(0)).count() == 0
+
+
+def test_likeness_of_short_texts(documents):
+    chosen = random.Random(4)
+    texts = [" ".join(str(chosen.randrange(10**5, 10**6)) for _ in range(60)) for _ in range(300)]
+    # Of 56 runs of five words 41 survive the edit.
+    alike = np.array([r.near_edited for r in edit_stability(documents(enumerate(texts))).collect()])
+    assert np.abs(alike - 41 / 56).mean() < 0.08
