@@ -91,6 +91,15 @@ def group_equal(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return leads, number[leader]
 
 
+def unlike_leader(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, leader: np.ndarray) -> np.ndarray:
+    """Pieces whose length or bytes differ from those of the piece that leads their group."""
+    unlike = lengths != lengths[leader]
+    widths = np.where(unlike | (leader == np.arange(len(leader))), 0, lengths)
+    wrong = np.flatnonzero(data[ragged(starts, widths)] != data[ragged(starts[leader], widths)])
+    unlike[np.searchsorted(np.cumsum(widths), wrong, "right")] = True
+    return np.flatnonzero(unlike)
+
+
 @dataclass
 class Pieces:
     """Distinct byte strings of a buffer and where each occurs."""
@@ -102,9 +111,12 @@ class Pieces:
 
 
 class BytePairs:
-    """Vocabulary and merges of a byte-level BPE file, as arrays that are cheap to broadcast."""
+    """Vocabulary and merges of a byte-level BPE file, as arrays that are cheap to broadcast.
+
+    With ``special_tokens`` false, the strings of special tokens inside a text are plain text.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         split = spec.get("pre_tokenizer") or {}
@@ -116,6 +128,8 @@ class BytePairs:
         self.special = {text.encode(): i for text, i in sorted(added.items(), key=lambda x: -len(x[0]))}
         texts = {i: bytes(letters[c] for c in text) for text, i in vocabulary.items()}
         texts |= {i: text for text, i in self.special.items()}
+        if not special_tokens:
+            self.special = {}
         self.size = max(texts) + 1
         ordered = [texts.get(i, b"") for i in range(self.size)]
         self.token_bytes = np.frombuffer(b"".join(ordered), np.uint8)
@@ -206,16 +220,28 @@ class BytePairs:
         return begins
 
     def distinct(self, data: np.ndarray, begins: np.ndarray, segments: np.ndarray) -> Pieces:
-        """Group equal pieces by a 64-bit code of their bytes, so that each is encoded once."""
+        """Group equal pieces, so that each is encoded once.
+
+        Pieces are grouped by a 64-bit code of their bytes. Every member is then compared with
+        the first of its group, byte by byte, and those that differ are grouped anew.
+        """
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
         powers = self._powers(self.factor, len(data))
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.byte_codes[data] * powers, out=sums[1:])
         codes = (sums[ends] - sums[starts]) * self._powers(self.inverse, len(data))[starts]
+        lengths = ends - starts
         first, which = group_equal(codes)
+        differ = unlike_leader(data, starts, lengths, first[which])
+        if len(differ):
+            texts = [data[starts[i]:ends[i]].tobytes() for i in differ.tolist()]
+            fresh = {text: i for text, i in zip(reversed(texts), reversed(differ.tolist()), strict=True)}
+            number = {text: len(first) + k for k, text in enumerate(fresh)}
+            first = np.append(first, list(fresh.values()))
+            which[differ] = [number[text] for text in texts]
         counts = np.diff(np.append(np.searchsorted(starts, segments), len(starts)))
-        return Pieces(starts[first], (ends - starts)[first], which, counts)
+        return Pieces(starts[first], lengths[first], which, counts)
 
     def _powers(self, base: np.uint64, count: int) -> np.ndarray:
         cache = self.__dict__.setdefault("_cache", {})
@@ -276,15 +302,15 @@ class BytePairs:
         return out, left
 
 
-def text_slices(texts: pa.Array):
-    """Yields (first row, bytes, lengths) for runs of rows of a few megabytes; null texts count as empty."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES):
+    """Yields (first row, bytes, lengths) for runs of rows of about ``size`` bytes; null texts count as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset: texts.offset + len(texts) + 1]
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
         yield row, whole[bounds[row]: bounds[stop]], np.diff(bounds[row: stop + 1])
         row = stop
 
