@@ -2,7 +2,7 @@
 
 A window is a run of 20 words. All windows of a document that follow each other and share a
 minimiser (the least hash among the runs of four words in the window) travel as one packed
-string. Equal windows have equal minimisers, so they meet in the same place, where sorting
+string, if other windows of the corpus have that minimiser, too. Equal windows have equal minimisers, so they meet in the same place, where sorting
 their strings' windows shows exactly which of them occurred before.
 """
 
@@ -23,8 +23,8 @@ from carestar.llm.byte_pairs import ragged, text_slices
 from carestar.llm.tables import read_table
 
 WINDOW, GRAM = 20, 4
-#: A minimiser with over so many strings, and over a millionth of all, is common: its windows are dealt out singly.
-COMMON, COMMON_SHARE = 2_000, 1_000_000
+#: Windows of a minimiser with over so many runs are dealt out one by one.
+COMMON = 2_000
 #: Strings compared at a time in one task, in bytes.
 COMPARED_BYTES = 8_000_000
 
@@ -113,8 +113,8 @@ def whole_windows(words: Words, window: int) -> np.ndarray:
     return words.owner[:count] == words.owner[len(words.owner) - count:]
 
 
-def minimisers(word_hashes: np.ndarray, window: int) -> np.ndarray:
-    return over_windows(over_windows(word_hashes, GRAM, mixed), window - GRAM + 1, np.minimum)
+def minimisers(grams: np.ndarray, window: int) -> np.ndarray:
+    return over_windows(grams, window - GRAM + 1, np.minimum)
 
 
 def runs(keep: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,10 +163,36 @@ def _rows(key: np.ndarray, doc: np.ndarray, version: np.ndarray, start: np.ndarr
          empty(pa.binary()) if words is None else words.cast(pa.binary()), empty(pa.int64()) if stop is None else pa.array(stop)], COLUMNS)
 
 
-def packed_windows(documents: DataFrame, common: np.ndarray, window: int) -> DataFrame:
-    """Strings of windows that share a minimiser, and repeats already found among neighbouring documents."""
-    shared = documents.sparkSession.sparkContext.broadcast(common)
+def shared_runs(rows: DataFrame, window: int) -> DataFrame:
+    """Runs of windows with one minimiser that stands at several places of the corpus: ``route`` and a list of ``runs``.
 
+    Only they can hold repeats. A run is named by the place of its first word. ``common`` marks
+    minimisers of so many runs that their windows are better dealt out one by one.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            route = batch.column("route").to_numpy()
+            for row, data, lengths in text_slices(batch.column("text")):
+                words = split_words(data, lengths)
+                whole = whole_windows(words, window)
+                if whole.any():
+                    grams = over_windows(hashes(words), GRAM, mixed)
+                    key = minimisers(grams, window)
+                    first, last = runs(whole, words.owner, key)
+                    # In a text such as "la la la" a run can repeat itself: then its minimiser stands in it twice.
+                    sizes = last - first + window - GRAM + 1
+                    places = np.add.reduceat(grams[ragged(first, sizes)] == np.repeat(key[first], sizes), np.cumsum(sizes) - sizes, dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key[first].view(np.int64)), pa.array(route[row + words.owner[first]]),
+                         pa.array(words.place[first].astype(np.int32)), pa.array(places)], ["key", "route", "start", "places"])
+
+    found = rows.select("route", "text").mapInArrow(find, "key long, route long, start int, places int")
+    often = found.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1").select("key", (F.col("n") > COMMON).alias("common"))
+    return found.join(often, "key").groupBy("route").agg(F.collect_list(F.struct("start", "common")).alias("runs"))
+
+
+def packed_windows(rows: DataFrame, window: int) -> DataFrame:
+    """The windows of shared runs as packed strings, and repeats already found among neighbouring documents."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, versions = (batch.column(c).to_numpy() for c in ("doc", "version"))
@@ -176,43 +202,34 @@ def packed_windows(documents: DataFrame, common: np.ndarray, window: int) -> Dat
                 if not whole.any():
                     continue
                 doc, version = docs[row:row + len(lengths)], versions[row:row + len(lengths)]
-                again = repeated(words, whole, ranks(doc, version), words.place, window)
                 owner = words.owner[:len(whole)]
+                word_hashes = hashes(words)
+                key = minimisers(over_windows(word_hashes, GRAM, mixed), window)
+                # 0: a run of its own minimiser, 1: a shared one, 2: a common one.
+                kind = np.zeros(len(whole), np.int8)
+                lists = batch.column("runs").slice(row, len(lengths))
+                count = np.bincount(words.owner, minlength=len(lengths))
+                at = np.repeat(np.cumsum(count) - count, lists.value_lengths().to_numpy()) + lists.flatten().field(0).to_numpy()
+                inside = at < len(kind)
+                kind[at[inside]] = 1 + lists.flatten().field(1).to_numpy(zero_copy_only=False)[inside]
+                first, last = runs(whole, owner, key)
+                kind = np.repeat(np.append(0, kind[first]), np.append(0, last - first + 1))
+                shared, common = whole.copy(), np.zeros(len(whole), bool)
+                shared[whole], common[whole] = kind > 0, kind == 2
+                if not shared.any():
+                    continue
+
+                again = repeated(words, shared, ranks(doc, version), words.place, window)
                 first, last = runs(again, owner)
                 yield _rows(doc[owner[first]], doc[owner[first]], version[owner[first]], words.place[first], None,
                             words.place[last] + window)
-
-                word_hashes = hashes(words)
-                key = minimisers(word_hashes, window)
-                single = np.isin(key, shared.value)
-                key = np.where(single, over_windows(word_hashes, window, mixed), key).view(np.int64)
-                # A common minimiser's windows go by the hash of all their words instead, each on its own.
-                first, last = runs(whole & ~again, owner, key)
+                # A common minimiser's windows go by the hash of all their words, each on its own.
+                key = np.where(common, over_windows(word_hashes, window, mixed), key).view(np.int64)
+                first, last = runs(shared & ~again, owner, key)
                 yield _rows(key[first], doc[owner[first]], version[owner[first]], words.place[first],
                             words.pack(first, last + window - 1), None)
 
-    return documents.mapInArrow(pack, SCHEMA)
-
-
-def common_minimisers(documents: DataFrame, window: int) -> np.ndarray:
-    """Minimisers of over 2000 strings and over a millionth of all, so at most a million."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, lengths in text_slices(batch.column("text")):
-                words = split_words(data, lengths)
-                whole = whole_windows(words, window)
-                if whole.any():
-                    key = minimisers(hashes(words), window)
-                    first, _ = runs(whole, words.owner, key)
-                    found, n = np.unique(key[first], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    counts = documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    often = counts.where(F.col("n") > COMMON)
-    total = documents.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    # A string stands for about 50 bytes of text.
-    rows = often.where(F.col("n") > total / 50 / COMMON_SHARE).select("key").toArrow()
-    return rows["key"].to_numpy().view(np.uint64)
+    return rows.select("doc", "version", "text", "runs").mapInArrow(pack, SCHEMA)
 
 
 def compare_strings(strings: DataFrame, window: int) -> DataFrame:
@@ -299,13 +316,16 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     the smaller hash comes first; rows without an id come before all others. An empty table gives
     an empty result; other columns are left out.
     """
-    rows = documents.select(
-        "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc"), F.xxhash64("text").alias("version"),
-        F.col("text").cast("string").alias("text"))
-    keyed = rows.select("doc", "version", "text")
-    found = compare_strings(packed_windows(keyed, common_minimisers(keyed, window), window), window)
-    marks = found.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "stop")).alias("repeats"))
-    return drop_words(rows.join(marks, ["doc", "version"], "left").select("doc_id", "text", "repeats"))
+    text = F.col("text").cast("string")
+    rows = documents.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text")).withColumn(
+        "route", F.coalesce(F.col("doc_id").cast("long"), "version"))
+    # Both joins deal the texts out by the same column, so Spark shuffles them once.
+    held = rows.join(shared_runs(rows, window), "route")
+    packed = packed_windows(held.withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))), window)
+    marks = compare_strings(packed, window).withColumn("route", F.when(F.col("doc") == -2**63, F.col("version")).otherwise(F.col("doc")))
+    marks = marks.groupBy("route").agg(F.collect_list(F.struct("start", "stop", "version")).alias("repeats"))
+    own = F.filter("repeats", lambda x: x["version"] == F.col("version"))
+    return drop_words(rows.join(marks, "route", "left").select("doc_id", "text", own.alias("repeats")))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
