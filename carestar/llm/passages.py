@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar.llm.byte_pairs import ragged, text_slices
-from carestar.llm.tables import read_table
+from carestar.llm.tables import read_table, store
 
 WINDOW, GRAM = 20, 4
 #: Windows of a minimiser with over so many runs are dealt out one by one.
@@ -186,7 +186,7 @@ def shared_runs(rows: DataFrame, window: int) -> DataFrame:
                         [pa.array(key[first].view(np.int64)), pa.array(route[row + words.owner[first]]),
                          pa.array(words.place[first].astype(np.int32)), pa.array(places)], ["key", "route", "start", "places"])
 
-    found = rows.select("route", "text").mapInArrow(find, "key long, route long, start int, places int")
+    found = store(rows.select("route", "text").mapInArrow(find, "key long, route long, start int, places int"), "minimisers")
     often = found.groupBy("key").agg(F.sum("places").alias("n")).where("n > 1").select("key", (F.col("n") > COMMON).alias("common"))
     return found.join(often, "key").groupBy("route").agg(F.collect_list(F.struct("start", "common")).alias("runs"))
 
