@@ -55,6 +55,13 @@ def observed_holidays(holidays: DataFrame) -> DataFrame:
             .select(F.col("holiday_date").alias("calendar_date")).distinct())
 
 
+def calendar_bounds(first: dt.datetime | None, last: dt.datetime | None, start: str = CALENDAR_START,
+                    end: str = CALENDAR_END) -> tuple[str, str]:
+    """First and last day of a calendar that holds ``first`` and ``last``: ``start`` to ``end``, extended by whole years."""
+    return (start if first is None else min(start, f"{first.year:04d}-01-01"),
+            end if last is None else max(end, f"{last.year:04d}-12-31"))
+
+
 def build_dim_date(spark: SparkSession, holidays: DataFrame | None = None,
                    start: str = CALENDAR_START, end: str = CALENDAR_END,
                    fiscal_start_month: int = 7) -> DataFrame:

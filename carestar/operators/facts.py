@@ -85,13 +85,15 @@ def length_of_stay(staged_encounters: DataFrame) -> DataFrame:
 
 
 def build_fact(staged_encounters: DataFrame, staged_patients: DataFrame, staged_dx: DataFrame,
-               staged_px: DataFrame, staged_claims: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+               staged_px: DataFrame, staged_claims: DataFrame, dims: dict[str, DataFrame],
+               timeline: DataFrame | None = None) -> DataFrame:
     """The stored encounter fact: natural ids, surrogate keys, measures and timeline.
 
     Catalog dimensions are broadcast. The patient and provider dimensions grow
     with the data and are joined by key (adaptive execution broadcasts them
     when they are measured small). The encounters of one provider, and those
-    without one, are spread over several tasks.
+    without one, are spread over several tasks. ``timeline`` (of :func:`patient_timeline`) is passed
+    when ``staged_encounters`` are only some of their patients' visits.
     """
     enc = staged_encounters
     dx_counts = staged_dx.groupBy("encounter_id").agg(F.count(F.lit(1)).cast("int").alias("diagnosis_count"))
@@ -99,7 +101,7 @@ def build_fact(staged_encounters: DataFrame, staged_patients: DataFrame, staged_
     primary = (staged_dx.where(F.col("diagnosis_sequence") == 1)
                .groupBy("encounter_id").agg(F.min("diagnosis_id").alias("_primary_raw")))
     bill = staged_claims.select("encounter_id", *AMOUNTS, "claim_status", "claim_date", "payment_date")
-    timeline = patient_timeline(enc, staged_patients)
+    timeline = patient_timeline(enc, staged_patients) if timeline is None else timeline
     s = seconds_between("encounter_date", "discharge_date")
     f = (enc.join(dx_counts, "encounter_id", "left").join(px_counts, "encounter_id", "left")
          .join(primary, "encounter_id", "left")

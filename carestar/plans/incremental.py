@@ -1,200 +1,266 @@
-"""Daily batch loads that keep the warehouse equal to a full rebuild.
-
-A batch brings new encounter rows: new encounters, later versions (an open
-stay discharged, a corrected type or provider) and late rows that may be
-older than a version already loaded. Patients and providers may be new or
-changed, and claims and links may come late. The load
-
-1. appends the rows to the landing table (partitioned by batch, so a repeat
-   replaces the same partition instead of adding copies);
-2. re-stages the *touched* encounters from all their landed versions, so a
-   late, older version never wins over a newer one;
-3. recomputes the fact rows of every encounter of every touched patient,
-   because one late visit shifts the sequence numbers, gaps and readmission
-   flags of that patient's later visits;
-4. rewrites only the month partitions of the fact and the summary that
-   gained or lost rows, and replaces the bridge rows of touched encounters;
-5. merges new and changed patients and providers into their dimensions, where
-   members keep their keys, and treats encounters that depend on them as touched;
-6. records the batch ids last, so a load stopped part way is simply applied
-   again and a batch already recorded is skipped.
-
-Results that overwrite a table they were computed from are checkpointed
-first, which cuts the lineage to the old files.
+"""Daily loads that keep the warehouse equal to a full rebuild.
+
+A day brings new rows of every extract: new encounters and later or late versions of known ones,
+claims, diagnosis links and procedure lines (also before their encounter arrives), and new or
+changed patients and providers. The load
+
+1. merges patients and providers into their dimensions, where members keep their keys;
+2. collects the *touched* encounters: those with new rows, and those whose patient or provider
+   became known or moved to another specialty;
+3. stages them from all rows that ever arrived for them, so a late, older version never wins;
+4. works out the timeline of every patient involved, former ones included, since one visit shifts
+   the sequence numbers, gaps and readmission flags of later visits;
+5. writes the months that gained, lost or changed rows, and their summary rows;
+6. switches all tables to the new version at once (see :mod:`carestar.sources.versions`).
+
+A load that stops before the last step has changed nothing, and is simply run again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.functions.expressions import month_key
+from carestar.functions.expressions import month_key, utc_date
+from carestar.operators import dimensions as dm
 from carestar.operators import staging as st
 from carestar.operators.bridges import build_diagnosis_bridge, build_procedure_bridge
-from carestar.operators.dimensions import patient_attributes, provider_attributes
 from carestar.operators.facts import FACT_COLUMNS, STORED_FACT_COLUMNS, build_fact
+from carestar.operators.quality import WAREHOUSE_TABLES
 from carestar.operators.scd import scd1_merge, stamp_audit
+from carestar.operators.timeline import TIMELINE_COLUMNS, patient_timeline
 from carestar.plans import warehouse as whs
 from carestar.plans.aggregates import monthly_summary
-from carestar.session import shared_dir
+from carestar.sources.schemas import SOURCE_SCHEMAS
+from carestar.sources.versions import NextVersion, Version
 
-LANDING = "landing/encounters"
-APPLIED = "applied_batches"
+#: Tables of rows that belong to an encounter. They are kept as they arrived, by the encounter's month.
+CHILDREN = ("billing", "encounter_diagnoses", "encounter_procedures")
+EXTRACTS = ("encounters", *CHILDREN, "patients", "providers")
+#: Month of rows whose encounter hasn't arrived yet.
+WAITING = 0
+FIRST_BATCH_DAY = dt.date(2019, 1, 1)
 
 
-def _path(target: str, name: str) -> str:
-    return f"{target}/{name}"
+def arrival_day(table: str):
+    """The day on which a row of an extract arrives; NULL for procedure lines that were there from the start."""
+    if table == "encounters":
+        return F.date_add(F.lit(FIRST_BATCH_DAY), F.col("batch_id") - 1)
+    if table in ("patients", "providers"):
+        return utc_date("updated_at")
+    return F.to_date({"billing": "submitted_at", "encounter_diagnoses": "recorded_at", "encounter_procedures": "procedure_date"}[table])
 
 
-def start_warehouse(spark: SparkSession, src: dict[str, DataFrame], target: str, load_time=None) -> None:
-    """Full build from ``src`` plus the landing table and the record of batches."""
-    whs.write_warehouse(spark, src, target, batch_id=None, load_time=load_time)
-    enc = src["encounters"]
-    enc.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(_path(target, LANDING))
-    enc.select("batch_id").distinct().write.mode("overwrite").parquet(_path(target, APPLIED))
+def arrivals(src: dict[str, DataFrame], first: dt.date | None, before: dt.date) -> dict[str, DataFrame]:
+    """Rows of the growing extracts that arrive from ``first`` on and before ``before``; ``first`` None: from the start."""
+    def rows(name: str) -> DataFrame:
+        day = arrival_day(name)
+        return src[name].where((day < F.lit(before)) | day.isNull() if first is None else (day >= F.lit(first)) & (day < F.lit(before)))
+    return {name: rows(name) for name in EXTRACTS}
 
 
-def applied_batches(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(_path(target, APPLIED))
+def _plus(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    return new if old is None else old.select(*new.columns).unionByName(new)
 
 
-def _replace(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with ``df`` even when ``df`` was computed from it."""
-    frozen = df.checkpoint()
-    frozen.write.mode("overwrite").parquet(path)
-    return frozen
+def _without(old: DataFrame | None, gone: DataFrame, key: str) -> DataFrame | None:
+    return None if old is None else old.join(gone.select(key), key, "left_anti")
 
 
-def _replace_partitions(spark: SparkSession, rows: DataFrame, path: str, column: str, values: list[int]) -> None:
-    """Replace the partitions ``values`` of ``path`` with ``rows``; those without rows end empty."""
-    frozen = rows.checkpoint()
-    present = {r[0] for r in frozen.select(column).distinct().collect()}
-    if present:
-        whs.write_month_partitions(frozen, path, column)
-    schema = frozen.drop(column).schema
-    for v in sorted(set(values) - present):
-        whs.clear_partition(spark, path, column, v, schema)
+def _catalog_dimensions(spark: SparkSession, src: dict[str, DataFrame], new: NextVersion) -> None:
+    """Write the dimensions that come from fixed catalogs."""
+    built = {
+        "dim_specialty": lambda: dm.build_dim_specialty(src["specialties"]),
+        "dim_department": lambda: dm.build_dim_department(src["departments"]),
+        "dim_encounter_type": lambda: dm.build_dim_encounter_type(spark),
+        "dim_diagnosis": lambda: dm.build_dim_diagnosis(src["diagnosis_codes"], src["code_ranges"]),
+        "dim_procedure": lambda: dm.build_dim_procedure(src["procedure_codes"], src["code_ranges"]),
+    }
+    whs.run_concurrently({name: lambda name=name, build=build: new.write(name, build()) for name, build in built.items()})
 
 
-def merge_members(spark: SparkSession, target: str, patients: DataFrame, providers: DataFrame, as_of: str) -> None:
-    """Merge changed staged ``patients`` and ``providers`` into their dimensions; keys stay."""
-    dims = {name: spark.read.parquet(_path(target, name)) for name in whs.DIMENSIONS}
-    for changed, name, attributes in (
-            (patients, "patient", lambda df: patient_attributes(df, as_of)),
-            (providers, "provider", lambda df: provider_attributes(df, dims["dim_specialty"], dims["dim_department"]))):
-        dim, key = dims[f"dim_{name}"], f"{name}_key"
-        if not changed.isEmpty():
-            updates = attributes(changed).select(*[c for c in dim.columns if c != key])
-            _replace(scd1_merge(dim, updates, f"{name}_id", key), _path(target, f"dim_{name}"))
+def _merge_members(now: Version, new: NextVersion, name: str, rows: DataFrame, as_of: str) -> DataFrame | None:
+    """Merge arrived ``patients`` or ``providers`` into their dimension.
 
-
-def apply_batches(spark: SparkSession, src: dict[str, DataFrame], target: str, rows: DataFrame,
-                  batch_ids: list[int], load_time=None, late: DataFrame | None = None,
-                  as_of: str = whs.DEFAULT_AS_OF) -> list[int]:
-    """Apply the encounter ``rows`` of ``batch_ids`` to the warehouse at ``target``.
-
-    ``src`` holds the other extracts (whole). ``late`` lists in ``encounter_id`` the
-    encounters that got claims, diagnosis links or procedure lines since the last load
-    without being in ``rows``. Ages in the patient dimension are those at ``as_of``. Batches
-    already recorded are skipped; returns the batch ids applied now.
+    Returns the ids (``member``) whose facts change: new members, and providers of another specialty.
+    """
+    held, one = now.read(f"staged_{name}"), name[:-1]
+    if held is not None and rows.isEmpty():
+        return None
+    stage = st.stage_patients if name == "patients" else st.stage_providers
+    ids = rows.select(f"{one}_id").distinct()
+    changed = stage(_plus(None if held is None else held.join(ids, f"{one}_id", "left_semi"), rows))
+    new.write(f"staged_{name}", _plus(_without(held, ids, f"{one}_id"), changed))
+    if held is None:
+        staged = new.read(f"staged_{name}")
+        new.write(f"dim_{one}", dm.build_dim_patient(staged, as_of) if name == "patients" else
+                  dm.build_dim_provider(staged, new.read("dim_specialty"), new.read("dim_department")))
+        return None
+    old = now.read(f"dim_{one}")
+    updates = new.read(f"staged_{name}").join(ids, f"{one}_id", "left_semi")
+    updates = dm.patient_attributes(updates, as_of) if name == "patients" else dm.provider_attributes(
+        updates, new.read("dim_specialty"), new.read("dim_department"))
+    new.write(f"dim_{one}", scd1_merge(old, updates.select(*[c for c in old.columns if c != f"{one}_key"]), f"{one}_id", f"{one}_key"))
+    same = [f"{one}_id"] + (["specialty_id"] if name == "providers" else [])
+    return new.read(f"dim_{one}").join(old, same, "left_anti").select(F.col(f"{one}_id").alias("member"))
+
+
+def _touched_ids(now: Version, arrived: dict[str, DataFrame], new_patients: DataFrame | None, moved: DataFrame | None) -> DataFrame:
+    """Encounters whose fact or bridge rows may change, apart from their timeline, and the ``kinds`` of rows that cause it."""
+    ids = [arrived[name].select("encounter_id", F.lit(name).alias("kind")) for name in ("encounters", *CHILDREN)]
+    for members, table, column in ((new_patients, "visits", "patient_id"), (moved, "visits", "provider_id"),
+                                   (moved, "encounter_procedures", "performing_provider_id")):
+        if members is not None:
+            found = now.read(table).join(members, F.col(column) == F.col("member"), "left_semi")
+            ids.append(found.select("encounter_id", F.lit("members").alias("kind")))
+    return reduce(DataFrame.union, ids).groupBy("encounter_id").agg(F.array_join(F.array_sort(F.collect_set("kind")), " ").alias("kinds"))
+
+
+def load_arrivals(src: dict[str, DataFrame], now: Version, arrived: dict[str, DataFrame], names: list[str],
+                  load_time=None, as_of: str = whs.DEFAULT_AS_OF) -> Version:
+    """Bring the rows that ``arrived`` (some extracts, by name) into the warehouse; returns its new version.
+
+    ``src`` holds the catalogs. ``names`` identify the load, such as its day; if all of them are
+    recorded already, nothing happens. Loading into version 0 builds the warehouse. Ages in the
+    patient dimension are those at ``as_of``.
+    """
+    spark = now.spark
+    if set(names) <= set(now.state["loads"]):
+        return now
+    arrived = {name: arrived.get(name, spark.createDataFrame([], SOURCE_SCHEMAS[name])) for name in EXTRACTS}
+    new = now.next()
+    if not now.state["number"]:
+        _catalog_dimensions(spark, src, new)
+    members = whs.run_concurrently({name: lambda name=name: _merge_members(now, new, name, arrived[name], as_of)
+                                    for name in ("patients", "providers")})
+
+    # The touched encounters: their current version, and where the last load had them. Stored once, used by all later steps.
+    columns = SOURCE_SCHEMAS["encounters"].names
+    ids = _touched_ids(now, arrived, members["patients"], members["providers"])
+    held = now.read("visits")
+    before = spark.createDataFrame([], "encounter_id long, old_month int, old_patient long") if held is None else held.join(
+        ids, "encounter_id", "left_semi").select("encounter_id", F.col("month_key").alias("old_month"), F.col("patient_id").alias("old_patient"))
+    rows = _plus(None if held is None else held.join(ids, "encounter_id", "left_semi").select(*columns), arrived["encounters"])
+    touched = (ids.join(st.stage_encounters(rows), "encounter_id", "left").join(before, "encounter_id", "left")
+               .withColumn("month_key", F.coalesce(month_key("encounter_date"), F.lit(WAITING)))
+               .withColumn("old_month", F.coalesce("old_month", F.lit(WAITING))))
+    seen = Observation()
+    new.write("touched", touched.observe(seen, F.collect_set("month_key").alias("new"), F.collect_set("old_month").alias("old"), F.collect_set("kinds").alias(
+            "kinds"), F.min("encounter_date").alias("first"), F.greatest(F.max("encounter_date"), F.max("discharge_date")).alias("last")))
+    found = seen.get
+    months = {WAITING, *(found.get("new") or []), *(found.get("old") or [])}
+    kinds = {kind for cause in found.get("kinds") or [] for kind in cause.split()}
+    touched = new.read("touched")
+    visits = touched.where("month_key <> 0")
+    _extend_calendar(spark, src, new, found.get("first"), found.get("last"))
+
+    place = touched.select("encounter_id", F.col("month_key").alias("_month"))
+    children = {name: _plus(now.read(name, months), arrived[name].withColumn("month_key", F.lit(WAITING))) for name in CHILDREN}
+    own = {name: df.join(place, "encounter_id", "left_semi").drop("month_key") for name, df in children.items()}
+    dx = st.stage_encounter_diagnoses(own["encounter_diagnoses"], visits)
+    px = st.stage_encounter_procedures(own["encounter_procedures"], visits)
+    claims, _ = st.split_billing(own["billing"], visits)
+    dims = {name: new.read(name) for name in whs.DIMENSIONS}
+
+    def write_visits() -> None:
+        kept = _without(now.read("visits", months), place, "encounter_id")
+        new.write("visits", _plus(kept, visits.select(*columns, "month_key")), "month_key", months)
+
+    def write_children(name: str) -> None:
+        moved = children[name].join(place, "encounter_id", "left").withColumn("month_key", F.coalesce("_month", "month_key"))
+        new.write(name, moved.drop("_month"), "month_key", months)
+
+    def write_bridge(name: str, fresh: DataFrame) -> None:
+        keys = place.select(F.col("encounter_id").alias("encounter_key"), F.col("_month").alias("month_key"))
+        kept = _without(now.read(name, months), keys, "encounter_key")
+        new.write(name, _plus(kept, fresh.join(keys, "encounter_key")), "month_key", months)
+
+    def write_facts() -> set[int]:
+        """Facts of touched encounters, and of other visits whose timeline shifts; returns the months rewritten."""
+        batch, time = new.state["number"] + 1, load_time or F.current_timestamp()
+        facts = now.read("fact_encounters")
+        if facts is not None and not kinds & {"encounters", "members"}:
+            # Only claims, links or lines came: no visit moves in time.
+            fresh = build_fact(visits, new.read("staged_patients"), dx, px, claims, dims, facts.select(*TIMELINE_COLUMNS).join(
+                place, "encounter_id", "left_semi")).select(*STORED_FACT_COLUMNS)
+            return replace_facts(facts.join(place, "encounter_id", "left_semi"), fresh, batch, time)
+        patients = touched.select("patient_id").union(touched.select("old_patient")).distinct()
+        current = _plus(_without(held, place, "encounter_id"), visits.select(*columns, "month_key"))
+        new.write("timeline", patient_timeline(current.join(patients, "patient_id", "left_semi"), new.read("staged_patients")))
+        timeline = new.read("timeline")
+        fresh = build_fact(visits, new.read("staged_patients"), dx, px, claims, dims, timeline).select(*STORED_FACT_COLUMNS)
+        if facts is None:
+            return new.write("fact_encounters", stamp_audit(None, fresh, "encounter_id", FACT_COLUMNS, batch, time), "month_key")
+        old = facts.join(timeline, "encounter_id", "left_semi")
+        shifted = timeline.join(place, "encounter_id", "left_anti").alias("t").join(old.alias("f"), "encounter_id").where(
+            reduce(lambda a, b: a | b, [~F.col(f"t.{c}").eqNullSafe(F.col(f"f.{c}")) for c in TIMELINE_COLUMNS[1:]]))
+        fresh = fresh.unionByName(shifted.select(*[F.col(f"t.{c}" if c in TIMELINE_COLUMNS[1:] else "encounter_id" if c == "encounter_id" else f"f.{c}")
+                                                   for c in STORED_FACT_COLUMNS]))
+        return replace_facts(old, fresh, batch, time)
+
+    def replace_facts(old: DataFrame, fresh: DataFrame, batch: int, time) -> set[int]:
+        changed_months = new.write("changed_facts", stamp_audit(old, fresh, "encounter_id", FACT_COLUMNS, batch, time), "month_key")
+        changed, written = new.read("changed_facts"), (months | changed_months) - {WAITING}
+        new.write("fact_encounters", _plus(_without(now.read("fact_encounters", written), changed, "encounter_id"), changed), "month_key", written)
+        return written
+
+    tasks = {"facts": write_facts}
+    visits_change = now.read("visits") is None or kinds & {"encounters", "members"}
+    if visits_change:
+        tasks["visits"] = write_visits
+    tasks |= {name: lambda name=name: write_children(name) for name in CHILDREN if visits_change or name in kinds}
+    if visits_change or "encounter_diagnoses" in kinds:
+        tasks["diagnoses"] = lambda: write_bridge("bridge_encounter_diagnoses", build_diagnosis_bridge(dx, visits, dims["dim_diagnosis"]))
+    if visits_change or "encounter_procedures" in kinds:
+        tasks["procedures"] = lambda: write_bridge("bridge_encounter_procedures", build_procedure_bridge(
+            px, visits, dims["dim_procedure"], dims["dim_provider"]))
+    done = whs.run_concurrently(tasks)
+    new.write("fact_encounters_monthly_summary", monthly_summary(new.read("fact_encounters", done["facts"])), "date_key",
+              {month * 100 + 1 for month in done["facts"]})
+    for name in ("touched", "timeline", "changed_facts"):
+        new.state["tables"].pop(name, None)
+    return new.commit(names)
+
+
+def _extend_calendar(spark: SparkSession, src: dict[str, DataFrame], new: NextVersion, first, last) -> None:
+    """Write the date dimension anew if admissions or discharges lie outside it."""
+    held = new.state["settings"].get("calendar")
+    wanted = dm.calendar_bounds(first, last, *(held or (dm.CALENDAR_START, dm.CALENDAR_END)))
+    if held is None or tuple(held) != wanted:
+        new.write("dim_date", dm.build_dim_date(spark, src["holiday_calendar"], *wanted))
+        new.state["settings"]["calendar"] = list(wanted)
+
+
+def load_days(src: dict[str, DataFrame], target: str, first_day: dt.date) -> Version:
+    """Build the warehouse from all rows that arrive before ``first_day``, then load each later day's arrivals in turn.
+
+    Days that are recorded already are skipped, so a run that was stopped goes on where it ended.
     """
-    shared_dir(spark)
-    done = {r[0] for r in applied_batches(spark, target).collect()}
-    todo = sorted(set(batch_ids) - done)
-    if not todo:
-        return []
-    rows = rows.where(F.col("batch_id").isin(todo))
-    landing = _path(target, LANDING)
-    whs.write_month_partitions(rows, landing, "batch_id")
-
-    work = f"{target}/_load_{todo[0]}_{todo[-1]}"
-
-    def frozen(df: DataFrame, name: str):
-        df.write.mode("overwrite").parquet(f"{work}/{name}")
-        return lambda: spark.read.parquet(f"{work}/{name}")
-
-    stage_dir = f"{target}/staging"
-    old_staged = spark.read.parquet(f"{stage_dir}/encounters")
-    # The staged members are replaced at the end, so a load that is repeated after a stop finds the same changes.
-    changed, members = {}, {}
-    for name, fresh in (("patients", st.stage_patients(src["patients"])), ("providers", st.stage_providers(src["providers"]))):
-        stored = spark.read.parquet(f"{stage_dir}/{name}")
-        changed[name] = frozen(fresh.select(*stored.columns).subtract(stored), f"changed_{name}")()
-        members[name] = stored.join(changed[name], name[:-1] + "_id", "left_anti").unionByName(changed[name])
-    merge_members(spark, target, changed["patients"], changed["providers"], as_of)
-
-    moved = changed["providers"].select("provider_id")
-    performed = spark.read.parquet(f"{stage_dir}/procedures").withColumnRenamed("performing_provider_id", "provider_id")
-    ids = [rows, old_staged.join(moved, "provider_id", "left_semi"), performed.join(moved, "provider_id", "left_semi")]
-    touched_ids = frozen(reduce(DataFrame.union, [df.select("encounter_id") for df in ids + ([late] if late is not None else [])])
-                         .distinct(), "touched")
-    touched = touched_ids()
-    landed = spark.read.parquet(landing).select(*src["encounters"].columns)
-    touched_rows = landed.join(touched, "encounter_id", "left_semi")
-    staged_touched = (st.stage_encounters(touched_rows)
-                      .withColumn("month_key", month_key("encounter_date")).checkpoint())
-
-    old_touched = old_staged.join(touched, "encounter_id", "left_semi")
-    patients_touched = frozen(staged_touched.select("patient_id").union(old_touched.select("patient_id"))
-                              .union(changed["patients"].select("patient_id")).distinct(), "patients")()
-    stage_months = sorted({r[0] for r in staged_touched.select("month_key")
-                           .union(old_touched.select("month_key")).distinct().collect()})
-    kept = old_staged.where(F.col("month_key").isin(stage_months)).join(touched, "encounter_id", "left_anti")
-    _replace_partitions(spark, kept.select(*staged_touched.columns).unionByName(staged_touched),
-                        f"{stage_dir}/encounters", "month_key", stage_months)
-    staged_enc = spark.read.parquet(f"{stage_dir}/encounters")
-
-    # Links and claims are staged against the set of known encounters, which may have grown.
-    new_dx = st.stage_encounter_diagnoses(src["encounter_diagnoses"].join(touched, "encounter_id", "left_semi"),
-                                          touched_rows)
-    new_px = st.stage_encounter_procedures(src["encounter_procedures"].join(touched, "encounter_id", "left_semi"),
-                                           staged_touched)
-    new_claims, _ = st.split_billing(src["billing"].join(touched, "encounter_id", "left_semi"), touched_rows)
-    staged = {"encounters": staged_enc, "patients": members["patients"]}
-    for name, fresh in (("diagnoses", new_dx), ("procedures", new_px), ("claims", new_claims)):
-        old = spark.read.parquet(f"{stage_dir}/{name}")
-        staged[name] = _replace(old.join(touched, "encounter_id", "left_anti").unionByName(fresh.select(*old.columns)),
-                                f"{stage_dir}/{name}")
-
-    affected_ids = frozen(staged_enc.join(patients_touched, "patient_id", "left_semi").select("encounter_id")
-                          .union(touched).distinct(), "affected")
-    affected = affected_ids()
-    affected_keys = lambda: affected_ids().withColumnRenamed("encounter_id", "encounter_key")
-    wh = whs.open_warehouse(spark, target)
-    dims = {name: wh[name] for name in whs.DIMENSIONS}
-    enc_affected = staged_enc.join(affected, "encounter_id", "left_semi")
-    rebuilt = build_fact(enc_affected, staged["patients"],
-                         staged["diagnoses"].join(affected, "encounter_id", "left_semi"),
-                         staged["procedures"].join(affected, "encounter_id", "left_semi"),
-                         staged["claims"].join(affected, "encounter_id", "left_semi"), dims)
-
-    fact_path = _path(target, "fact_encounters")
-    fact = wh["fact_encounters"]
-    previous = fact.join(affected_keys(), "encounter_key", "left_semi")
-    stamped = stamp_audit(previous, rebuilt, "encounter_id", FACT_COLUMNS, todo[-1], load_time or F.current_timestamp())
-    stamped = stamped.select(*STORED_FACT_COLUMNS, *whs.AUDIT_COLUMNS).checkpoint()
-    months = sorted({r[0] for r in previous.select("month_key").union(stamped.select("month_key")).distinct().collect()})
-    keep = (fact.where(F.col("month_key").isin(months))
-            .join(affected_keys(), "encounter_key", "left_anti"))
-    _replace_partitions(spark, keep.select(*stamped.columns).unionByName(stamped), fact_path, "month_key", months)
-
-    for name, fresh in (
-            ("bridge_encounter_diagnoses", build_diagnosis_bridge(new_dx, staged_touched, dims["dim_diagnosis"])),
-            ("bridge_encounter_procedures", build_procedure_bridge(new_px, staged_touched, dims["dim_procedure"],
-                                                                   dims["dim_provider"]))):
-        old = wh[name]
-        _replace(old.join(touched_ids().withColumnRenamed("encounter_id", "encounter_key"), "encounter_key", "left_anti")
-                 .unionByName(fresh.select(*old.columns)), _path(target, name))
-
-    new_fact = spark.read.parquet(fact_path)
-    summary_keys = [m * 100 + 1 for m in months]
-    summary = monthly_summary(new_fact.where(F.col("month_key").isin(months)))
-    _replace_partitions(spark, summary, _path(target, "fact_encounters_monthly_summary"), "date_key", summary_keys)
-
-    for name, current in members.items():
-        if not changed[name].isEmpty():
-            _replace(current, f"{stage_dir}/{name}")
-    spark.createDataFrame([(b,) for b in todo], "batch_id int").write.mode("append").parquet(_path(target, APPLIED))
-    return todo
+    spark = src["encounters"].sparkSession
+    now = Version.latest(spark, target)
+    now = load_arrivals(src, now, arrivals(src, None, first_day), [f"before {first_day}"])
+    days = reduce(DataFrame.union, [src[name].select(arrival_day(name).alias("day")) for name in EXTRACTS])
+    for row in days.where(F.col("day") >= F.lit(first_day)).distinct().orderBy("day").collect():
+        now = load_arrivals(src, now, arrivals(src, row["day"], row["day"] + dt.timedelta(1)), [str(row["day"])])
+    return now
+
+
+def archive_before(now: Version, month: int) -> Version:
+    """Take the fact's months before ``month`` (``yyyyMM``) out of the reports. Loads still keep them right."""
+    if now.state["settings"].get("active_from", 0) >= month:
+        return now
+    new = now.next()
+    new.state["settings"]["active_from"] = month
+    return new.commit([])
+
+
+def open_tables(now: Version) -> dict[str, DataFrame]:
+    """The warehouse tables for reports, and archived months of the fact as ``fact_encounters_archive``."""
+    tables = {name: now.read(name) for name in WAREHOUSE_TABLES}
+    first = now.state["settings"].get("active_from", 0)
+    months = {int(part) for part in now.parts("fact_encounters")}
+    return tables | {"fact_encounters": now.read("fact_encounters", {m for m in months if m >= first}),
+                     "fact_encounters_archive": now.read("fact_encounters", {m for m in months if m < first})}

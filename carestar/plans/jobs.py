@@ -8,6 +8,8 @@ built from the same folder on first use in the application
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ from carestar.operators import timeline as tl
 from carestar.operators.bridges import DIAGNOSIS_BRIDGE_COLUMNS, PROCEDURE_BRIDGE_COLUMNS
 from carestar.operators.dimensions import DIM_PROVIDER_COLUMNS, ENCOUNTER_TYPE_ROWS
 from carestar.plans import aggregates as agg
+from carestar.plans import care, cube, incremental, money
 from carestar.plans import reports as rp
 from carestar.plans import views as vw
 from carestar.plans import warehouse as whs
 from carestar.session import new_work_dir
 from carestar.sources.tables import read_source, read_sources, write_table
+from carestar.sources.versions import Version
 
 REPORT_YEAR = 2020
 
@@ -91,6 +95,10 @@ def stage_encounter_procedures(spark: SparkSession, root: str) -> DataFrame:
 
 # Dimensions ------------------------------------------------------------
 
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root)["dim_date"]
+
+
 def dim_date_flags(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root)["dim_date"].select("date_key", "calendar_date", "is_weekend", "is_weekday", "is_holiday")
 
@@ -244,6 +252,12 @@ def diagnosis_cohort(spark: SparkSession, root: str, codes=None) -> DataFrame:
     return rp.diagnosis_cohort(wh, codes if codes else rp.most_linked_diagnosis_codes(wh, 2))
 
 
+def diagnosis_cohort_any(spark: SparkSession, root: str, codes=None) -> DataFrame:
+    """Monthly encounters with any of ``codes``; by default the two most linked diagnoses."""
+    wh = _wh(spark, root)
+    return rp.diagnosis_cohort_any(wh, codes if codes else rp.most_linked_diagnosis_codes(wh, 2))
+
+
 def weighted_allocation(spark: SparkSession, root: str) -> DataFrame:
     return rp.weighted_allocation(_wh(spark, root))
 
@@ -397,3 +411,46 @@ def readmission_by_primary_diagnosis(spark: SparkSession, root: str) -> DataFram
 
 def length_of_stay_bands(spark: SparkSession, root: str) -> DataFrame:
     return rp.length_of_stay_bands(_wh(spark, root))
+
+
+# Care, beds and money ---------------------------------------------------------
+
+def inpatient_episodes(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    return care.inpatient_episodes(_wh(spark, root)["fact_encounters"], days)
+
+
+def department_daily_census(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return care.department_daily_census(wh["fact_encounters"], wh["dim_department"])
+
+
+def chronic_comorbidity(spark: SparkSession, root: str) -> DataFrame:
+    return care.chronic_comorbidity(_wh(spark, root))
+
+
+def patient_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table of patient profiles, written and read back."""
+    return _write_back(spark, care.patient_utilization(_wh(spark, root)), "patient_utilization")
+
+
+def payer_mix(spark: SparkSession, root: str) -> DataFrame:
+    return money.payer_mix(_wh(spark, root)["fact_encounters"], read_source(spark, root, "coverages"), read_source(spark, root, "payers"))
+
+
+def revenue_by_specialty_at_visit(spark: SparkSession, root: str) -> DataFrame:
+    return money.revenue_by_specialty_at_visit(_wh(spark, root)["fact_encounters"], scd2_provider_history(spark, root))
+
+
+def fiscal_quarter_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return money.fiscal_quarter_revenue(_wh(spark, root))
+
+
+def summary_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The stored cube, written and read back."""
+    return _write_back(spark, cube.summary_cube(_wh(spark, root)["fact_encounters"]), "summary_cube")
+
+
+def daily_warehouse_load(spark: SparkSession, root: str, first_day: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Build a warehouse from what arrived before ``first_day``, load every later day in turn, and return the fact."""
+    now = incremental.load_days(read_sources(spark, root), new_work_dir(spark, "daily_loads"), first_day)
+    return now.read("fact_encounters").select(*fx.FACT_COLUMNS)

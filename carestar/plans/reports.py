@@ -201,6 +201,17 @@ def diagnosis_cohort(wh, codes) -> DataFrame:
             .select("encounter_id", "patient_id", "date_key"))
 
 
+def diagnosis_cohort_any(wh, codes) -> DataFrame:
+    """Encounters by admission month that carry at least one of ``codes`` (any sequence), each counted once."""
+    wanted = normalize_codes(codes)
+    if not wanted:
+        raise ValueError("codes must not be empty")
+    dims = F.broadcast(wh["dim_diagnosis"].where(F.upper(trimmed("icd10_code")).isin(*wanted)).select("diagnosis_key"))
+    hits = wh["bridge_encounter_diagnoses"].join(dims, "diagnosis_key", "left_semi")
+    return (wh["fact_encounters"].join(hits, "encounter_key", "left_semi")
+            .groupBy((F.col("month_key") * 100 + 1).alias("date_key")).agg(F.count("*").alias("encounter_count")))
+
+
 def weighted_allocation(wh) -> DataFrame:
     """Allowed amount spread evenly over each encounter's diagnosis bridge rows."""
     bridge = wh["bridge_encounter_diagnoses"].select("encounter_key", "diagnosis_id", "diagnosis_sequence",

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from carestar.operators import staging as st
 from carestar.operators.bridges import build_diagnosis_bridge, build_procedure_bridge
 from carestar.operators.dimensions import (
-    CALENDAR_END, CALENDAR_START,
+    CALENDAR_END, CALENDAR_START, calendar_bounds,
     build_dim_date, build_dim_department, build_dim_diagnosis, build_dim_encounter_type, build_dim_patient,
     build_dim_procedure, build_dim_provider, build_dim_specialty,
 )
@@ -122,31 +122,26 @@ SUMMARY_LAYOUT = {"fact_encounters_monthly_summary": (["date_key"], ["specialty_
 STAGED_LAYOUT = {"encounters": (["month_key"], ["encounter_id"])}
 
 
-def check_calendar(encounters: DataFrame, calendar: tuple[str, str]) -> None:
-    """Raise an error if admissions lie outside the calendar."""
-    first, last = encounters.agg(F.min("encounter_date"), F.max("encounter_date")).first()
-    if first and (first.date().isoformat() < calendar[0] or last.date().isoformat() > calendar[1]):
-        raise ValueError(f"admissions run from {first.date()} to {last.date()}, the calendar from {calendar[0]} to "
-                         f"{calendar[1]}; pass a calendar that covers them")
+def calendar_for(encounters: DataFrame) -> tuple[str, str]:
+    """First and last day of a date dimension that holds every admission and discharge."""
+    row = encounters.agg(F.min("encounter_date"), F.greatest(F.max("encounter_date"), F.max("discharge_date"))).first()
+    return calendar_bounds(row[0], row[1])
 
 
 def write_warehouse(spark: SparkSession, src: dict[str, DataFrame], target: str, as_of: str = DEFAULT_AS_OF,
-                    batch_id: int | None = 1, load_time=None,
-                    calendar: tuple[str, str] = (CALENDAR_START, CALENDAR_END)) -> dict[str, DataFrame]:
+                    batch_id: int | None = 1, load_time=None) -> dict[str, DataFrame]:
     """Stage the sources and write all twelve tables under ``target``.
 
     Order: staged extracts, then dimensions (unknown members seeded), then
     the fact partitioned by admission month and the bridges, then the monthly
     summary from the stored fact. Every table is replaced, so a rerun (also
-    after a stop part way) rewrites the same tables. ``calendar`` names the
-    first and last day of the date dimension; admissions outside it are an error,
-    since reports would leave them out.
+    after a stop part way) rewrites the same tables. The date dimension covers every
+    admission and discharge.
     """
     tables = stage_sources(src)
     tables["encounters"] = tables["encounters"].withColumn("month_key", month_key("encounter_date"))
     staged = store(spark, tables, f"{target}/staging", STAGED_LAYOUT)
-    check_calendar(staged["encounters"], calendar)
-    dims = store(spark, build_dimensions(spark, src, staged, as_of, calendar), target)
+    dims = store(spark, build_dimensions(spark, src, staged, as_of, calendar_for(staged["encounters"])), target)
     facts = build_facts(staged, dims)
     facts["fact_encounters"] = with_audit(facts["fact_encounters"], batch_id, load_time)
     facts = store(spark, facts, target, FACT_LAYOUT)

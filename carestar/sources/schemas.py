@@ -68,6 +68,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("procedure_sequence", _I), ("procedure_quantity", _I), ("procedure_modifier", _S),
         ("procedure_charge", _money(10)), ("procedure_payment", _money(10)),
         ("performing_provider_id", _L)),
+    "payers": _schema(("payer_id", _L), ("payer_name", _S), ("payer_category", _S)),
+    "coverages": _schema(
+        ("coverage_id", _L), ("patient_id", _L), ("payer_id", _L), ("plan_type", _S),
+        ("coverage_rank", _I), ("valid_from", _D), ("valid_to", _D)),
 }
 
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
@@ -75,5 +79,5 @@ SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 # Catalogs have a fixed size whatever the data volume, so joins may broadcast them.
 FIXED_CATALOGS = frozenset({
     "specialties", "departments", "diagnosis_codes", "procedure_codes",
-    "code_ranges", "holiday_calendar",
+    "code_ranges", "holiday_calendar", "payers",
 })

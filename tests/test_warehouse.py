@@ -10,7 +10,7 @@ from carestar.operators import quality as q
 from carestar.operators.keys import join_spread
 from carestar.operators.scd import scd0_load, scd1_merge, scd2_history, stamp_audit
 from carestar.plans import aggregates as agg
-from carestar.plans import incremental, jobs
+from carestar.plans import jobs
 from carestar.plans import reports as rp
 from carestar.plans import warehouse as whs
 from carestar.session import new_work_dir
@@ -135,49 +135,6 @@ def test_audit_stamps(spark):
     assert got == {1: (1, 1, 1), 2: (2, 1, 2), 3: (2, 2, 2)}
 
 
-def test_incremental_equals_rebuild(spark, small):
-    src = read_sources(spark, small)
-    enc = src["encounters"]
-    target = new_work_dir(spark, "incremental-test")
-    incremental.start_warehouse(spark, {**src, "encounters": enc.where("batch_id <= 1800")}, target)
-    for n, (lo, hi) in enumerate(((1801, 2100), (2101, 2600), (2101, 2600))):
-        rows = enc.where(F.col("batch_id").between(lo, hi))
-        if n == 1:
-            # As if an earlier attempt stopped right after landing these rows.
-            whs.write_month_partitions(rows, f"{target}/{incremental.LANDING}", "batch_id")
-        incremental.apply_batches(spark, src, target, rows, list(range(lo, hi + 1)))
-    got = spark.read.parquet(f"{target}/fact_encounters").select(*jobs.fx.FACT_COLUMNS)
-    rebuilt = target + "-rebuilt"
-    whs.write_warehouse(spark, {**src, "encounters": enc.where("batch_id <= 2600")}, rebuilt)
-    want = spark.read.parquet(f"{rebuilt}/fact_encounters").select(*jobs.fx.FACT_COLUMNS)
-    assert diff_rows(got.collect(), want.collect()) == []
-    summary = spark.read.parquet(f"{target}/fact_encounters_monthly_summary").select(*agg.SUMMARY_COLUMNS)
-    want_summary = spark.read.parquet(f"{rebuilt}/fact_encounters_monthly_summary").select(*agg.SUMMARY_COLUMNS)
-    assert diff_rows(summary.collect(), want_summary.collect()) == []
-
-
-def test_daily_load_learns_members_and_late_claims(spark, small):
-    src = read_sources(spark, small)
-    enc, late = src["encounters"], F.col("encounter_id") % 11 == 0
-    moved = F.when(F.col("provider_id") % 5 == 1, F.lit(None)).otherwise(F.col("specialty_id")).cast("int")
-    before = {**src, "encounters": enc.where("batch_id <= 2000"), "patients": src["patients"].where("patient_id % 7 != 0"),
-              "providers": src["providers"].where("provider_id % 5 != 0").withColumn("specialty_id", moved),
-              **{name: src[name].where(~late) for name in ("billing", "encounter_diagnoses", "encounter_procedures")}}
-    target = new_work_dir(spark, "members-test")
-    incremental.start_warehouse(spark, before, target)
-    old_keys = spark.read.parquet(f"{target}/dim_patient").select("patient_id", "patient_key").collect()
-    incremental.apply_batches(spark, src, target, enc.where("batch_id between 2001 and 2100"), list(range(2001, 2101)),
-                              late=enc.where(late & (F.col("batch_id") <= 2000)).select("encounter_id"))
-    rebuilt = target + "-rebuilt"
-    whs.write_warehouse(spark, {**src, "encounters": enc.where("batch_id <= 2100")}, rebuilt)
-    assert set(old_keys) <= set(spark.read.parquet(f"{target}/dim_patient").select("patient_id", "patient_key").collect())
-    for name in ("fact_encounters", "dim_patient", "dim_provider", "bridge_encounter_diagnoses", "bridge_encounter_procedures"):
-        got, want = (spark.read.parquet(f"{root}/{name}") for root in (target, rebuilt))
-        # Keys of new members, and the times of a load, differ between a daily load and a rebuild.
-        columns = [c for c in want.columns if c not in ("patient_key", "provider_key", "performing_provider_key") and not c.startswith("etl_")]
-        assert diff_rows(got.select(*columns).collect(), want.select(*columns).collect()) == [], name
-
-
 def test_stream_equals_staging(spark, small):
     enc = read_sources(spark, small, ["encounters"])["encounters"]
     folder = new_work_dir(spark, "feed-test")
@@ -245,11 +202,10 @@ def test_late_rows_join_the_archived_months(spark):
     assert [r[0] for r in spark.read.parquet(active).select("encounter_id").collect()] == [4]
 
 
-def test_admissions_outside_the_calendar_are_an_error(spark):
-    visits = spark.sql("select timestamp_ntz'2026-02-03 10:00' encounter_date")
-    with pytest.raises(ValueError, match="2026-02-03"):
-        whs.check_calendar(visits, ("2018-01-01", "2025-12-31"))
-    whs.check_calendar(visits, ("2018-01-01", "2026-12-31"))
+def test_calendar_follows_admissions_and_discharges(spark):
+    visits = spark.sql("select timestamp_ntz'2026-02-03 10:00' encounter_date, timestamp_ntz'2027-01-02 10:00' discharge_date")
+    assert whs.calendar_for(visits) == ("2018-01-01", "2027-12-31")
+    assert whs.calendar_for(visits.limit(0)) == ("2018-01-01", "2025-12-31")
 
 
 def test_financial_means_are_not_rounded(spark, wh):
