@@ -234,17 +234,21 @@ def _extend_calendar(spark: SparkSession, src: dict[str, DataFrame], new: NextVe
         new.state["settings"]["calendar"] = list(wanted)
 
 
-def load_days(src: dict[str, DataFrame], target: str, first_day: dt.date) -> Version:
+def load_days(src: dict[str, DataFrame], target: str, first_day: dt.date, days_at_once: int = 1) -> Version:
     """Build the warehouse from all rows that arrive before ``first_day``, then load each later day's arrivals in turn.
 
     Days that are recorded already are skipped, so a run that was stopped goes on where it ended.
+    To catch up faster, up to ``days_at_once`` days with arrivals go into one load; each is recorded.
     """
     spark = src["encounters"].sparkSession
     now = Version.latest(spark, target)
     now = load_arrivals(src, now, arrivals(src, None, first_day), [f"before {first_day}"])
-    days = reduce(DataFrame.union, [src[name].select(arrival_day(name).alias("day")) for name in EXTRACTS])
-    for row in days.where(F.col("day") >= F.lit(first_day)).distinct().orderBy("day").collect():
-        now = load_arrivals(src, now, arrivals(src, row["day"], row["day"] + dt.timedelta(1)), [str(row["day"])])
+    found = reduce(DataFrame.union, [src[name].select(arrival_day(name).alias("day")) for name in EXTRACTS])
+    days = [r["day"] for r in found.where(F.col("day") >= F.lit(first_day)).distinct().orderBy("day").collect()]
+    days = [day for day in days if str(day) not in now.state["loads"]]
+    for k in range(0, len(days), days_at_once):
+        some = days[k:k + days_at_once]
+        now = load_arrivals(src, now, arrivals(src, some[0], some[-1] + dt.timedelta(1)), [str(day) for day in some])
     return now
 
 

@@ -19,6 +19,7 @@ from carestar.operators import quality as q
 from carestar.operators import staging as st
 from carestar.operators import timeline as tl
 from carestar.operators.bridges import DIAGNOSIS_BRIDGE_COLUMNS, PROCEDURE_BRIDGE_COLUMNS
+from carestar.operators import reconciliation as rc
 from carestar.operators.dimensions import DIM_PROVIDER_COLUMNS, ENCOUNTER_TYPE_ROWS
 from carestar.plans import aggregates as agg
 from carestar.plans import care, cube, incremental, money
@@ -316,6 +317,11 @@ def check_column_rules(spark: SparkSession, root: str) -> DataFrame:
     return q.check_column_rules(read_sources(spark, root))
 
 
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The stored reconciliation table, written and read back."""
+    return _write_back(spark, rc.load_reconciliation(read_sources(spark, root, list(rc.RULES))), "load_reconciliation")
+
+
 # Warehouse jobs ------------------------------------------------------------
 
 def full_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
@@ -450,7 +456,7 @@ def summary_cube(spark: SparkSession, root: str) -> DataFrame:
     return _write_back(spark, cube.summary_cube(_wh(spark, root)["fact_encounters"]), "summary_cube")
 
 
-def daily_warehouse_load(spark: SparkSession, root: str, first_day: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
-    """Build a warehouse from what arrived before ``first_day``, load every later day in turn, and return the fact."""
-    now = incremental.load_days(read_sources(spark, root), new_work_dir(spark, "daily_loads"), first_day)
+def daily_warehouse_load(spark: SparkSession, root: str, first_day: dt.date = dt.date(2024, 12, 1), days_at_once: int = 7) -> DataFrame:
+    """Build a warehouse from what arrived before ``first_day``, load all later days in order, and return the fact."""
+    now = incremental.load_days(read_sources(spark, root), new_work_dir(spark, "daily_loads"), first_day, days_at_once)
     return now.read("fact_encounters").select(*fx.FACT_COLUMNS)

@@ -6,7 +6,7 @@ night of a stay, and correlated lookups, which are right but would not scale.
 
 from __future__ import annotations
 
-from carestar.plans.check_sql import ATTRIBUTE_SQL, CHECK_SQL, _cents, _round_ratio
+from carestar.plans.check_sql import ATTRIBUTE_SQL, CHECK_SQL, _cents, _round_ratio, _with
 
 _STAR = f"""
 WITH fact AS ({CHECK_SQL["fact_encounters"]}),
@@ -105,3 +105,20 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS calendar_date, y
        (day(d) - 1) // 7 + 1 AS week_of_month FROM named
 UNION ALL SELECT -1, DATE '1900-01-01', 1900, 1, 1, 'Unknown', 'Unk', 1, 1, 1, 'Unknown', 'Unk', false, false, true, 1900, 1, 1, 1, 1, 1""",
 }
+
+
+def _reconciled(table: str, staged: str, amount: str | None) -> str:
+    """Outcomes of one extract: the staged table says what was loaded, and what is left over was superseded."""
+    orphan = "false" if table in ("encounters", "patients", "providers") else "encounter_id NOT IN (SELECT encounter_id FROM encounters)"
+    rows, money = f"(SELECT *, {orphan} AS orphan FROM (SELECT DISTINCT * FROM {table}))", f"coalesce(sum({amount}), 0)" if amount else "0"
+    counts = {"all": f"SELECT count(*), {money} FROM {table}", "each": f"SELECT count(*), {money} FROM {rows}",
+              "orphan": f"SELECT count(*), {money} FROM {rows} WHERE orphan", "loaded": f"SELECT count(*), {money} FROM {staged}"}
+    n, m = ({k: f"(SELECT c{i} FROM ({sql}) t(c0, c1))" for k, sql in counts.items()} for i in (0, 1))
+    outcomes = {"loaded": "{loaded}", "orphan": "{orphan}", "repeated": "{all} - {each}", "superseded": "{each} - {orphan} - {loaded}"}
+    return " UNION ALL ".join(f"SELECT '{table}' AS source_table, '{outcome}' AS outcome, {rule.format(**n)} AS row_count, "
+                              f"{rule.format(**m) if amount else 'NULL'} AS amount" for outcome, rule in outcomes.items())
+
+
+REPORT_SQL["load_reconciliation"] = _with(" UNION ALL ".join(_reconciled(*x) for x in (
+    ("encounters", "staged_encounters", None), ("billing", "staged_claims", "claim_amount"), ("encounter_diagnoses", "staged_dx", None),
+    ("encounter_procedures", "staged_px", "procedure_charge"), ("patients", "staged_patients", None), ("providers", "staged_providers", None))))
