@@ -175,10 +175,11 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     """
     own = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     found = near_duplicates(documents.select(own.alias("doc_id"), "text"), shingle_words, radius)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_own"))
-    rows = documents.withColumn("_own", own).join(kept, "_own", "left_semi")
-    place = F.row_number().over(Window.partitionBy("_own").orderBy("_own"))
-    return rows.withColumn("_place", place).where("_place = 1").select(*[F.col(f"`{c}`") for c in documents.columns])
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("own"))
+    # The input's columns travel in one struct, so that none can clash with a name used here.
+    rows = documents.select(own.alias("own"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")).join(kept, "own", "left_semi")
+    place = F.row_number().over(Window.partitionBy("own").orderBy("own"))
+    return rows.withColumn("place", place).where("place = 1").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
