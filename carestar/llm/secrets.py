@@ -106,6 +106,9 @@ def _stream(data: memoryview, start: int) -> Iterator[tuple[bytes, int]]:
         return
 
 
+CONTINUES = "".join(map(chr, range(0x20, 0x7F))) + "\t\r"
+
+
 def _packed(text: str) -> int:
     """Where the first compressed data begins that can be read; -1 if there is none."""
     for match in PACKED.finditer(text) if any(head in text for head in HEADS) else ():
@@ -116,9 +119,9 @@ def _packed(text: str) -> int:
 
 
 def _unpacked(text: str, locate: Callable[[int, int], Span]) -> Iterator[Layer]:
-    """Layers of compressed data anywhere in the layer, in blocks that end with a line.
+    """Layers of compressed data anywhere in the layer, in blocks that end where no match can go on.
 
-    No pattern runs over a line's end. Compressed data inside is kept whole, with all that
+    That is after a line's end and any other character but printable ASCII, blanks and tabs. Compressed data inside is kept whole, with all that
     follows it.
     """
     match = PACKED.search(text) if any(head in text for head in HEADS) else None
@@ -134,11 +137,12 @@ def _unpacked(text: str, locate: Callable[[int, int], Span]) -> Iterator[Layer]:
             held, inner = [], False
             for block, _ in _stream(data, start):
                 block = block.decode("latin-1")
-                if not inner:
+                # A long run that a match could span is joined once, at its end.
+                if not inner and (block.rstrip(CONTINUES) or any(head in (held[-1][-8:] if held else "") + block for head in HEADS)):
                     block = "".join([*held, block])
                     held, packed = [], _packed(block)
                     inner = packed >= 0
-                    cut = block.rfind("\n", 0, packed if inner else len(block)) + 1
+                    cut = len(block[:packed if inner else len(block)].rstrip(CONTINUES))
                     if cut:
                         yield block[:cut], place
                     block = block[cut:]
