@@ -24,6 +24,7 @@ from carestar.operators.dimensions import DIM_PROVIDER_COLUMNS, ENCOUNTER_TYPE_R
 from carestar.plans import aggregates as agg
 from carestar.plans import care, cube, incremental, money
 from carestar.plans import reports as rp
+from carestar.plans import research, restatement, risk
 from carestar.plans import views as vw
 from carestar.plans import warehouse as whs
 from carestar.session import new_work_dir
@@ -443,6 +444,28 @@ def payer_mix(spark: SparkSession, root: str) -> DataFrame:
     return money.payer_mix(_wh(spark, root)["fact_encounters"], read_source(spark, root, "coverages"), read_source(spark, root, "payers"))
 
 
+def receivables_aging(spark: SparkSession, root: str) -> DataFrame:
+    return money.receivables_aging(_wh(spark, root)["fact_encounters"], read_source(spark, root, "coverages"), read_source(spark, root, "payers"))
+
+
+def month_close_restatement(spark: SparkSession, root: str, close_days: int = 5) -> DataFrame:
+    return restatement.month_close_restatement(read_source(spark, root, "encounters"), read_source(spark, root, "billing"), close_days)
+
+
+def provider_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return research.provider_outcomes(_wh(spark, root))
+
+
+def readmission_risk(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    wh = _wh(spark, root)
+    return risk.readmission_risk(wh["fact_encounters"], wh["staged_encounters"], cutoff)
+
+
+def research_extract(spark: SparkSession, root: str, secret: str = "study-1", k: int = 11) -> DataFrame:
+    """The stored extract, written and read back. Give every study a secret of its own."""
+    return _write_back(spark, research.research_extract(_wh(spark, root), secret, k), "research_extract")
+
+
 def revenue_by_specialty_at_visit(spark: SparkSession, root: str) -> DataFrame:
     return money.revenue_by_specialty_at_visit(_wh(spark, root)["fact_encounters"], scd2_provider_history(spark, root))
 

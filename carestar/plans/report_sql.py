@@ -16,7 +16,60 @@ history AS ({ATTRIBUTE_SQL["scd2_provider_history"]}),
 conditions AS (SELECT DISTINCT f.patient_id, l.diagnosis_id FROM links l JOIN fact f USING (encounter_key)
                JOIN diagnosis_codes d USING (diagnosis_id) WHERE d.is_chronic AND f.patient_id <> -1)"""
 
+_PAYERS = """
+held AS (SELECT f.encounter_id, c.payer_id, row_number() OVER (PARTITION BY f.encounter_id ORDER BY c.coverage_rank NULLS LAST, c.valid_from DESC, c.coverage_id DESC) AS n
+         FROM fact f JOIN coverages c ON c.patient_id = f.patient_id AND f.patient_id <> -1 AND CAST(f.encounter_date AS DATE) >= c.valid_from
+              AND (c.valid_to IS NULL OR CAST(f.encounter_date AS DATE) <= c.valid_to)),
+named AS (SELECT f.*, CASE WHEN h.encounter_id IS NULL THEN 'No Coverage' ELSE coalesce(trim(p.payer_name), 'Unknown Payer') END AS payer_name
+          FROM fact f LEFT JOIN (SELECT * FROM held WHERE n = 1) h USING (encounter_id) LEFT JOIN payers p USING (payer_id))"""
+
+_STRATA = f"""{_STAR},
+people AS ({ATTRIBUTE_SQL["dim_patient"]}),
+illnesses (diagnosis_id, code, plain_code, description, diagnosis_category) AS ({ATTRIBUTE_SQL["dim_diagnosis"]}),
+described AS (SELECT f.*, CASE WHEN f.primary_diagnosis_id = -1 THEN 'Unknown' ELSE i.diagnosis_category END AS diagnosis_category,
+                     coalesce(p.age_group, 'Unknown') AS age_group, p.gender, p.is_test_patient
+              FROM fact f LEFT JOIN people p ON p.patient_id = f.patient_id LEFT JOIN illnesses i ON i.diagnosis_id = f.primary_diagnosis_id)"""
+
 REPORT_SQL: dict[str, str] = {
+    "receivables_aging": f"""{_STAR},{_PAYERS},
+claims AS (SELECT * FROM named WHERE claim_date IS NOT NULL AND (claim_status IN ('Processing', 'Pending') OR claim_status = 'Paid' AND payment_date IS NOT NULL)),
+ends AS (SELECT last_day(unnest(range(date_trunc('month', min(claim_date)), greatest(max(claim_date), max(payment_date)) + INTERVAL 1 DAY, INTERVAL 1 MONTH))) AS month_end
+         FROM claims)
+SELECT month_end, payer_name, CASE WHEN month_end - claim_date <= 30 THEN '0-30' WHEN month_end - claim_date <= 60 THEN '31-60'
+       WHEN month_end - claim_date <= 90 THEN '61-90' WHEN month_end - claim_date <= 120 THEN '91-120' ELSE '121+' END AS age_band,
+       count(*) AS open_claims, sum(claim_amount) AS open_amount
+FROM ends JOIN claims ON claim_date <= month_end AND (payment_date IS NULL OR payment_date > month_end) GROUP BY ALL""",
+    "provider_outcomes": f"""{_STRATA},
+stays AS (SELECT *, EXISTS (SELECT 1 FROM ({CHECK_SQL["readmission_pairs"]}) r WHERE r.index_encounter_id = d.encounter_id) AS again FROM described d
+          WHERE encounter_type = 'Inpatient' AND discharge_date IS NOT NULL),
+alike AS (SELECT *, avg(CAST(length_of_stay_days AS DOUBLE)) OVER s AS days, avg(CAST(had_complication AS INTEGER)) OVER s AS complications,
+                 avg(CAST(again AS INTEGER)) OVER s AS readmissions FROM stays WINDOW s AS (PARTITION BY diagnosis_category, age_group))
+SELECT provider_id, count(*) AS stays, sum(length_of_stay_days) AS observed_days, sum(days) AS expected_days,
+       CAST(sum(length_of_stay_days) AS DOUBLE) / nullif(sum(days), 0) AS stay_index, count(*) FILTER (WHERE had_complication) AS observed_complications,
+       sum(complications) AS expected_complications, count(*) FILTER (WHERE had_complication) / nullif(sum(complications), 0) AS complication_index,
+       count(*) FILTER (WHERE again) AS observed_readmissions, sum(readmissions) AS expected_readmissions,
+       count(*) FILTER (WHERE again) / nullif(sum(readmissions), 0) AS readmission_index FROM alike GROUP BY provider_id""",
+    "research_extract": f"""{_STRATA},
+real AS (SELECT *, year(encounter_date) AS y FROM described WHERE patient_id <> -1 AND NOT is_test_patient)
+SELECT sha256('study-1:' || patient_id) AS research_id, encounter_sequence_number AS visit_number,
+       date_diff('day', (SELECT min(encounter_date) FROM fact x WHERE x.patient_id = r.patient_id), encounter_date) AS days_since_first,
+       y AS admission_year, age_group, gender, encounter_type, length_of_stay_days, is_readmission_30day, diagnosis_category FROM real r
+WHERE (SELECT count(DISTINCT patient_id) FROM real x WHERE x.y = r.y AND x.age_group = r.age_group AND x.gender = r.gender) >= 11""",
+    "month_close_restatement": """
+WITH rows_ AS (SELECT *, date_trunc('month', encounter_date) AS m, DATE '2019-01-01' + (batch_id - 1) AS arrived,
+                      CASE upper(trim(encounter_type)) WHEN 'INPATIENT' THEN 'Inpatient' WHEN 'OUTPATIENT' THEN 'Outpatient'
+                           WHEN 'ER' THEN 'ER' WHEN 'TELEHEALTH' THEN 'Telehealth' ELSE 'Unknown' END AS kind FROM encounters),
+cuts AS (SELECT DISTINCT m AS cut, last_day(m) + 5 AS closed FROM rows_),
+then_rows AS (SELECT *, row_number() OVER (PARTITION BY cut, encounter_id ORDER BY updated_at DESC) AS n FROM rows_ JOIN cuts ON arrived <= closed),
+now_rows AS (SELECT *, row_number() OVER (PARTITION BY encounter_id ORDER BY updated_at DESC) AS n FROM rows_),
+at_close AS (SELECT encounter_id, m, kind, (SELECT coalesce(first(allowed_amount ORDER BY submitted_at DESC, claim_id DESC), 0) FROM billing b
+                    WHERE b.encounter_id = t.encounter_id AND CAST(b.submitted_at AS DATE) <= t.closed) AS allowed FROM then_rows t WHERE n = 1 AND m = cut),
+today AS (SELECT encounter_id, m, kind, (SELECT coalesce(first(allowed_amount ORDER BY submitted_at DESC, claim_id DESC), 0) FROM billing b
+                 WHERE b.encounter_id = t.encounter_id) AS allowed FROM now_rows t WHERE n = 1)
+SELECT CAST(strftime(m, '%Y%m%d') AS INTEGER) AS date_key, kind AS encounter_type, count(c.allowed) AS encounters_at_close, count(t.allowed) AS encounters_now,
+       count(*) FILTER (WHERE c.allowed IS NULL) AS encounters_added, count(*) FILTER (WHERE t.allowed IS NULL) AS encounters_removed,
+       coalesce(sum(c.allowed), 0) AS allowed_at_close, coalesce(sum(t.allowed), 0) AS allowed_now
+FROM at_close c FULL JOIN today t USING (encounter_id, m, kind) GROUP BY ALL""",
     "inpatient_episodes": f"""{_STAR},
 stays AS (SELECT *, coalesce(discharge_date, encounter_date) AS stay_end FROM fact WHERE encounter_type = 'Inpatient' AND patient_id <> -1),
 marked AS (SELECT *, encounter_date <= max(stay_end) OVER (PARTITION BY patient_id ORDER BY encounter_date, encounter_id
@@ -53,12 +106,7 @@ SELECT patient_id, encounter_count, inpatient_count, er_count, first_date, last_
        rank() OVER (ORDER BY total_allowed DESC) AS cost_rank,
        {_round_ratio(_cents("sum(total_allowed) OVER (ORDER BY total_allowed DESC)"), _cents("sum(total_allowed) OVER ()"), 100)} AS cumulative_pct
 FROM profiles p""",
-    "payer_mix": f"""{_STAR},
-held AS (SELECT f.encounter_id, c.payer_id, row_number() OVER (PARTITION BY f.encounter_id ORDER BY c.coverage_rank NULLS LAST, c.valid_from DESC, c.coverage_id DESC) AS n
-         FROM fact f JOIN coverages c ON c.patient_id = f.patient_id AND f.patient_id <> -1 AND CAST(f.encounter_date AS DATE) >= c.valid_from
-              AND (c.valid_to IS NULL OR CAST(f.encounter_date AS DATE) <= c.valid_to)),
-named AS (SELECT f.*, CASE WHEN h.encounter_id IS NULL THEN 'No Coverage' ELSE coalesce(trim(p.payer_name), 'Unknown Payer') END AS payer_name
-          FROM fact f LEFT JOIN (SELECT * FROM held WHERE n = 1) h USING (encounter_id) LEFT JOIN payers p USING (payer_id))
+    "payer_mix": f"""{_STAR},{_PAYERS}
 SELECT CAST(date_key // 100 * 100 + 1 AS INTEGER) AS date_key, payer_name, count(*) AS encounter_count, count(DISTINCT patient_id) AS unique_patients,
        sum(allowed_amount) AS total_allowed, sum(insurance_payment) AS total_insurance_payment, sum(patient_responsibility) AS total_patient_responsibility,
        {_round_ratio("count(*)", "sum(count(*)) OVER (PARTITION BY date_key // 100)", 100)} AS encounter_share_pct,
