@@ -13,19 +13,19 @@ WORD_BREAK = r"[\s\x0B]+"
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, scale: int = SCALE) -> Column:
-    """Sorted hashes of a text's word shingles that lie in the lowest 1/``scale`` of all values.
+    """Sorted 32-bit hashes of a text's word shingles that lie in the lowest 1/``scale`` of all values.
 
     The smallest hash is kept even above that, so every text with words has a sketch. A text
     of fewer words than a shingle is one shingle; null and blank texts give an empty sketch.
     Sketches of any sizes can be merged: unite them and drop what neither rule keeps.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), WORD_BREAK), lambda w: w != "")
-    limit = F.lit(-(2**63) + 2**64 // scale)
+    limit = F.lit(2**32 // scale)
 
     def shingles(words: Column) -> Column:
         last = F.greatest(F.size(words) - shingle_words, F.lit(0))
         return F.transform(F.sequence(F.lit(0), last),
-                           lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(shingle_words)]))
+                           lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(words, i + k) for k in range(shingle_words)]), 32))
 
     def keep(hashes: Column) -> Column:
         return F.array_sort(F.array_distinct(F.concat(F.filter(hashes, lambda h: h < limit), F.array(F.array_min(hashes)))))
@@ -39,8 +39,8 @@ def let(value: Column, use) -> Column:
 
 
 def fingerprint(hashes: Column) -> Column:
-    """A sketch as text: 16 hexadecimal digits for each hash."""
-    return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+    """A sketch as text: 8 hexadecimal digits for each hash."""
+    return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
 
 
 def containment(inner: Column, outer: Column) -> Column:
@@ -70,9 +70,12 @@ def with_next(rows: DataFrame, order: str, column: str) -> DataFrame:
     here = F.struct(own.alias("part"), F.lit(0).alias("after"))
     before = F.struct(F.pmod(own - 1, F.lit(len(bounds))).alias("part"), F.lit(1).alias("after"))
     places = F.when(F.array_contains(starts, F.col("_key")), F.array(here, before)).otherwise(F.array(here))
-    window = Window.partitionBy("_place.part").orderBy("_place.after", "_key", column)
-    return (rows.withColumn("_key", key).withColumn("_place", F.explode(places))
-            .withColumn("next", F.lead(column).over(window)).where("_place.after = 0").drop("_key", "_place"))
+    window = Window.partitionBy("_part").orderBy("_after", "_key", column)
+    # Each range has a task of its own; dealt by hash, several would meet in one.
+    placed = (rows.withColumn("_key", key).withColumn("_place", F.explode(places))
+              .withColumns({"_part": F.col("_place.part"), "_after": F.col("_place.after")}).drop("_place")
+              .repartitionById(len(bounds), F.col("_part")))
+    return placed.withColumn("next", F.lead(column).over(window)).where("_after = 0").drop("_key", "_part", "_after")
 
 
 def edit_stability(documents: DataFrame) -> DataFrame:
