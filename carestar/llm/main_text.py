@@ -193,16 +193,10 @@ class Page:
         sums = [0.0] * count
         for i in range(1, count):
             sums[self.parents[i]] += densities[i]
-        landmarks = [i for i in range(count) if self.names[i] in LANDMARKS and not hidden[i] and chars[i]]
         core = max(range(count), key=lambda i: (sums[i], -i))
         path = [core]
         while path[-1]:
             path.append(self.parents[path[-1]])
-        marked = [i for i in path if i in landmarks]
-        if marked:
-            return marked[0]
-        if landmarks:
-            return max(landmarks, key=lambda i: (sums[i], -i))
         body = next((i for i in path if self.names[i] == "body"), 0)
         wide = [i for i in path if i in (core, body) or densities[i] >= densities[body]]
         best = core
