@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,8 +15,12 @@ from carestar.llm.tables import read_table, store
 SCALE = 64
 TOP = 20
 QUERY_STEP = 20
+#: Most rows of a block, and most bytes that its components take as 64-bit integers.
 BLOCK_ROWS = 65_536
+BLOCK_BYTES = 128 << 20
 BLOCK_QUERIES = 1024
+#: Blocks of queries that a task puts to one block of the index before the index is sent again.
+BUNDLE = 16
 
 
 def pack(flags: np.ndarray) -> np.ndarray:
@@ -26,6 +30,14 @@ def pack(flags: np.ndarray) -> np.ndarray:
     return np.packbits(padded, bitorder="little").view(np.uint64)
 
 
+def slice_up(values: np.ndarray) -> bytes:
+    """The stored form of a :class:`SlicedBlock`: its digits, the lowest value of each attribute, and the bitmaps."""
+    lowest = values.min(axis=0)
+    digits = max(1, int((values.max(axis=0) - lowest).max()).bit_length())
+    slices = [pack(column - low >> k & 1) for column, low in zip(values.T, lowest, strict=True) for k in range(digits)]
+    return np.int64(digits).tobytes() + lowest.tobytes() + b"".join(s.tobytes() for s in slices)
+
+
 def unpack(bitmap: np.ndarray) -> np.ndarray:
     return np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
 
@@ -33,14 +45,14 @@ def unpack(bitmap: np.ndarray) -> np.ndarray:
 class SlicedBlock:
     """Bitmaps of a block of vectors: one for each attribute and binary digit of its value."""
 
-    def __init__(self, values: np.ndarray):
-        self.rows = len(values)
-        self.lowest = values.min(axis=0)
-        spread = values - self.lowest
-        self.digits = max(1, int(spread.max()).bit_length())
-        self.slices = [[pack(column >> k & 1) for k in range(self.digits)] for column in spread.T]
-        self.inverted = [[~s for s in attribute] for attribute in self.slices]
-        self.exists = pack(np.ones(self.rows, bool))
+    def __init__(self, stored: bytes, rows: int):
+        words = -(-rows // 64)
+        self.digits = int(np.frombuffer(stored, np.int64, 1)[0])
+        width = (len(stored) - 8) // (8 + 8 * self.digits * words)
+        self.lowest = np.frombuffer(stored, np.int64, width, 8)
+        self.slices = np.frombuffer(stored, np.uint64, -1, 8 + 8 * width).reshape(width, self.digits, words)
+        self.inverted = ~self.slices
+        self.exists = pack(np.ones(rows, bool))
 
     def scores(self, query: np.ndarray) -> tuple[list[np.ndarray], int]:
         """Slices of the inner product of every row with ``query``, lowest first, and what to add to it.
@@ -125,48 +137,53 @@ def search(vectors: DataFrame, top: int = TOP, query_step: int = QUERY_STEP, sca
     another row of the same id is a candidate, and repeated queries each give their rows. An
     empty table gives an empty result; other columns are left out.
     """
+    spark = vectors.sparkSession
     component = lambda x: F.floor(x.cast("double") * scale)
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     rows = vectors.where((F.size("embedding") > 0) & usable & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.transform("embedding", component).alias("v"))
     rows = store(rows.withColumn("row", F.monotonically_increasing_id()), "vectors")
     total, width = rows.agg(F.count("*"), F.max(F.size("v"))).first()
-    blocks = -(-total // BLOCK_ROWS) or 1
+    blocks = -(-total // max(64, min(BLOCK_ROWS, BLOCK_BYTES // (8 * (width or 1))))) or 1
     queries = rows.where(F.col("vec_id") % query_step == 0)
-    groups = -(-queries.count() // BLOCK_QUERIES) or 1
+    groups = -(-queries.count() // max(64, min(BLOCK_QUERIES, BLOCK_BYTES // (8 * (width or 1))))) or 1
 
-    def gather(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["vec_id", "row"])
-        values = np.zeros((len(block), width), np.int64)
-        for i, v in enumerate(block["v"]):
-            values[i, :len(v)] = v
-        return pd.DataFrame({"part": [key[0]], "ids": [block["vec_id"].to_numpy().tobytes()],
-                             "rows": [block["row"].to_numpy().tobytes()], "values": [_narrow(values)]})
+    def dealt(part: DataFrame, count: int, form: Callable[[np.ndarray], bytes]) -> DataFrame:
+        def gather(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+            block = block.sort_values(["vec_id", "row"])
+            values = np.zeros((len(block), width), np.int64)
+            for i, v in enumerate(block["v"]):
+                values[i, :len(v)] = v
+            return pd.DataFrame({"part": [key[0]], "ids": [block["vec_id"].to_numpy().tobytes()],
+                                 "rows": [block["row"].to_numpy().tobytes()], "values": [form(values)]})
 
-    def dealt(part: DataFrame, count: int) -> DataFrame:
         return part.groupBy(F.pmod(F.xxhash64("row"), F.lit(count)).cast("int").alias("part")).applyInPandas(
             gather, "part int, ids binary, rows binary, values binary")
 
-    index = store(dealt(rows, blocks), "vector-blocks").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    asked = store(dealt(queries, groups), "query-blocks").select(
-        F.col("part").alias("group"), F.col("ids").alias("query_ids"), F.col("rows").alias("query_rows"), F.col("values").alias("queries"))
-    # Each block of the index meets each block of queries once.
-    pairs = index.join(asked.hint("shuffle_hash"), "group").repartition(blocks * groups, "group", "part")
+    # A small index still keeps all cores busy: its queries are then dealt to more tasks.
+    cores = spark.sparkContext.defaultParallelism
+    bundles = max(-(-groups // BUNDLE), min(groups, -(-cores // blocks)))
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    index = store(dealt(rows, blocks, slice_up), "vector-blocks").select("*", each(bundles).alias("bundle"), F.lit(-1).alias("group"))
+    asked = store(dealt(queries, groups, _narrow), "query-blocks").withColumnRenamed("part", "group").select(
+        "*", each(blocks).alias("part"), (F.col("group") % bundles).alias("bundle"))
+    # A task gets a block of the index first, then one block of queries after another.
+    pairs = index.unionByName(asked).repartition(blocks * bundles, "part", "bundle").sortWithinPartitions("part", "bundle", "group")
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in batch.to_pylist():
-                ids, places = np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["rows"], np.int64)
-                block = SlicedBlock(_wide(pair["values"], len(ids)))
-                own = {row: i for i, row in enumerate(places.tolist())}
-                query_ids = np.frombuffer(pair["query_ids"], np.int64)
-                query_rows = np.frombuffer(pair["query_rows"], np.int64).tolist()
-                queries = _wide(pair["queries"], len(query_ids))
-                found = [block.top(q, top, own.get(row, -1)) for q, row in zip(queries, query_rows, strict=True)]
+            for i in range(batch.num_rows):
+                part = batch.slice(i, 1).to_pylist()[0]
+                part_ids, part_rows = np.frombuffer(part["ids"], np.int64), np.frombuffer(part["rows"], np.int64)
+                if part["group"] < 0:
+                    ids, block = part_ids, SlicedBlock(part["values"], len(part_ids))
+                    own = {row: i for i, row in enumerate(part_rows.tolist())}
+                    continue
+                found = [block.top(q, top, own.get(row, -1)) for q, row in zip(_wide(part["values"], len(part_ids)), part_rows.tolist(), strict=True)]
                 sizes = [len(at) for at, _ in found]
                 at, scores = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, sizes)), pa.array(np.repeat(query_rows, sizes)), pa.array(ids[at]),
+                    [pa.array(np.repeat(part_ids, sizes)), pa.array(np.repeat(part_rows, sizes)), pa.array(ids[at]),
                      pa.array(scores)], ["query_id", "query_row", "vec_id", "score"])
 
     found = pairs.mapInArrow(best, "query_id long, query_row long, vec_id long, score long")

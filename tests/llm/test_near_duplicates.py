@@ -7,7 +7,7 @@ import re
 import numpy as np
 import xxhash
 
-from carestar.llm import simhash
+from carestar.llm import simhash, vector_search
 from carestar.llm.sketches import edit_stability
 from carestar.llm.vector_search import search
 
@@ -92,6 +92,43 @@ def test_search_equals_brute_force(spark):
     assert search(table.limit(0)).count() == 0
 
 
+def test_wide_vectors_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_BYTES", 8 * 1536 * 70)
+    monkeypatch.setattr(vector_search, "BUNDLE", 2)
+    vectors = np.random.default_rng(5).normal(0, 0.2, (400, 1536)).astype(np.float32)
+    table = spark.createDataFrame([(i // 2 * 20 if i % 2 else i * 20 + 1, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    ids = np.array([i // 2 * 20 if i % 2 else i * 20 + 1 for i in range(400)])
+    values = np.floor(64 * vectors.astype(float)).astype(int)
+    expected = []
+    for place in np.flatnonzero(ids % 20 == 0):
+        scores = values @ values[place]
+        best = sorted((-scores[k], ids[k]) for k in range(400) if k != place)[:20]
+        expected += [(ids[place], rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, search(table).collect())) == sorted(expected)
+
+
+def brute_sketch(text):
+    words = text.lower().split()
+    hashes = set()
+    for i in range(max(1, len(words) - 4)) if words else ():
+        code = 42
+        for word in words[i:i + 5]:
+            code = xxhash.xxh64_intdigest(word.encode(), seed=code)
+        hashes.add(code >> 32)
+    return {h for h in hashes if h < 2**31 or h == min(hashes)}
+
+
+def test_fingerprints_and_likeness_equal_brute_force(documents):
+    texts = [t or "" for t in made_texts()]
+    share = lambda a, b: len(a & b) / len(a) if a else float(not b)
+    for row in edit_stability(documents(enumerate(texts))).collect():
+        text, following = texts[row.doc_id], texts[(row.doc_id + 1) % len(texts)]
+        own, edited = brute_sketch(text), brute_sketch(text[:len(text) - len(text) // 4] + following[:len(text) // 4])
+        assert row.fingerprint == "".join(f"{h:08x}" for h in sorted(own))
+        assert row.edited_fingerprint == "".join(f"{h:08x}" for h in sorted(edited))
+        assert row.near_edited == share(own, edited) and row.near_next == share(own, brute_sketch(following))
+
+
 def test_likeness_of_short_texts(documents):
     chosen = random.Random(4)
     texts = [" ".join(str(chosen.randrange(10**5, 10**6)) for _ in range(60)) for _ in range(300)]
