@@ -13,7 +13,8 @@ changed patients and providers. The load
 5. writes the months that gained, lost or changed rows, and their summary rows;
 6. switches all tables to the new version at once (see :mod:`carestar.sources.versions`).
 
-A load that stops before the last step has changed nothing, and is simply run again.
+A load that stops before the last step has changed nothing, and is simply run again. Rows of erased
+patients are turned away before the first step (see :mod:`carestar.plans.erasure`).
 """
 
 from __future__ import annotations
@@ -34,14 +35,13 @@ from carestar.operators.scd import scd1_merge, stamp_audit
 from carestar.operators.timeline import TIMELINE_COLUMNS, patient_timeline
 from carestar.plans import warehouse as whs
 from carestar.plans.aggregates import monthly_summary
+from carestar.plans.erasure import turn_away
 from carestar.sources.schemas import SOURCE_SCHEMAS
-from carestar.sources.versions import NextVersion, Version
+from carestar.sources.versions import WAITING, NextVersion, Version
 
 #: Tables of rows that belong to an encounter. They are kept as they arrived, by the encounter's month.
 CHILDREN = ("billing", "encounter_diagnoses", "encounter_procedures")
 EXTRACTS = ("encounters", *CHILDREN, "patients", "providers")
-#: Month of rows whose encounter hasn't arrived yet.
-WAITING = 0
 FIRST_BATCH_DAY = dt.date(2019, 1, 1)
 
 
@@ -131,6 +131,7 @@ def load_arrivals(src: dict[str, DataFrame], now: Version, arrived: dict[str, Da
     if set(names) <= set(now.state["loads"]):
         return now
     arrived = {name: arrived.get(name, spark.createDataFrame([], SOURCE_SCHEMAS[name])) for name in EXTRACTS}
+    now, arrived = turn_away(now, arrived)
     new = now.next()
     if not now.state["number"]:
         _catalog_dimensions(spark, src, new)

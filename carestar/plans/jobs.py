@@ -22,7 +22,7 @@ from carestar.operators.bridges import DIAGNOSIS_BRIDGE_COLUMNS, PROCEDURE_BRIDG
 from carestar.operators import reconciliation as rc
 from carestar.operators.dimensions import DIM_PROVIDER_COLUMNS, ENCOUNTER_TYPE_ROWS
 from carestar.plans import aggregates as agg
-from carestar.plans import care, cube, incremental, money
+from carestar.plans import care, cube, erasure, incremental, money
 from carestar.plans import reports as rp
 from carestar.plans import research, restatement, risk
 from carestar.plans import views as vw
@@ -483,3 +483,12 @@ def daily_warehouse_load(spark: SparkSession, root: str, first_day: dt.date = dt
     """Build a warehouse from what arrived before ``first_day``, load all later days in order, and return the fact."""
     now = incremental.load_days(read_sources(spark, root), new_work_dir(spark, "daily_loads"), first_day, days_at_once)
     return now.read("fact_encounters").select(*fx.FACT_COLUMNS)
+
+
+def erase_patients(spark: SparkSession, root: str, patient_ids: list[int] | None = None) -> DataFrame:
+    """Build a warehouse of its own, erase patients from it (default: all test patients), and report what is left by month."""
+    src = read_sources(spark, root)
+    empty = Version.latest(spark, new_work_dir(spark, "erasure"))
+    built = incremental.load_arrivals(src, empty, {name: src[name] for name in incremental.EXTRACTS}, ["all"])
+    ids = None if patient_ids is None else spark.createDataFrame([(i,) for i in patient_ids], "patient_id long")
+    return erasure.erasure_report(built, erasure.erase_patients(built, ids))
