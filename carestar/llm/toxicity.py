@@ -25,12 +25,13 @@ WORD = re.compile(r"\w+")
 MEMO_WORDS = 150_000
 #: Powers of an odd number, which tell the places of letters apart in an n-gram's code.
 FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 2**64)) for k in range(ORDER)]
-#: Log-likelihood ratio up to which a word is no evidence: rare ordinary words reach it by chance.
-NOISE = 3.0
+#: Log-likelihood ratio up to which a word is no evidence: rare ordinary words reach it by chance, and
+#: a text's many ordinary words would outweigh a few toxic ones.
+NOISE = 4.0
 #: Keeps the logarithm of a text's evidence finite where it has none.
-FLOOR = 0.1
+FLOOR = 0.003
 #: Slope and middle of the curve before any document is seen, and how strongly they hold.
-PRIOR = (3.0, -0.5)
+PRIOR = (3.0, -3.5)
 PULL = 0.01
 
 
@@ -140,17 +141,13 @@ class WordModel(dict):
         self.update(zip(words, np.maximum(0.0, np.add.reduceat(values, starts) - NOISE).tolist(), strict=True))
 
     def evidence(self, text: str | None) -> float:
-        """Logarithm of a text's ratio, normalised by the root of its number of words.
-
-        So one odd word in a long text says little, and the same share of toxic words says
-        more the longer the text is.
-        """
+        """Logarithm of a text's ratio, normalised by its number of words: one odd word in a long text says little."""
         if len(self) > MEMO_WORDS:
             self.clear()
         words = WORD.findall((text or "").lower())
         if new := [word for word in {*words} if word not in self]:
             self.learn(new)
-        return math.log(FLOOR + sum(map(self.__getitem__, words)) / math.sqrt(max(1, len(words))))
+        return math.log(FLOOR + sum(map(self.__getitem__, words)) / max(1, len(words)))
 
 
 @dataclass
