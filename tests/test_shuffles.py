@@ -26,3 +26,7 @@ def plan(df) -> str:
 def test_staging_shuffles_encounters_once(spark, small):
     staged = st.stage_encounters(read_source(spark, small, "encounters"))
     assert plan(staged).count("Exchange hashpartitioning") == 1
+
+
+def test_summary_does_not_repeat_facts_to_count_members(spark, wh):
+    assert "Expand" not in plan(monthly_summary(wh["fact_encounters"]))
