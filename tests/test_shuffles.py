@@ -30,3 +30,9 @@ def test_staging_shuffles_encounters_once(spark, small):
 
 def test_summary_does_not_repeat_facts_to_count_members(spark, wh):
     assert "Expand" not in plan(monthly_summary(wh["fact_encounters"]))
+
+
+def test_timeline_shuffles_events_by_day_once(spark, wh):
+    timeline = patient_timeline(wh["staged_encounters"], wh["staged_patients"])
+    timeline.collect()
+    assert "ReusedExchange" in plan(timeline)
