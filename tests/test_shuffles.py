@@ -36,3 +36,12 @@ def test_timeline_shuffles_events_by_day_once(spark, wh):
     timeline = patient_timeline(wh["staged_encounters"], wh["staged_patients"])
     timeline.collect()
     assert "ReusedExchange" in plan(timeline)
+
+
+def test_archiving_stored_months_copies_them_unchanged(spark, wh):
+    folder = new_work_dir(spark, "archive-copy-test")
+    fact = wh["fact_encounters"]
+    write_partitioned_fact(spark, fact, f"{folder}/active", gathered=True)
+    archive_months(spark, f"{folder}/active", f"{folder}/archive", 202101)
+    both = spark.read.parquet(f"{folder}/archive").unionByName(spark.read.parquet(f"{folder}/active"))
+    assert both.exceptAll(fact.select(*both.columns)).isEmpty() and both.count() == fact.count()
