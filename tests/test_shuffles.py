@@ -7,7 +7,7 @@ from carestar.operators import staging as st
 from carestar.operators.timeline import patient_timeline
 from carestar.plans.aggregates import monthly_summary
 from carestar.plans.warehouse import DIMENSIONS, STAGED_TABLES, archive_months, build_facts, stored_warehouse, write_partitioned_fact
-from carestar.session import new_work_dir
+from carestar.session import measured_joins, new_work_dir
 from carestar.sources import read_source
 
 MEASURED = "spark.sql.adaptive.autoBroadcastJoinThreshold"
@@ -28,6 +28,16 @@ def test_staging_shuffles_encounters_once(spark, small):
     assert plan(staged).count("Exchange hashpartitioning") == 1
 
 
+def test_facts_are_not_shuffled_by_patient_or_provider(spark, wh):
+    with measured_joins(spark):
+        fact = build_facts({name: wh[f"staged_{name}"] for name in STAGED_TABLES}, {name: wh[name] for name in DIMENSIONS})["fact_encounters"]
+        text = plan(fact)
+    lines = text.splitlines()
+    for k, line in enumerate(lines):
+        if "Exchange hashpartitioning(patient_id" in line or "Exchange hashpartitioning(provider_id" in line:
+            assert "source_system" not in lines[k + 1]
+
+
 def test_summary_does_not_repeat_facts_to_count_members(spark, wh):
     assert "Expand" not in plan(monthly_summary(wh["fact_encounters"]))
 
@@ -45,3 +55,14 @@ def test_archiving_stored_months_copies_them_unchanged(spark, wh):
     archive_months(spark, f"{folder}/active", f"{folder}/archive", 202101)
     both = spark.read.parquet(f"{folder}/archive").unionByName(spark.read.parquet(f"{folder}/active"))
     assert both.exceptAll(fact.select(*both.columns)).isEmpty() and both.count() == fact.count()
+
+
+def test_only_measured_tables_are_broadcast(spark):
+    path = f"{new_work_dir(spark, 'measured-test')}/ids"
+    spark.range(1000).write.parquet(path)
+    ids, limit = spark.read.parquet(path), spark.conf.get(PLANNED)
+    with measured_joins(spark):
+        assert "BroadcastHashJoin" not in plan(ids.join(ids.select("id"), "id"))
+        assert "BroadcastHashJoin" in plan(ids.join(F.broadcast(ids.select("id")), "id"))
+        assert spark.conf.get(MEASURED) == limit
+    assert spark.conf.get(PLANNED) == limit and spark.conf.get(MEASURED, None) is None
