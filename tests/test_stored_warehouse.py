@@ -16,3 +16,8 @@ def stored(spark, small, monkeypatch):
 def test_date_flags_need_only_admissions(spark, small, stored):
     assert jobs.dim_date_flags(spark, small).count() > 2900
     assert set(stored) == {"staged_encounters", "dim_date"}
+
+
+def test_stay_lengths_need_only_encounters(spark, small, stored):
+    assert jobs.fact_length_of_stay(spark, small).count() == stored["staged_encounters"].count()
+    assert set(stored) == {"staged_encounters"}
