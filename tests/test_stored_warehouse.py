@@ -21,3 +21,8 @@ def test_date_flags_need_only_admissions(spark, small, stored):
 def test_stay_lengths_need_only_encounters(spark, small, stored):
     assert jobs.fact_length_of_stay(spark, small).count() == stored["staged_encounters"].count()
     assert set(stored) == {"staged_encounters"}
+
+
+def test_seeding_builds_no_fact(spark, small, stored):
+    assert {row["unknown_count"] for row in jobs.seed_unknown_members(spark, small).collect()} == {1}
+    assert set(stored) == {*whs.DIMENSIONS, "staged_encounters", "staged_patients", "staged_providers"}
