@@ -119,3 +119,19 @@ def test_days_one_by_one_equal_a_rebuild(spark, small):
     want = whs.stored_warehouse(spark, small)["fact_encounters"].select(*FACT_COLUMNS)
     assert diff_rows(now.read("fact_encounters").select(*FACT_COLUMNS).collect(), want.collect()) == []
     assert incremental.load_days(src, root, dt.date(2025, 1, 5)).state == now.state
+
+
+def test_few_arrivals_leave_stored_facts_unshuffled(spark, small, monkeypatch):
+    src = read_sources(spark, small)
+    root, day = new_work_dir(spark, "few"), dt.date(2024, 6, 1)
+    first = incremental.load_arrivals(src, Version.latest(spark, root), incremental.arrivals(src, None, day), ["start"])
+    plans, write = {}, NextVersion.write
+
+    def noting(self, name, rows, *args, **options):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(self, name, rows, *args, **options)
+    monkeypatch.setattr(NextVersion, "write", noting)
+    incremental.load_arrivals(src, first, incremental.arrivals(src, day, day + dt.timedelta(7)), ["week"])
+    # Old rows of the months meet the new ones where they lie.
+    for name in ("visits", "billing", "fact_encounters"):
+        assert "BroadcastHashJoin" in plans[name] and "SortMergeJoin" not in plans[name], name
