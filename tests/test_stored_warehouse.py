@@ -26,3 +26,8 @@ def test_stay_lengths_need_only_encounters(spark, small, stored):
 def test_seeding_builds_no_fact(spark, small, stored):
     assert {row["unknown_count"] for row in jobs.seed_unknown_members(spark, small).collect()} == {1}
     assert set(stored) == {*whs.DIMENSIONS, "staged_encounters", "staged_patients", "staged_providers"}
+
+
+def test_patient_estimates_build_no_bridge(spark, small, stored):
+    assert jobs.approx_monthly_unique_patients(spark, small).count() > 0
+    assert not {"bridge_encounter_diagnoses", "bridge_encounter_procedures", "fact_encounters_monthly_summary"} & set(stored)
