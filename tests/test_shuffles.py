@@ -38,6 +38,13 @@ def test_facts_are_not_shuffled_by_patient_or_provider(spark, wh):
             assert "source_system" not in lines[k + 1]
 
 
+def test_facts_read_diagnosis_links_once(spark, wh):
+    tables = {name: wh[f"staged_{name}"] for name in STAGED_TABLES}
+    tables["diagnoses"] = tables["diagnoses"].where(F.col("encounter_id") > -12345)
+    text = plan(build_facts(tables, {name: wh[name] for name in DIMENSIONS})["fact_encounters"])
+    assert sum("FileScan" in line and "-12345" in line for line in text.splitlines()) == 1
+
+
 def test_summary_does_not_repeat_facts_to_count_members(spark, wh):
     assert "Expand" not in plan(monthly_summary(wh["fact_encounters"]))
 
