@@ -73,3 +73,9 @@ def test_only_measured_tables_are_broadcast(spark):
         assert "BroadcastHashJoin" in plan(ids.join(F.broadcast(ids.select("id")), "id"))
         assert spark.conf.get(MEASURED) == limit
     assert spark.conf.get(PLANNED) == limit and spark.conf.get(MEASURED, None) is None
+
+
+def test_staged_tables_are_joined_and_grouped_by_encounter_without_a_shuffle(spark, wh):
+    claims, links = wh["staged_claims"], wh["staged_diagnoses"]
+    assert "Exchange" not in plan(claims.hint("merge").join(wh["staged_encounters"], "encounter_id"))
+    assert "Exchange" not in plan(links.groupBy("encounter_id").count().hint("merge").join(claims, "encounter_id"))
