@@ -9,6 +9,8 @@ from carestar.plans.aggregates import monthly_summary
 from carestar.plans.warehouse import DIMENSIONS, STAGED_TABLES, archive_months, build_facts, stored_warehouse, write_partitioned_fact
 from carestar.session import measured_joins, new_work_dir
 from carestar.sources import read_source
+from carestar.sources.tables import read_bucketed, write_bucketed
+from carestar.streaming.encounter_feed import merge_versions
 
 MEASURED = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 PLANNED = "spark.sql.autoBroadcastJoinThreshold"
@@ -79,3 +81,15 @@ def test_staged_tables_are_joined_and_grouped_by_encounter_without_a_shuffle(spa
     claims, links = wh["staged_claims"], wh["staged_diagnoses"]
     assert "Exchange" not in plan(claims.hint("merge").join(wh["staged_encounters"], "encounter_id"))
     assert "Exchange" not in plan(links.groupBy("encounter_id").count().hint("merge").join(claims, "encounter_id"))
+
+
+def test_feed_shuffles_the_new_rows_and_not_the_table(spark, small):
+    rows = read_source(spark, small, "encounters")
+    folder = new_work_dir(spark, "feed-shuffle-test")
+    write_bucketed(merge_versions(rows.where("batch_id <= 1000"), None, 5), f"{folder}/current", "encounter_id", 5)
+    current = read_bucketed(spark, f"{folder}/current", "encounter_id", 5)
+    merged = merge_versions(rows.where("batch_id > 1000"), current, 5)
+    assert plan(merged).count("Exchange") == 1
+    staged = st.stage_encounters(rows)
+    merged = merged.select(*staged.columns)
+    assert merged.exceptAll(staged).isEmpty() and merged.count() == staged.count()
